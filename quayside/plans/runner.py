@@ -112,6 +112,12 @@ class RunOptions:
     sample_rows: int | None = 50
     compute_summary: bool = False
     schema_evolution: str | None = None
+    # Optional upper bounds on the incremental key, as text of the key's type:
+    # ``until`` is inclusive, ``before`` exclusive.  With ``until_is_mark`` the
+    # bound itself is saved as the new mark (a bounded window that is done).
+    until: str | None = None
+    before: str | None = None
+    until_is_mark: bool = False
 
 
 @dataclass
@@ -235,6 +241,10 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
             warnings.append("incremental run in overwrite mode leaves only the new batch in the target")
             log.warning(warnings[-1])
         batch = incremental_filter(df, key, old_mark, source.lookback_window)
+        if key and options.until is not None:
+            batch = batch.where(F.col(f"`{key}`") <= F.lit(options.until).cast(df.schema[key].dataType))
+        if key and options.before is not None:
+            batch = batch.where(F.col(f"`{key}`") < F.lit(options.before).cast(df.schema[key].dataType))
 
         evolution = options.schema_evolution or target.schema_evolution
         plan = plan_schema(batch.schema, _existing_schema(spark, target), mode, evolution, target.name)
@@ -261,6 +271,9 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
         new_mark = got.get("new_mark") if key else None
 
         saved = False
+        if key and options.until_is_mark and options.until is not None:
+            bound = spark.range(1).select(F.lit(options.until).cast(df.schema[key].dataType).alias("m")).first()["m"]
+            new_mark = bound if new_mark is None else max(new_mark, bound)
         if key and new_mark is not None:
             if source.lookback_window and stored is not None and stored.usable:
                 previous = spark.range(1).select(old_mark.alias("m")).first()["m"]
