@@ -144,3 +144,68 @@ def log_parse_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure entries per pipeline with first and last occurrence."""
     return failure_summary(read_table(spark, tables_dir, "app_log"))
+
+
+# Expected results in DuckDB SQL over the same tables (used by the tests).
+LEVEL_COUNTS_SQL = """
+SELECT count(*) AS total_lines,
+       count(*) FILTER (WHERE contains(line, 'ERROR')) AS error_lines,
+       count(*) FILTER (WHERE contains(line, 'WARNING')) AS warning_lines,
+       count(*) FILTER (WHERE contains(line, 'INFO')) AS info_lines
+FROM app_log
+"""
+
+SEARCH_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY line_no DESC) AS INTEGER) AS recency, line_no, line
+FROM app_log
+WHERE contains(line, 'ERROR') AND contains(lower(line), 'schema')
+ORDER BY line_no DESC
+LIMIT 100
+"""
+
+CLASSIFY_SQL = """
+SELECT line_no,
+       CASE WHEN contains(line, 'ERROR') THEN 'ERROR' WHEN contains(line, 'WARNING') THEN 'WARNING'
+            WHEN contains(line, 'INFO') THEN 'INFO' ELSE 'OTHER' END AS severity
+FROM app_log
+WHERE NOT regexp_full_match(line, '\\s*')
+"""
+
+PARSE_ENTRIES_SQL = """
+WITH l AS (
+  SELECT line_no, line, regexp_matches(line, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} \\| ') AS is_entry
+  FROM app_log WHERE NOT regexp_full_match(line, '\\s*')),
+o AS (
+  SELECT *, max(CASE WHEN is_entry THEN line_no END) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS owner
+  FROM l),
+e AS (
+  SELECT line_no, TRY_CAST(substr(line, 1, 19) AS TIMESTAMP) AS ts,
+         rtrim(regexp_extract(line, '^.{19} \\| (.*?) \\| (.*?) \\| (.*)$', 1)) AS level,
+         regexp_extract(line, '^.{19} \\| (.*?) \\| (.*?) \\| (.*)$', 2) AS logger,
+         regexp_extract(line, '^.{19} \\| (.*?) \\| (.*?) \\| (.*)$', 3) AS message
+  FROM o WHERE is_entry),
+c AS (
+  SELECT owner, min(line_no) AS first_no, count(*) AS n, string_agg(line, chr(10) ORDER BY line_no) AS txt
+  FROM o WHERE NOT is_entry GROUP BY owner)
+SELECT e.line_no, e.ts, e.level, e.logger,
+       CASE WHEN c.n IS NULL THEN e.message ELSE e.message || chr(10) || c.txt END AS message,
+       CAST(coalesce(c.n, 0) AS INTEGER) AS extra_lines
+FROM e LEFT JOIN c ON c.owner = e.line_no
+UNION ALL
+SELECT first_no, NULL, NULL, NULL, txt, CAST(n - 1 AS INTEGER) FROM c WHERE owner IS NULL
+"""
+
+FAILURE_SUMMARY_SQL = """
+WITH e AS (
+  SELECT line_no, TRY_CAST(substr(line, 1, 19) AS TIMESTAMP) AS ts,
+         trim(regexp_extract(line, '^.{19} \\| (.*?) \\| ', 1)) AS level,
+         regexp_extract(line, '^.{19} \\| .*? \\| .*? \\| (.*)$', 1) AS message
+  FROM app_log WHERE regexp_matches(line, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} \\| ')),
+f AS (
+  SELECT line_no, ts, regexp_extract(message, '''([^'']*)''', 1) AS pipeline
+  FROM e WHERE level IN ('ERROR', 'CRITICAL') AND regexp_matches(message, '''[^'']*'''))
+SELECT pipeline, count(*) AS failures, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(t.line_no) AS with_traceback
+FROM f LEFT JOIN (SELECT line_no FROM app_log WHERE starts_with(line, 'Traceback')) t ON t.line_no = f.line_no + 1
+GROUP BY pipeline
+"""

@@ -128,3 +128,59 @@ def stale_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pipelines whose last success is old or missing, and unknown names."""
     return stale_pipelines(read_table(spark, tables_dir, "pipeline_configs"),
                            read_table(spark, tables_dir, "run_history"))
+
+
+# Expected results in DuckDB SQL over the same tables (used by the tests).
+RECENT_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY timestamp DESC NULLS LAST, pipeline DESC NULLS LAST,
+       rows DESC NULLS LAST, duration_s DESC NULLS LAST, status DESC NULLS LAST) AS INTEGER) AS recency,
+       timestamp, pipeline, rows, duration_s, status
+FROM run_history
+ORDER BY recency
+LIMIT 5
+"""
+
+THROUGHPUT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_history),
+f AS (
+  SELECT pipeline, rows, duration_s,
+         coalesce(upper(trim(status)) = 'SUCCESS', false) AS ok,
+         coalesce(upper(trim(status)) = 'SUCCESS', false)
+           AND coalesce(regexp_full_match(rows, '[0-9]+'), false)
+           AND coalesce(duration_s > 0, false) AS measured
+  FROM r)
+SELECT pipeline,
+       count(*) FILTER (WHERE ok) AS runs,
+       count(*) FILTER (WHERE measured) AS measured,
+       coalesce(sum(TRY_CAST(rows AS BIGINT)) FILTER (WHERE measured), 0) AS total_rows,
+       coalesce(sum(duration_s) FILTER (WHERE measured), 0.0) AS total_seconds,
+       CASE WHEN coalesce(sum(duration_s) FILTER (WHERE measured), 0) > 0
+            THEN sum(TRY_CAST(rows AS BIGINT)) FILTER (WHERE measured) / sum(duration_s) FILTER (WHERE measured)
+            ELSE 0.0 END AS rows_per_s
+FROM f GROUP BY pipeline
+"""
+
+DAILY_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_history),
+f AS (SELECT CAST(timestamp AS DATE) AS day, pipeline, rows, upper(trim(status)) AS s FROM r)
+SELECT day, pipeline, count(*) AS runs,
+       count(*) FILTER (WHERE s = 'SUCCESS') AS succeeded,
+       count(*) FILTER (WHERE s = 'FAILED') AS failed,
+       count(*) FILTER (WHERE s IS NULL OR s NOT IN ('SUCCESS', 'FAILED')) AS unknown,
+       coalesce(sum(TRY_CAST(rows AS BIGINT)) FILTER (WHERE s = 'SUCCESS' AND regexp_full_match(rows, '[0-9]+')), 0)
+         AS rows_loaded
+FROM f GROUP BY day, pipeline
+"""
+
+STALE_PIPELINES_SQL = """
+WITH ref AS (SELECT max(timestamp) AS t FROM run_history),
+last AS (SELECT pipeline, max(timestamp) FILTER (WHERE upper(trim(status)) = 'SUCCESS') AS last_success
+         FROM run_history GROUP BY pipeline),
+names AS (SELECT DISTINCT pipeline FROM pipeline_configs)
+SELECT coalesce(n.pipeline, l.pipeline) AS pipeline,
+       n.pipeline IS NOT NULL AS configured,
+       l.last_success,
+       n.pipeline IS NOT NULL AND (l.last_success IS NULL
+         OR l.last_success < (SELECT t FROM ref) - INTERVAL 7 DAY) AS stale
+FROM names n FULL OUTER JOIN last l ON n.pipeline = l.pipeline
+"""

@@ -90,3 +90,18 @@ def events_catch_up_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     if third.rows != 0:
         raise LoadError(f"a run after catching up loaded {third.rows} rows")
     return ws.read("target")
+
+
+# Expected results in DuckDB SQL over the same tables (used by the tests).
+PARQUET_COPY_SQL = "SELECT * FROM typed_rows"
+
+CODEC_ROUND_TRIP_SQL = """
+SELECT codec, (SELECT count(*) FROM typed_rows) AS rows, true AS equal
+FROM (VALUES ('zstd'), ('snappy'), ('gzip'), ('none')) AS v(codec)
+"""
+
+ORDERED_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS preview_rank, * FROM typed_rows ORDER BY id LIMIT 50
+"""
+
+EVENTS_CATCH_UP_SQL = "SELECT * FROM events WHERE ts IS NOT NULL"

@@ -323,3 +323,155 @@ def query_source_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_load(spark, "monthly_contracts_copy", source, Target("parquet", path=ws.path("target"), mode="overwrite"),
              ws.state, ws.history)
     return ws.read("target")
+
+
+# Expected results in DuckDB SQL over the same tables (used by the tests).
+_MARK_OF = ("(SELECT CAST(watermark AS TIMESTAMP) FROM watermark_state WHERE pipeline = '{p}')")
+_INCREMENTAL_MARK = _MARK_OF.format(p=INCREMENTAL_PIPELINE)
+_UPSERT_MARK = _MARK_OF.format(p=UPSERT_PIPELINE)
+# The feed's ranking: change time, arrival time, then the other columns, NULL lowest.
+_RANKING = ("updated_at DESC NULLS LAST, landed_at DESC NULLS LAST, gender DESC NULLS LAST, "
+            "senior_citizen DESC NULLS LAST, tenure DESC NULLS LAST, service_type DESC NULLS LAST, "
+            "contract DESC NULLS LAST, monthly_charges DESC NULLS LAST, total_charges DESC NULLS LAST, "
+            "payment_method DESC NULLS LAST, churn DESC NULLS LAST, notes DESC NULLS LAST")
+_TARGET_COLUMNS = ("customer_id, gender, senior_citizen, tenure, service_type, contract, monthly_charges, "
+                   "total_charges, churn, updated_at, segment, loaded_at")
+_BATCH_AS_TARGET = ("customer_id, gender, CAST(senior_citizen AS INTEGER) AS senior_citizen, tenure, service_type, "
+                    "contract, monthly_charges, total_charges, churn, updated_at, NULL::VARCHAR AS segment, "
+                    "NULL::TIMESTAMP AS loaded_at")
+_UPSERT_BATCH_TOP = f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_RANKING}) AS rn
+    FROM subscriber_feed WHERE updated_at > {_UPSERT_MARK}) WHERE rn = 1"""
+
+INCREMENTAL_DELTA_SQL = f"SELECT * FROM subscriber_feed WHERE updated_at > {_INCREMENTAL_MARK}"
+
+ROW_COUNT_SQL = f"SELECT count(*) AS rows FROM subscriber_feed WHERE updated_at > {_INCREMENTAL_MARK}"
+
+WATERMARK_MAX_SQL = (f"SELECT count(*) AS rows, max(updated_at) AS new_mark FROM subscriber_feed "
+                     f"WHERE updated_at > {_INCREMENTAL_MARK}")
+
+LATEST_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_RANKING}) AS rn FROM subscriber_feed)
+WHERE rn = 1
+"""
+
+COMPOSITE_KEY_UPSERT_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY {_RANKING}) AS rn
+  FROM subscriber_feed)
+WHERE rn = 1
+"""
+
+INCREMENTAL_UPSERT_SQL = f"""
+WITH b AS ({_UPSERT_BATCH_TOP})
+SELECT {_TARGET_COLUMNS}, NULL::TIMESTAMP AS landed_at, NULL::VARCHAR AS payment_method, NULL::VARCHAR AS notes
+FROM subscriber_target WHERE customer_id NOT IN (SELECT customer_id FROM b)
+UNION ALL
+SELECT {_BATCH_AS_TARGET}, landed_at, payment_method, notes FROM b
+"""
+
+UPSERT_CHANGE_COUNTS_SQL = f"""
+WITH b AS ({_UPSERT_BATCH_TOP}),
+j AS (
+  SELECT b.customer_id IS NOT NULL AS in_b, t.customer_id IS NOT NULL AS in_t,
+         (t.gender IS DISTINCT FROM b.gender OR CAST(t.senior_citizen AS BIGINT) IS DISTINCT FROM b.senior_citizen
+          OR t.tenure IS DISTINCT FROM b.tenure OR t.service_type IS DISTINCT FROM b.service_type
+          OR t.contract IS DISTINCT FROM b.contract OR t.monthly_charges IS DISTINCT FROM b.monthly_charges
+          OR t.total_charges IS DISTINCT FROM b.total_charges OR t.churn IS DISTINCT FROM b.churn
+          OR t.updated_at IS DISTINCT FROM b.updated_at) AS differs
+  FROM subscriber_target t FULL OUTER JOIN b ON t.customer_id = b.customer_id)
+SELECT (SELECT count(*) FROM subscriber_feed WHERE updated_at > {_UPSERT_MARK}) AS batch_rows,
+       count(*) FILTER (WHERE in_b) AS batch_keys,
+       count(*) FILTER (WHERE in_b AND NOT in_t) AS inserted,
+       count(*) FILTER (WHERE in_b AND in_t AND differs) AS updated,
+       count(*) FILTER (WHERE in_b AND in_t AND NOT differs) AS unchanged,
+       count(*) FILTER (WHERE in_t AND NOT in_b) AS untouched
+FROM j
+"""
+
+UPSERT_IDEMPOTENCE_SQL = "SELECT NULL::VARCHAR AS customer_id, NULL::VARCHAR AS side WHERE false"
+
+SCHEMA_EVOLVE_APPEND_SQL = f"""
+SELECT {_TARGET_COLUMNS}, NULL::TIMESTAMP AS landed_at, NULL::VARCHAR AS payment_method, NULL::VARCHAR AS notes
+FROM subscriber_target
+UNION ALL
+SELECT {_BATCH_AS_TARGET}, landed_at, payment_method, notes FROM subscriber_feed WHERE updated_at > {_UPSERT_MARK}
+"""
+
+SCHEMA_IGNORE_APPEND_SQL = f"""
+SELECT {_TARGET_COLUMNS} FROM subscriber_target
+UNION ALL
+SELECT {_BATCH_AS_TARGET} FROM subscriber_feed WHERE updated_at > {_UPSERT_MARK}
+"""
+
+FULL_REFRESH_SQL = "SELECT * FROM subscriber_feed"
+
+BACKFILL_WINDOWS_SQL = """
+SELECT *, CAST(datediff('month', (SELECT min(updated_at) FROM subscriber_feed), updated_at) + 1 AS INTEGER) AS run_no
+FROM subscriber_feed WHERE updated_at IS NOT NULL
+"""
+
+LATE_ROW_AUDIT_SQL = """
+WITH m AS (
+  SELECT max(updated_at) FILTER (WHERE landed_at <= TIMESTAMP '2024-04-01 00:00:00') AS m2,
+         max(updated_at) FILTER (WHERE landed_at <= TIMESTAMP '2024-08-01 00:00:00') AS m3
+  FROM subscriber_feed),
+s AS (
+  SELECT f.*, CAST(CASE WHEN landed_at <= TIMESTAMP '2024-04-01 00:00:00' THEN 1
+                        WHEN landed_at <= TIMESTAMP '2024-08-01 00:00:00' THEN 2 ELSE 3 END AS INTEGER) AS first_seen_run
+  FROM subscriber_feed f),
+t AS (SELECT s.*, CASE first_seen_run WHEN 1 THEN NULL WHEN 2 THEN m.m2 ELSE m.m3 END AS mark_then FROM s, m)
+SELECT * FROM t WHERE mark_then IS NOT NULL AND (updated_at IS NULL OR updated_at <= mark_then)
+"""
+
+FEED_VALIDATION_SQL = """
+SELECT * FROM (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN updated_at IS NULL THEN 'null_key' END,
+      CASE WHEN NOT coalesce(regexp_full_match(customer_id, 'SUB-[0-9]{10}'), false) THEN 'bad_key' END,
+      CASE WHEN updated_at > landed_at THEN 'future_change' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM subscriber_feed)
+WHERE len(reasons) > 0
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+SELECT customer_id, updated_at, count(*) AS copies, count(DISTINCT landed_at) AS landings,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM subscriber_feed
+GROUP BY customer_id, updated_at, gender, senior_citizen, tenure, service_type, contract, monthly_charges,
+         total_charges, payment_method, churn, notes
+HAVING count(*) > 1
+"""
+
+VALUE_FREQUENCY_SQL = """
+SELECT column_name, value, count(*) AS rows, lower(trim(value)) AS normalized FROM (
+  SELECT 'gender' AS column_name, gender AS value FROM subscriber_feed
+  UNION ALL SELECT 'service_type', service_type FROM subscriber_feed
+  UNION ALL SELECT 'contract', contract FROM subscriber_feed
+  UNION ALL SELECT 'payment_method', payment_method FROM subscriber_feed
+  UNION ALL SELECT 'churn', churn FROM subscriber_feed)
+GROUP BY column_name, value
+"""
+
+TOP_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, customer_id) AS INTEGER) AS rank, customer_id, rows,
+       rows / (SELECT count(*) FROM subscriber_feed) AS share
+FROM (SELECT customer_id, count(*) AS rows FROM subscriber_feed GROUP BY customer_id)
+ORDER BY rows DESC, customer_id LIMIT 10
+"""
+
+WATERMARK_LAG_SQL = """
+WITH s AS (
+  SELECT pipeline, TRY_CAST(replace(watermark, 'T', ' ') AS TIMESTAMP) AS stored_mark FROM watermark_state
+  WHERE pipeline IN ('subscribers_incremental', 'subscribers_upsert'))
+SELECT pipeline, stored_mark, (SELECT max(updated_at) FROM subscriber_feed) AS source_max,
+       epoch_us((SELECT max(updated_at) FROM subscriber_feed)) / 1e6 - epoch_us(stored_mark) / 1e6 AS lag_s,
+       (SELECT count(*) FROM subscriber_feed f WHERE s.stored_mark IS NULL OR f.updated_at > s.stored_mark)
+         AS pending_rows
+FROM s
+"""
+
+QUERY_SOURCE_COPY_SQL = ("SELECT customer_id, updated_at, monthly_charges FROM subscriber_feed "
+                         "WHERE contract = 'Monthly'")
