@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import align_to_schema
 from quayside.functions.marks import mark_literal, mark_text, mark_type_for
-from quayside.functions.ranking import top_per_key
+from quayside.functions.ranking import rank_columns, top_per_key
 from quayside.operators.incremental import incremental_filter
 from quayside.operators.merge import merge_into, parse_key_list
 from quayside.operators.schema import SchemaPlan, plan_schema
@@ -33,6 +33,7 @@ from quayside.session import new_work_dir
 from quayside.sinks import csv as csv_sink
 from quayside.sinks import jdbc as jdbc_sink
 from quayside.sinks import parquet as pq
+from quayside.sinks import versioned
 from quayside.sinks.parquet import PublishHooks
 from quayside.sources import jdbc as jdbc_source
 from quayside.sources.files import read_parquet, read_partitioned
@@ -77,6 +78,8 @@ class Source:
             return jdbc_source.read_jdbc(spark, self.url, table=self.table, query=self.query, **self.options)
         if not self.path:
             raise LoadError(f"a {self.kind} source needs a path")
+        if self.kind == "parquet" and self.options.get("versioned"):
+            return versioned.read_version(spark, self.path)
         if self.kind == "parquet":
             return read_parquet(spark, self.path)
         if self.kind == "partitioned_parquet":
@@ -98,6 +101,9 @@ class Target:
     schema_evolution: str | None = None
     partition_by: dict[str, Callable[[DataFrame], Column]] | None = None
     rank_by: list[str] | None = None
+    # Upsert only: keep a stored row loaded from this source (its last rank_by
+    # column set) when it ranks above the batch row, e.g. under a look-back.
+    keep_higher_ranked: bool = False
     options: dict = field(default_factory=dict)
 
     @property
@@ -158,7 +164,13 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     parts = list(target.partition_by) if target.partition_by else None
     if mode in ("overwrite", "append"):
         aligned = _with_partitions(align_to_schema(batch, plan.out_schema), target)
-        if target.kind == "parquet":
+        if target.kind == "parquet" and target.options.get("versioned"):
+            if mode != "overwrite":
+                raise LoadError("versioned object-store targets support overwrite only")
+            hooks.fire_before(target.path)
+            versioned.write_version(aligned, target.path, target.compression)
+            hooks.fire_after(target.path)
+        elif target.kind == "parquet":
             if mode == "overwrite":
                 pq.write_overwrite(aligned, target.path, target.compression, parts, hooks)
             else:
@@ -185,8 +197,11 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
         raise LoadError("upsert needs a parquet or jdbc target")
     exists = pq.target_exists(spark, target.path)
     old = pq.read_table(spark, target.path) if exists else None
+    keep = None
+    if target.keep_higher_ranked and rank_by:
+        keep = {"keep_higher": rank_columns(top, keys, rank_by), "marker": rank_by[-1]}
     if not parts:
-        pq.write_overwrite(merge_into(old, top, keys, plan.out_schema), target.path,
+        pq.write_overwrite(merge_into(old, top, keys, plan.out_schema, **(keep or {})), target.path,
                            target.compression, None, hooks)
         return
     top_p = _with_partitions(top, target)
@@ -199,7 +214,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     # Partition values only (bounded by the partitioning, never by row count).
     affected = [tuple(r) for r in receiving.distinct().collect()]
     old_part = None if old is None else old.where(pq.partition_filter(parts, affected))
-    merged = merge_into(old_part, top_p, keys, out_schema)
+    merged = merge_into(old_part, top_p, keys, out_schema, **(keep or {}))
     pq.write_partitions(merged, target.path, parts, affected, target.compression, hooks)
 
 

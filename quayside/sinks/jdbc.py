@@ -39,7 +39,18 @@ def dialect(url: str) -> str:
     return "generic"
 
 
-def ddl_type(dtype: DataType, flavour: str) -> str:
+def ddl_type(dtype: DataType, flavour: str, is_key: bool = False) -> str:
+    """Column type for a Spark type.  Derby gets CLOB and BLOB for text and
+    bytes (the types Spark binds NULLs as there), except VARCHAR for key
+    columns, which must be comparable in a MERGE."""
+    if flavour == "derby" and isinstance(dtype, StringType):
+        return "VARCHAR(32672)" if is_key else "CLOB"
+    if flavour == "derby" and isinstance(dtype, BinaryType):
+        return "BLOB"
+    return _ddl_type(dtype, flavour)
+
+
+def _ddl_type(dtype: DataType, flavour: str) -> str:
     if isinstance(dtype, LongType):
         return "BIGINT"
     if isinstance(dtype, (IntegerType, ShortType, ByteType)):
@@ -102,8 +113,9 @@ def table_schema(spark: SparkSession, url: str, table: str, user: str | None = N
         return None
 
 
-def _create_sql(name: str, schema: StructType, flavour: str) -> str:
-    cols = ", ".join(f"{quote_name(f.name)} {ddl_type(f.dataType, flavour)}" for f in schema.fields)
+def _create_sql(name: str, schema: StructType, flavour: str, keys: list[str] | None = None) -> str:
+    cols = ", ".join(f"{quote_name(f.name)} {ddl_type(f.dataType, flavour, f.name in (keys or []))}"
+                     for f in schema.fields)
     return f"CREATE TABLE {quote_name(name)} ({cols})"
 
 
@@ -127,7 +139,7 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
     conn = _connection(spark, url, user, password)
     try:
         stmt = conn.createStatement()
-        stmt.execute(_create_sql(staging, data.schema, flavour))
+        stmt.execute(_create_sql(staging, data.schema, flavour, keys))
         props = {k: v for k, v in (("user", user), ("password", password), ("driver", driver)) if v}
         (data.write.format("jdbc").option("url", url).option("dbtable", quote_name(staging))
          .option("batchsize", str(batch_size)).options(**props).mode("append").save())

@@ -106,9 +106,14 @@ def write_overwrite(df: DataFrame, path: str, compression: str | None = None,
     spark = df.sparkSession
     codec = check_codec(compression)
     staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
-    _stage(df, staging, codec, partition_by)
-    (hooks or PublishHooks()).fire_before(staging)
-    replace_path(spark, staging, path)
+    try:
+        _stage(df, staging, codec, partition_by)
+        (hooks or PublishHooks()).fire_before(staging)
+        replace_path(spark, staging, path)
+    except Exception:
+        # The staged copy was made by this call: drop it, the target is untouched.
+        fs.delete(spark, staging)
+        raise
     (hooks or PublishHooks()).fire_after(path)
     return WriteOutcome(path, "overwrite")
 
