@@ -35,12 +35,13 @@ def multiset_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     right = canonical_frame(target.select(*[F.col(f"`{c}`") for c in cols])).select(
         *[F.col(f"`{c}`") for c in cols], F.lit(0).alias("__s"), F.lit(1).alias("__t"))
     grouped = left.unionByName(right).groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
-        F.sum("__s").alias("s"), F.sum("__t").alias("t"))
+        F.sum("__s").alias("__ns"), F.sum("__t").alias("__nt")).select("__ns", "__nt")
+    s, t = F.col("__ns"), F.col("__nt")
     return grouped.agg(
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
+        F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum(t), F.lit(0)).cast("bigint").alias("target_rows"),
+        F.coalesce(F.sum(F.greatest(s - t, F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(t - s, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
     )
 
 
