@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.plans.runner import Source, Target, run_load
 from quayside.plans.workspace import Workspace
@@ -24,7 +23,7 @@ log = logging.getLogger("quayside.landing")
 FILES = "drop_files"
 LANDING_PIPELINE = "subscribers_csv_landing"
 # Types of the subscriber columns once parsed.
-TARGET_SCHEMA = StructType.fromDDL(
+TARGET_SCHEMA = (
     "customer_id string, updated_at timestamp_ntz, gender string, senior_citizen bigint, tenure bigint, "
     "service_type string, contract string, monthly_charges double, total_charges double, payment_method string, "
     "churn string, notes string")
