@@ -35,7 +35,8 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     """Quarantined rows per rule."""
-    return quarantined.select(F.explode("reasons").alias("rule")).groupBy("rule").count()
+    return (quarantined.select(F.explode("reasons").alias("rule")).groupBy("rule")
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def duplicate_deliveries(feed: DataFrame, arrival: str = "landed_at") -> DataFrame:

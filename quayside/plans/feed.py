@@ -283,6 +283,11 @@ def feed_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_feed(_feed(spark, tables_dir))
 
 
+def feed_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows an upsert would quarantine, counted per broken rule."""
+    return quality.quarantine_counts(quality.validate_feed(_feed(spark, tables_dir)))
+
+
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows delivered more than once."""
     return quality.duplicate_deliveries(_feed(spark, tables_dir))
@@ -436,6 +441,10 @@ SELECT * FROM (
 WHERE len(reasons) > 0
 """
 
+QUARANTINE_COUNTS_SQL = f"""
+SELECT rule, count(*) AS rows FROM (SELECT unnest(reasons) AS rule FROM ({FEED_VALIDATION_SQL})) GROUP BY rule
+"""
+
 DUPLICATE_DELIVERY_SQL = """
 SELECT customer_id, updated_at, count(*) AS copies, count(DISTINCT landed_at) AS landings,
        min(landed_at) AS first_landed, max(landed_at) AS last_landed

@@ -56,8 +56,7 @@ def land_files(spark: SparkSession, files: DataFrame, ws: Workspace, target: str
     run_load(spark, LANDING_PIPELINE, Source("frame", frame=good),
              Target("parquet", path=ws.path(target), mode="append", schema_evolution="evolve"), ws.state, ws.history)
     pq.write_overwrite(lc.bad_records(typed), ws.path(quarantine))
-    counts = lc.record_counts(typed)
-    return counts
+    return lc.record_counts(files, typed)
 
 
 def csv_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +75,12 @@ def csv_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lc.bad_records(parse_landed(read_table(spark, tables_dir, FILES)))
 
 
+def csv_file_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good and bad records per landed file."""
+    files = read_table(spark, tables_dir, FILES)
+    return lc.record_counts(files, parse_landed(files))
+
+
 def csv_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed file's delimiter and header compared with the expected columns."""
     return lc.header_drift(read_table(spark, tables_dir, FILES))

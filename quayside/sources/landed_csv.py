@@ -152,10 +152,12 @@ def bad_records(typed: DataFrame) -> DataFrame:
     return typed.where(F.size("reasons") > 0).select("file_id", "record_no", "reasons", "record")
 
 
-def record_counts(typed: DataFrame) -> DataFrame:
-    """Good and bad records per file."""
-    return typed.groupBy("file_id").agg(F.count_if(F.size("reasons") == 0).alias("good"),
-                                        F.count_if(F.size("reasons") > 0).alias("bad"))
+def record_counts(files: DataFrame, typed: DataFrame) -> DataFrame:
+    """Good and bad records per file; files with a header only count zero."""
+    counts = typed.groupBy("file_id").agg(F.count_if(F.size("reasons") == 0).alias("good"),
+                                          F.count_if(F.size("reasons") > 0).alias("bad"))
+    return files.select("file_id").join(counts, "file_id", "left").select(
+        "file_id", F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("bad", F.lit(0)).alias("bad"))
 
 
 def header_drift(files: DataFrame, expected=SUBSCRIBER_COLUMNS) -> DataFrame:
