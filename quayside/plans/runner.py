@@ -35,6 +35,7 @@ from quayside.sinks import jdbc as jdbc_sink
 from quayside.sinks import parquet as pq
 from quayside.sinks import versioned
 from quayside.sinks.parquet import PublishHooks
+from quayside.sources import csv_files
 from quayside.sources import jdbc as jdbc_source
 from quayside.sources.files import read_parquet, read_partitioned
 from quayside.sources.query import query_source
@@ -84,9 +85,7 @@ class Source:
             return read_parquet(spark, self.path)
         if self.kind == "partitioned_parquet":
             return read_partitioned(spark, self.path)
-        reader = spark.read.options(**{**csv_sink.CSV_OPTIONS, "multiLine": "true", **self.options})
-        return reader.schema(self.schema).csv(self.path) if self.schema is not None \
-            else reader.option("inferSchema", "true").csv(self.path)
+        return csv_files.read_csv(spark, self.path, self.schema, sep=self.options.get("sep"))
 
 
 @dataclass
@@ -153,6 +152,12 @@ def _existing_schema(spark: SparkSession, target: Target) -> StructType | None:
     return jdbc_sink.table_schema(spark, target.url, target.table, **target.options)
 
 
+def key_buckets(keys: list[str], buckets: int, name: str = "key_bucket") -> dict:
+    """``Target.partition_by`` for a large upsert target: a hash bucket of the
+    key, so an upsert reads and rewrites only the buckets its keys fall in."""
+    return {name: lambda df: F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")}
+
+
 def _with_partitions(df: DataFrame, target: Target) -> DataFrame:
     if not target.partition_by:
         return df

@@ -24,7 +24,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, ByteType, Dat
                                ShortType, StringType, StructType, TimestampNTZType, TimestampType)
 
 from quayside.sinks.parquet import PublishHooks
-from quayside.sources.jdbc import _reader, quote_name
+from quayside.sources.jdbc import _reader, quote_name, require_credentials
 
 
 class UnsupportedValueError(RuntimeError):
@@ -131,6 +131,7 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
     """Write ``df`` (already aligned to the target's columns) into ``table``."""
     spark = df.sparkSession
     flavour = dialect(url)
+    require_credentials(url, {k: v for k, v in (("user", user), ("password", password)) if v})
     hooks = hooks or PublishHooks()
     data = to_storable(df)
     check_storable(data, flavour)

@@ -21,7 +21,21 @@ def quote_name(name: str) -> str:
     return ".".join('"' + part.replace('"', '""') + '"' for part in name.split("."))
 
 
+class MissingCredentialsError(RuntimeError):
+    pass
+
+
+def require_credentials(url: str, properties: dict | None) -> None:
+    """Warehouse endpoints need credentials; fail before touching anything."""
+    props = properties or {}
+    if url.startswith("jdbc:snowflake:"):
+        has_password = props.get("user") and (props.get("password") or props.get("private_key_file"))
+        if not (has_password or props.get("token") or "authenticator=" in url.lower()):
+            raise MissingCredentialsError("warehouse connection needs user and password, a key file or a token")
+
+
 def _reader(spark: SparkSession, url: str, driver: str | None, properties: dict | None):
+    require_credentials(url, properties)
     reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
     if driver:
         reader = reader.option("driver", driver)

@@ -8,7 +8,6 @@ Every run is recorded, failed ones included.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,14 +29,8 @@ class RunHistory:
         at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         text = "N/A" if rows is None else str(rows)
         row = self.spark.createDataFrame([(at, pipeline, text, float(duration_s), status)], HISTORY_SCHEMA)
-        # One small file per run, written under a unique name next to the others.
-        staging = fs.sibling(self.path, f"staging-{uuid.uuid4().hex[:8]}")
-        row.coalesce(1).write.mode("overwrite").parquet(staging)
-        fs.mkdirs(self.spark, self.path)
-        for name in fs.list_names(self.spark, staging):
-            if not name.startswith(("_", ".")):
-                fs.rename(self.spark, f"{staging}/{name}", f"{self.path}/run-{uuid.uuid4().hex[:12]}.parquet")
-        fs.delete(self.spark, staging)
+        # One small file per run; the append commit makes it visible at once.
+        row.coalesce(1).write.mode("append").parquet(self.path)
 
     def frame(self) -> DataFrame:
         if not fs.has_data_files(self.spark, self.path):

@@ -113,3 +113,14 @@ def test_partitioned_read_filters_prune(spark, ws):
     assert back.where(F.col("year") == 2).count() == 10
     assert "PartitionFilters: [isnotnull(year" in back.where(F.col("year") == 2)._jdf.queryExecution() \
         .executedPlan().toString()
+
+
+def test_csv_source_finds_the_delimiter(spark, ws):
+    from quayside.sources.csv_files import read_csv, sniff_delimiter
+    path = ws.path("semi.csv")
+    fs_text = "a;b;c\n1;\"x;y\";3\n4;5;6\n"
+    from quayside.sinks import fs
+    fs.write_text(spark, path, fs_text)
+    assert sniff_delimiter(spark, path) == ";"
+    rows = sorted(tuple(r) for r in read_csv(spark, path, schema=None).collect())
+    assert rows == [(1, "x;y", 3), (4, "5", 6)]

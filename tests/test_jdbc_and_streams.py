@@ -110,3 +110,28 @@ def test_stream_level_counts_resume(spark, ws):
         stream_level_counts(spark, ws.path("landing"), df.schema, ws.path("r"), ws.path("ck"))
     got = {r.severity: r.lines for r in pq.read_table(spark, ws.path("r")).collect()}
     assert got == {"ERROR": 10, "WARNING": 5, "INFO": 5, "OTHER": 5}
+
+
+def test_warehouse_load_fails_before_touching_the_target(spark, ws):
+    from quayside.plans.runner import Source, Target, run_load
+    from quayside.sources.jdbc import MissingCredentialsError
+    path = ws.seed_target("t", spark.createDataFrame([(1,)], "id int"))
+    with pytest.raises(MissingCredentialsError):
+        run_load(spark, "warehouse_dump", Source("jdbc", url="jdbc:snowflake://acct.example.invalid/", table="db.s.t"),
+                 Target("parquet", path=path, mode="overwrite"), ws.state, ws.history)
+    assert [r.id for r in pq.read_table(spark, path).collect()] == [1]
+    assert [r.status for r in ws.history.frame().collect()] == ["FAILED"]
+
+
+def test_hash_bucketed_upsert_rewrites_only_touched_buckets(spark, ws):
+    from quayside.plans.runner import Source, Target, key_buckets, run_load
+    tgt = Target("parquet", path=ws.path("t"), mode="upsert", unique_key="id", schema_evolution="evolve",
+                 rank_by=["ts"], partition_by=key_buckets(["id"], 8))
+    first = spark.createDataFrame([(f"k{i}", 1) for i in range(40)], "id string, ts int")
+    run_load(spark, "b", Source("frame", frame=first), tgt, ws.state, ws.history)
+    before = set(fs.list_names(spark, ws.path("t")))
+    run_load(spark, "b", Source("frame", frame=spark.createDataFrame([("k3", 2)], "id string, ts int")), tgt,
+             ws.state, ws.history)
+    out = {r.id: r.ts for r in pq.read_table(spark, ws.path("t")).collect()}
+    assert len(out) == 40 and out["k3"] == 2
+    assert set(fs.list_names(spark, ws.path("t"))) == before
