@@ -6,8 +6,6 @@ code generation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -33,12 +31,6 @@ def sql_type_name(dtype: DataType) -> str:
     return dtype.simpleString()
 
 
-def null_safe_equal_all(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Join condition matching rows equal in every listed column, NULL equal to NULL."""
-    return reduce(lambda acc, c: acc & left[c].eqNullSafe(right[c]),
-                  columns[1:], left[columns[0]].eqNullSafe(right[columns[0]]))
-
-
 def digits_only(col: Column) -> Column:
     """True when the text is a whole number written with ASCII digits only."""
     return col.rlike(r"^[0-9]+$")

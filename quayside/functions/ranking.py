@@ -36,9 +36,3 @@ def top_per_key(df: DataFrame, keys: list[str], rank_by: list[str],
     grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(ranked).alias(_WIN))
     return grouped.select(*[F.col(f"`{k}`") for k in keys],
                           *[F.col(f"{_WIN}.`{c}`").alias(c) for c in order]).select(*df.columns)
-
-
-def ranking_struct(df_cols: list[str], keys: list[str], rank_by: list[str]):
-    """The ranking struct expression for rows with columns ``df_cols``."""
-    rest = [c for c in df_cols if c not in keys and c not in rank_by]
-    return F.struct(*[F.col(f"`{c}`") for c in list(rank_by) + rest])

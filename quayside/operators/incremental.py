@@ -47,11 +47,6 @@ def incremental_filter(df: DataFrame, key: str | None, mark: Column | None,
     return df.where(F.col(f"`{key}`") > bound)
 
 
-def batch_stats(batch: DataFrame, key: str) -> DataFrame:
-    """One row: ``rows`` in the batch and ``new_mark``, its largest key."""
-    return batch.agg(F.count(F.lit(1)).alias("rows"), F.max(F.col(f"`{key}`")).alias("new_mark"))
-
-
 def arrival_snapshot(feed: DataFrame, arrival_col: str, cutoff) -> DataFrame:
     """The source as a run at ``cutoff`` sees it: rows arrived at or before it."""
     if cutoff is None:

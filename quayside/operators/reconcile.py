@@ -43,8 +43,3 @@ def multiset_diff(source: DataFrame, target: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(s - t, F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
         F.coalesce(F.sum(F.greatest(t - s, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
     )
-
-
-def same_rows(source: DataFrame, target: DataFrame) -> Column:
-    """Expression over ``multiset_diff`` output: true when both sides agree."""
-    return (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0) & (F.col("source_rows") == F.col("target_rows"))

@@ -182,14 +182,13 @@ def upsert_idempotence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quayside.operators.schema import plan_schema
     out = plan_schema(top.schema, target.schema, "upsert", "evolve").out_schema
     ws = Workspace.fresh(spark, "idempotence")
-    once_path = ws.seed_target("once", merge_into(target, top, [KEY], out))
+    ws.seed_target("once", merge_into(target, top, [KEY], out))
     once = ws.read("once")
     ws.seed_target("twice", merge_into(once, top, [KEY], out))
     twice = ws.read("twice")
     a, b = canonical_frame(once), canonical_frame(twice)
     only_once = a.exceptAll(b).select(KEY).distinct().select(KEY, F.lit("once").alias("side"))
     only_twice = b.exceptAll(a).select(KEY).distinct().select(KEY, F.lit("twice").alias("side"))
-    del once_path
     return only_once.unionByName(only_twice)
 
 

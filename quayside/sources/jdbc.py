@@ -86,9 +86,19 @@ def user_tables(catalog: DataFrame) -> DataFrame:
     return sorted_positions(names, ["name"]).select("position", "name")
 
 
+# Catalog listing per database; Derby keeps it in its SYS tables and marks
+# system tables with type 'S'.
+_LISTING = {
+    "derby": ("SELECT 'derby' AS table_catalog, s.SCHEMANAME AS table_schema, t.TABLENAME AS table_name, "
+              "CASE t.TABLETYPE WHEN 'V' THEN 'VIEW' ELSE 'BASE TABLE' END AS table_type "
+              "FROM SYS.SYSTABLES t JOIN SYS.SYSSCHEMAS s ON t.SCHEMAID = s.SCHEMAID WHERE t.TABLETYPE <> 'S'"),
+    "default": "SELECT table_catalog, table_schema, table_name, table_type FROM information_schema.tables",
+}
+
+
 def list_tables(spark: SparkSession, url: str, driver: str | None = None,
                 properties: dict | None = None) -> DataFrame:
-    catalog = (_reader(spark, url, driver, properties)
-               .option("query", "SELECT table_catalog, table_schema, table_name, table_type "
-                                "FROM information_schema.tables").load())
-    return user_tables(catalog)
+    """A database's user tables as sorted ``schema.table`` names."""
+    query = _LISTING["derby" if url.startswith("jdbc:derby:") else "default"]
+    catalog = _reader(spark, url, driver, properties).option("query", query).load()
+    return user_tables(catalog.toDF("table_catalog", "table_schema", "table_name", "table_type"))

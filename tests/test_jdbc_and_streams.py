@@ -62,6 +62,15 @@ def test_user_tables_skip_system_schemas_exactly(spark):
     assert got == [(1, "Information_Schema.t"), (2, "public.b"), (3, "public.b"), (4, "public.my table")]
 
 
+def test_list_tables_of_a_database(spark):
+    from quayside.sources.jdbc import list_tables
+    url = _url()
+    jdbc_sink.write_table(spark.createDataFrame([(1,)], "id int"), url, "zeta", "overwrite")
+    jdbc_sink.write_table(spark.createDataFrame([(1,)], "id int"), url, "alpha", "overwrite")
+    got = [tuple(r) for r in list_tables(spark, url).orderBy("position").collect()]
+    assert got == [(1, "APP.alpha"), (2, "APP.zeta")]
+
+
 def _land(spark, df, ws, parts):
     staged = ws.path("arrivals")
     df.repartition(parts).write.parquet(staged)
