@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.ranking import top_per_key
+from quayside.functions.ranking import null_safe_keys, top_per_key
 
 _IN_BATCH = "__in_batch"
 
@@ -44,9 +44,17 @@ def merge_into(target: DataFrame | None, batch_top: DataFrame, keys: list[str],
                  else F.lit(None).cast(f.dataType)).alias(f.name) for f in out_schema.fields]
         return batch_top.select(*cols)
     b = batch_top.select(*[F.col(f"`{c}`") for c in batch_top.columns], F.lit(True).alias(_IN_BATCH)).alias("__b")
-    t = target.alias("__t")
-    cond = reduce(lambda acc, k: acc & F.col(f"__t.`{k}`").eqNullSafe(F.col(f"__b.`{k}`")),
-                  keys[1:], F.col(f"__t.`{keys[0]}`").eqNullSafe(F.col(f"__b.`{keys[0]}`")))
+    if "__jk0" in batch_top.columns:
+        # The batch was grouped on NULL-safe stand-in keys: join on the same
+        # expressions so that side is already partitioned for the join.
+        surrogate = null_safe_keys(target, keys)
+        t = target.select("*", *[expr.alias(name) for name, expr in surrogate]).alias("__t")
+        cond = reduce(lambda acc, c: acc & c,
+                      [F.col(f"__t.{name}") == F.col(f"__b.{name}") for name, _ in surrogate])
+    else:
+        t = target.alias("__t")
+        cond = reduce(lambda acc, k: acc & F.col(f"__t.`{k}`").eqNullSafe(F.col(f"__b.`{k}`")),
+                      keys[1:], F.col(f"__t.`{keys[0]}`").eqNullSafe(F.col(f"__b.`{keys[0]}`")))
     joined = t.join(b, cond, "full_outer")
     in_batch = F.col(f"__b.{_IN_BATCH}").isNotNull()
     if keep_higher and all(c in target.columns for c in keep_higher):

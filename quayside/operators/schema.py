@@ -99,6 +99,29 @@ def diff_schemas(spark: SparkSession, source: StructType, target: StructType) ->
                                        "source_type string, target_type string, change string")
 
 
+def retype_report(source: DataFrame, target: StructType) -> DataFrame:
+    """For each shared column whose type differs: how many source values are
+    set and how many would not survive the target's type (overflow, lost
+    fraction, unreadable text), from one aggregation over the source."""
+    from pyspark.sql import functions as F
+    items, aggs = [], []
+    for i, f in enumerate(source.schema.fields):
+        if f.name not in target.names or target[f.name].dataType == f.dataType:
+            continue
+        c = F.col(f"`{f.name}`")
+        as_target = c.try_cast(target[f.name].dataType)
+        lossy = c.isNotNull() & (as_target.isNull() | ~as_target.cast(f.dataType).eqNullSafe(c))
+        aggs += [F.count(c).alias(f"n{i}"), F.count_if(lossy).alias(f"u{i}")]
+        items.append(F.struct(F.lit(f.name).alias("column_name"),
+                              F.lit(sql_type_name(f.dataType)).alias("source_type"),
+                              F.lit(sql_type_name(target[f.name].dataType)).alias("target_type"),
+                              F.col(f"n{i}").alias("rows"), F.col(f"u{i}").alias("unfit_rows")))
+    if not items:
+        return source.sparkSession.createDataFrame(
+            [], "column_name string, source_type string, target_type string, rows bigint, unfit_rows bigint")
+    return source.agg(*aggs).select(F.inline(F.array(*items)))
+
+
 def refused_columns(spark: SparkSession, error: SchemaMismatchError) -> DataFrame:
     """The refusal of a ``fail`` load as rows: each new column and its source type."""
     return spark.createDataFrame([(f.name, sql_type_name(f.dataType)) for f in error.columns],

@@ -199,6 +199,13 @@ def schema_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diff_schemas(spark, _feed(spark, tables_dir).schema, read_table(spark, tables_dir, TARGET).schema)
 
 
+def schema_retype_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed columns whose type differs in the target, with the rows whose value
+    the target's type cannot hold unchanged."""
+    from quayside.operators.schema import retype_report
+    return retype_report(_feed(spark, tables_dir), read_table(spark, tables_dir, TARGET).schema)
+
+
 def _append_to_target(spark: SparkSession, tables_dir: str, evolution: str, label: str):
     ws = Workspace.fresh(spark, label, read_table(spark, tables_dir, STATE))
     path = ws.seed_target("target", read_table(spark, tables_dir, TARGET))
@@ -440,6 +447,13 @@ SELECT * FROM (
 WHERE len(reasons) > 0
 """
 
+RETYPE_REPORT_SQL = """
+SELECT 'senior_citizen' AS column_name, 'bigint' AS source_type, 'int' AS target_type,
+       count(senior_citizen) AS rows,
+       count(*) FILTER (WHERE senior_citizen IS NOT NULL AND TRY_CAST(senior_citizen AS INTEGER) IS NULL) AS unfit_rows
+FROM subscriber_feed
+"""
+
 QUARANTINE_COUNTS_SQL = f"""
 SELECT rule, count(*) AS rows FROM (SELECT unnest(reasons) AS rule FROM ({FEED_VALIDATION_SQL})) GROUP BY rule
 """

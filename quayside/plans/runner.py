@@ -193,7 +193,8 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     # fire on this single write, and every later step reads the same rows.
     staged_batch = new_work_dir(spark, f"batch-{name}")
     batch.write.mode("overwrite").parquet(staged_batch)
-    top = top_per_key(spark.read.parquet(staged_batch), keys, rank_by)
+    staged = spark.read.parquet(staged_batch)
+    top = top_per_key(staged, keys, rank_by, join_keys=target.kind == "parquet")
     if target.kind == "jdbc":
         jdbc_sink.write_table(align_to_schema(top, plan.out_schema), target.url, target.table, "upsert",
                               plan, keys=keys, hooks=hooks, **target.options)
@@ -204,7 +205,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     old = pq.read_table(spark, target.path) if exists else None
     keep = None
     if target.keep_higher_ranked and rank_by:
-        keep = {"keep_higher": rank_columns(top, keys, rank_by), "marker": rank_by[-1]}
+        keep = {"keep_higher": rank_columns(staged, keys, rank_by), "marker": rank_by[-1]}
     if not parts:
         pq.write_overwrite(merge_into(old, top, keys, plan.out_schema, **(keep or {})), target.path,
                            target.compression, None, hooks)

@@ -30,6 +30,7 @@ CASES = {
     "late_row_audit": (feed.late_row_audit, feed.LATE_ROW_AUDIT_SQL),
     "feed_row_validation": (feed.feed_row_validation, feed.FEED_VALIDATION_SQL),
     "feed_quarantine_counts": (feed.feed_quarantine_counts, feed.QUARANTINE_COUNTS_SQL),
+    "schema_retype_report": (feed.schema_retype_report, feed.RETYPE_REPORT_SQL),
     "duplicate_delivery_report": (feed.duplicate_delivery_report, feed.DUPLICATE_DELIVERY_SQL),
     "value_frequency": (feed.value_frequency, feed.VALUE_FREQUENCY_SQL),
     "top_keys_by_rows": (feed.top_keys_by_rows, feed.TOP_KEYS_SQL),
