@@ -162,7 +162,10 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
                 if mode == "append":
                     stmt.execute(f"INSERT INTO {quote_name(table)} ({cols}) SELECT {cols} FROM {quote_name(staging)}")
                 elif mode == "upsert":
-                    stmt.execute(_merge_sql(table, staging, data.columns, keys or []))
+                    _ensure_key_index(conn, staging, keys or [])
+                    _ensure_key_index(conn, table, keys or [])
+                    for sql in _merge_statements(table, staging, data.columns, keys or []):
+                        stmt.execute(sql)
                 else:
                     raise ValueError(f"unsupported mode {mode!r}")
                 stmt.execute(f"DROP TABLE {quote_name(staging)}")
@@ -183,14 +186,43 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
         conn.close()
 
 
-def _merge_sql(table: str, staging: str, columns: list[str], keys: list[str]) -> str:
-    on = " AND ".join(f"(t.{quote_name(k)} = s.{quote_name(k)} OR (t.{quote_name(k)} IS NULL AND s.{quote_name(k)} IS NULL))"
-                      for k in keys)
-    sets = ", ".join(f"{quote_name(c)} = s.{quote_name(c)}" for c in columns if c not in keys)
-    cols = ", ".join(quote_name(c) for c in columns)
-    vals = ", ".join(f"s.{quote_name(c)}" for c in columns)
-    return (f"MERGE INTO {quote_name(table)} t USING {quote_name(staging)} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+def _ensure_key_index(conn, table: str, keys: list[str]) -> None:
+    """An index on the key columns so the merge probes instead of scanning.
+    An index that already exists is kept (a savepoint undoes the failed try)."""
+    if not keys:
+        return
+    name = "ix_" + uuid.uuid5(uuid.NAMESPACE_OID, f"{table}|{','.join(keys)}").hex[:16]
+    savepoint = conn.setSavepoint()
+    try:
+        conn.createStatement().execute(
+            f"CREATE INDEX {quote_name(name)} ON {quote_name(table)} ({', '.join(quote_name(k) for k in keys)})")
+    except Exception:
+        conn.rollback(savepoint)
+
+
+def _merge_statements(table: str, staging: str, columns: list[str], keys: list[str]) -> list[str]:
+    """The upsert as statements for one transaction.
+
+    Rows whose keys are all set go through one ``MERGE`` on plain equality, so
+    the key index is used.  Rows with a NULL key part (matched NULL-safe) are
+    few; their old versions are deleted and the new ones inserted.
+    """
+    q = quote_name
+    tq, sq = q(table), q(staging)
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
+    all_set = " AND ".join(f"s.{q(k)} IS NOT NULL" for k in keys)
+    any_null = " OR ".join(f"{q(k)} IS NULL" for k in keys)
+    sets = ", ".join(f"{q(c)} = s.{q(c)}" for c in columns if c not in keys)
+    cols = ", ".join(q(c) for c in columns)
+    vals = ", ".join(f"s.{q(c)}" for c in columns)
+    null_safe = " AND ".join(f"({tq}.{q(k)} = s.{q(k)} OR ({tq}.{q(k)} IS NULL AND s.{q(k)} IS NULL))" for k in keys)
+    matched = f"WHEN MATCHED THEN UPDATE SET {sets} " if sets else ""
+    return [
+        f"MERGE INTO {tq} t USING {sq} s ON {on} {matched}"
+        f"WHEN NOT MATCHED AND {all_set} THEN INSERT ({cols}) VALUES ({vals})",
+        f"DELETE FROM {tq} WHERE ({any_null}) AND EXISTS (SELECT 1 FROM {sq} s WHERE {null_safe})",
+        f"INSERT INTO {tq} ({cols}) SELECT {cols} FROM {sq} WHERE {any_null}",
+    ]
 
 
 def read_table(spark: SparkSession, url: str, table: str, user: str | None = None,
