@@ -19,12 +19,14 @@ columns added by schema evolution read NULL in older files.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.sinks import fs
 
@@ -67,8 +69,37 @@ class WriteOutcome:
     partitions_rewritten: list = field(default_factory=list)
 
 
+SCHEMA_FILE = "_schema.json"
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The table schema kept next to the data, if the table has one."""
+    text = fs.read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}") if fs.is_dir(spark, path) else None
+    return StructType.fromJson(json.loads(text)) if text else None
+
+
+def _write_schema(spark: SparkSession, root: str, schema: StructType) -> None:
+    fs.write_text(spark, f"{root.rstrip('/')}/{SCHEMA_FILE}", schema.json())
+
+
+def _widened(old: StructType | None, new: StructType) -> StructType:
+    """``old``'s columns in order, then columns only ``new`` has."""
+    if old is None:
+        return new
+    have = set(old.names)
+    return StructType(list(old.fields) + [f for f in new.fields if f.name not in have])
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet target written by this module."""
+    """Read a Parquet target written by this module.
+
+    The stored table schema spares reading every file footer on each run;
+    files written before a column was added read NULL there.  Tables without
+    a stored schema fall back to merging the footers' schemas.
+    """
+    schema = stored_schema(spark, path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
@@ -108,6 +139,7 @@ def write_overwrite(df: DataFrame, path: str, compression: str | None = None,
     staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
     try:
         _stage(df, staging, codec, partition_by)
+        _write_schema(spark, staging, df.schema)
         (hooks or PublishHooks()).fire_before(staging)
         replace_path(spark, staging, path)
     except Exception:
@@ -148,7 +180,7 @@ def write_append(df: DataFrame, path: str, compression: str | None = None,
     staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
     _stage(df, staging, codec, partition_by)
     (hooks or PublishHooks()).fire_before(staging)
-    fs.mkdirs(spark, path)
+    _publish_schema(spark, path, df.schema)
     prefix = f"part-b{token}-"
     for rel in _data_files(spark, path):
         if rel.rsplit("/", 1)[-1].startswith(prefix):
@@ -163,6 +195,16 @@ def write_append(df: DataFrame, path: str, compression: str | None = None,
     return WriteOutcome(path, "append")
 
 
+def _publish_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Widen the stored table schema before new files become visible, so a
+    reader never meets a column the schema lacks."""
+    fs.mkdirs(spark, path)
+    old = stored_schema(spark, path)
+    if old is None and target_exists(spark, path):
+        old = spark.read.option("mergeSchema", "true").parquet(path).schema
+    _write_schema(spark, path, _widened(old, schema))
+
+
 def _partition_dir(columns: list[str], values: tuple) -> str:
     parts = []
     for c, v in zip(columns, values):
@@ -180,7 +222,7 @@ def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str],
     staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
     _stage(new_rows, staging, codec, partition_by)
     (hooks or PublishHooks()).fire_before(staging)
-    fs.mkdirs(spark, path)
+    _publish_schema(spark, path, new_rows.schema)
     backups = []
     for values in affected:
         rel = _partition_dir(partition_by, values)
