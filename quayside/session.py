@@ -51,8 +51,11 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+    else:
+        # A folder on the driver's disk is invisible to executors on a cluster.
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS or object store) for this cluster")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

@@ -84,6 +84,23 @@ def test_evolved_append_reads_null_for_old_rows(spark, ws):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", None), (2, "b", "x")]
 
 
+def test_stored_schema_is_widened_on_append_and_used_for_reads(spark, ws):
+    from quayside.sinks import fs
+    path = ws.path("t")
+    pq.write_overwrite(spark.createDataFrame([(1, "a")], "id int, name string"), path)
+    assert pq.stored_schema(spark, path).names == ["id", "name"]
+    pq.write_append(spark.createDataFrame([(2, "b", 7)], "id int, name string, extra bigint"), path,
+                    batch_name="second")
+    assert pq.stored_schema(spark, path).names == ["id", "name", "extra"]
+    assert sorted(tuple(r) for r in pq.read_table(spark, path).collect()) == [(1, "a", None), (2, "b", 7)]
+    # A folder written without a stored schema is read by merging file schemas.
+    legacy = ws.path("legacy")
+    spark.createDataFrame([(1,)], "id int").write.parquet(legacy)
+    spark.createDataFrame([(2, "x")], "id int, s string").write.mode("append").parquet(legacy)
+    assert not fs.exists(spark, f"{legacy}/_schema.json")
+    assert sorted(pq.read_table(spark, legacy).columns) == ["id", "s"]
+
+
 def test_failure_before_publish_leaves_target_and_is_recorded(spark, ws):
     path = ws.seed_target("t", spark.createDataFrame([(1,)], "id int"))
 
