@@ -183,7 +183,13 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
         elif target.kind == "csv":
             csv_sink.write_csv(aligned, target.path, mode, hooks)
         else:
-            jdbc_sink.write_table(aligned, target.url, target.table, mode, plan, hooks=hooks, **target.options)
+            # A database write takes more than one pass (value checks, then the
+            # parallel insert): materialise the batch first so the observed
+            # metrics fire on one complete scan and retries re-read staged files.
+            staged_batch = new_work_dir(spark, f"batch-{name}")
+            aligned.write.mode("overwrite").parquet(staged_batch)
+            jdbc_sink.write_table(spark.read.parquet(staged_batch), target.url, target.table, mode, plan,
+                                  hooks=hooks, **target.options)
         return
     keys = parse_key_list(target.unique_key)
     if not keys:

@@ -62,6 +62,19 @@ def test_user_tables_skip_system_schemas_exactly(spark):
     assert got == [(1, "Information_Schema.t"), (2, "public.b"), (3, "public.b"), (4, "public.my table")]
 
 
+def test_jdbc_append_reports_count_and_mark_of_the_whole_batch(spark, ws):
+    from quayside.plans.runner import Source, Target, run_load
+    url = _url()
+    jdbc_sink.write_table(spark.createDataFrame([("a", 1, 0.5)], "id string, ts int, f double"), url, "t", "overwrite")
+    batch = spark.createDataFrame([(f"k{i}", i, float(i)) for i in range(50)], "id string, ts int, f double") \
+        .repartition(5)
+    result = run_load(spark, "j", Source("frame", frame=batch, incremental_key="ts"),
+                      Target("jdbc", url=url, table="t", mode="append", schema_evolution="fail"), ws.state, ws.history)
+    assert result.rows == 50 and result.new_mark == 49
+    assert ws.state.read("j").text == "49"
+    assert jdbc_sink.read_table(spark, url, "t").count() == 51
+
+
 def test_list_tables_of_a_database(spark):
     from quayside.sources.jdbc import list_tables
     url = _url()
