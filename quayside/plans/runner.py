@@ -137,6 +137,12 @@ class LoadResult:
     plan: SchemaPlan | None
     duration_s: float
     warnings: list[str] = field(default_factory=list)
+    timings: dict = field(default_factory=dict)
+
+    @property
+    def rows_per_s(self) -> float:
+        """Rows written per second of the whole run; 0 when not measurable."""
+        return self.rows / self.duration_s if isinstance(self.rows, int) and self.duration_s > 0 else 0.0
 
 
 def _existing_schema(spark: SparkSession, target: Target) -> StructType | None:
@@ -292,10 +298,12 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
         observed = batch.observe(obs, *metrics)
         start_text = stored.text if stored is not None and stored.usable else "none"
         batch_name = f"{name}|{start_text}|{source.lookback_window or ''}|{mode}"
+        write_start = time.perf_counter()
         _write(spark, name, observed, target, plan, mode, batch_name, key, hooks)
         got = obs.get
         rows = int(got["rows"])
         new_mark = got.get("new_mark") if key else None
+        write_s = time.perf_counter() - write_start
 
         saved = False
         if key and options.until_is_mark and options.until is not None:
@@ -311,7 +319,10 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
         reported = rows if options.compute_counts else "N/A"
         if history is not None:
             history.record(name, reported, duration, SUCCESS)
-        return LoadResult(name, SUCCESS, reported, new_mark, saved, preview, summary, plan, duration, warnings)
+        timings = {"prepare_s": round(write_start - start, 4), "write_s": round(write_s, 4),
+                   "total_s": round(duration, 4)}
+        return LoadResult(name, SUCCESS, reported, new_mark, saved, preview, summary, plan, duration, warnings,
+                          timings)
     except Exception:
         if history is not None:
             try:

@@ -16,9 +16,10 @@
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 from quayside.analytics.logs import severity
 from quayside.functions.columns import is_blank
 from quayside.operators.merge import keep_higher_ranked
+from quayside.sinks import fs
 from quayside.sinks import parquet as pq
 from quayside.state.history import SUCCESS, RunHistory
 
@@ -71,8 +73,10 @@ def stream_append(spark: SparkSession, name: str, source_dir: str, schema: Struc
     """Append every new source row to a Parquet target, exactly once."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         start = time.perf_counter()
-        pq.write_append(batch, target, compression, batch_name=f"{name}|epoch|{epoch_id}")
-        _record(history, name, None, start)
+        obs = Observation(f"{name}-{epoch_id}-{uuid.uuid4().hex[:6]}")
+        pq.write_append(batch.observe(obs, F.count(F.lit(1)).alias("rows")), target, compression,
+                        batch_name=f"{name}|epoch|{epoch_id}")
+        _record(history, name, int(obs.get["rows"]), start)
     return _start(_file_stream(spark, source_dir, schema, trigger or Trigger()), write, checkpoint,
                   trigger or Trigger())
 
@@ -88,6 +92,12 @@ def stream_upsert(spark: SparkSession, name: str, source_dir: str, schema: Struc
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         start = time.perf_counter()
+        # Stage the micro-batch once: the bucket list and the merge then read
+        # the same files, and its row count is observed on that single write.
+        staged = f"{target.rstrip('/')}/.{name}-epoch-{epoch_id}-{uuid.uuid4().hex[:6]}"
+        obs = Observation(f"{name}-{epoch_id}-{uuid.uuid4().hex[:6]}")
+        batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staged)
+        batch = spark.read.parquet(staged)
         fresh = batch.withColumn(BUCKET, bucket_of(batch))
         # Bucket numbers only: at most ``buckets`` values reach the driver.
         touched = [tuple(r) for r in fresh.select(BUCKET).distinct().collect()]
@@ -96,7 +106,8 @@ def stream_upsert(spark: SparkSession, name: str, source_dir: str, schema: Struc
             current = pq.read_table(spark, target).where(pq.partition_filter([BUCKET], touched))
         merged = keep_higher_ranked(current, fresh, keys + [BUCKET], rank_by)
         pq.write_partitions(merged, target, [BUCKET], touched, compression)
-        _record(history, name, None, start)
+        fs.delete(spark, staged)
+        _record(history, name, int(obs.get["rows"]), start)
     return _start(_file_stream(spark, source_dir, schema, trigger or Trigger()), write, checkpoint,
                   trigger or Trigger())
 
