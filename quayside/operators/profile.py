@@ -72,17 +72,18 @@ _EXACT_MINMAX = (IntegralType, FloatType, DoubleType, DecimalType, BooleanType,
 _EXACT_MEAN = (IntegralType, FloatType, DoubleType, DecimalType)
 
 
-def profile_exact(df: DataFrame) -> DataFrame:
+def profile_exact(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Exact per-column figures: count, NULLs, distinct non-NULL values (NaN
     equals NaN, -0.0 equals 0.0, lists and structs by content), min and max as
     text for atomic orderable types (NaN above every number), and mean and
-    sample standard deviation as doubles for numbers."""
+    sample standard deviation as doubles for numbers.  Key columns (row
+    identifiers) get counts only."""
     aggs, rows = [], []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         p = f"c{i}_"
-        has_minmax = isinstance(f.dataType, _EXACT_MINMAX)
-        has_mean = isinstance(f.dataType, _EXACT_MEAN)
+        has_minmax = isinstance(f.dataType, _EXACT_MINMAX) and f.name not in keys
+        has_mean = isinstance(f.dataType, _EXACT_MEAN) and f.name not in keys
         aggs += [
             F.count_if(c.isNull()).alias(p + "nulls"),
             F.count_distinct(c).alias(p + "distinct"),

@@ -65,7 +65,7 @@ def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_profile_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact profile of every integration-table column."""
-    return profile.profile_exact(read_table(spark, tables_dir, TYPED))
+    return profile.profile_exact(read_table(spark, tables_dir, TYPED), keys=("id",))
 
 
 def ordered_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

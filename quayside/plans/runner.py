@@ -31,6 +31,7 @@ from quayside.operators.merge import merge_into, parse_key_list
 from quayside.operators.schema import SchemaPlan, plan_schema
 from quayside.session import new_work_dir
 from quayside.sinks import csv as csv_sink
+from quayside.sinks import fs
 from quayside.sinks import jdbc as jdbc_sink
 from quayside.sinks import parquet as pq
 from quayside.sinks import versioned
@@ -171,7 +172,7 @@ def _with_partitions(df: DataFrame, target: Target) -> DataFrame:
 
 
 def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, plan: SchemaPlan,
-           mode: str, batch_name: str, key: str | None, hooks: PublishHooks) -> None:
+           mode: str, batch_name: str, key: str | None, hooks: PublishHooks, scratch: list[str]) -> None:
     parts = list(target.partition_by) if target.partition_by else None
     if mode in ("overwrite", "append"):
         aligned = _with_partitions(align_to_schema(batch, plan.out_schema), target)
@@ -193,6 +194,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
             # parallel insert): materialise the batch first so the observed
             # metrics fire on one complete scan and retries re-read staged files.
             staged_batch = new_work_dir(spark, f"batch-{name}")
+            scratch.append(staged_batch)
             aligned.write.mode("overwrite").parquet(staged_batch)
             jdbc_sink.write_table(spark.read.parquet(staged_batch), target.url, target.table, mode, plan,
                                   hooks=hooks, **target.options)
@@ -204,6 +206,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     # Materialise the batch once in the shared work area: the observed metrics
     # fire on this single write, and every later step reads the same rows.
     staged_batch = new_work_dir(spark, f"batch-{name}")
+    scratch.append(staged_batch)
     batch.write.mode("overwrite").parquet(staged_batch)
     staged = spark.read.parquet(staged_batch)
     top = top_per_key(staged, keys, rank_by, join_keys=target.kind == "parquet")
@@ -244,6 +247,7 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
     hooks = hooks or PublishHooks()
     start = time.perf_counter()
     warnings: list[str] = []
+    scratch: list[str] = []
     try:
         if target.kind not in TARGET_KINDS:
             raise LoadError(f"unsupported target type {target.kind!r}")
@@ -299,7 +303,7 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
         start_text = stored.text if stored is not None and stored.usable else "none"
         batch_name = f"{name}|{start_text}|{source.lookback_window or ''}|{mode}"
         write_start = time.perf_counter()
-        _write(spark, name, observed, target, plan, mode, batch_name, key, hooks)
+        _write(spark, name, observed, target, plan, mode, batch_name, key, hooks, scratch)
         got = obs.get
         rows = int(got["rows"])
         new_mark = got.get("new_mark") if key else None
@@ -330,3 +334,7 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
             except Exception as exc:
                 log.error("could not record the failed run: %s", exc)
         raise
+    finally:
+        # Staged copies of the batch were made by this run; the target no longer needs them.
+        for path in scratch:
+            fs.delete(spark, path)

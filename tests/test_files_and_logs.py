@@ -96,6 +96,8 @@ def test_profile_exact_matches_brute_force(spark):
     assert math.isnan(got["f"].avg)
     assert got["a"].distinct == 1 and got["a"].min is None
     assert got["id"].avg == sum(range(len(vals))) / len(vals)
+    keyed = {r.column_name: r for r in profile_exact(df, keys=("id",)).collect()}
+    assert keyed["id"].distinct == len(vals) and keyed["id"].min is None and keyed["id"].avg is None
 
 
 def test_sorted_positions_match_python_sort(spark):
