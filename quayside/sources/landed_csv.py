@@ -47,7 +47,8 @@ def _without_bom(body: Column) -> Column:
 
 
 def _delimiter(header: Column) -> Column:
-    out = F.lit(None).cast("string")
+    """The first candidate the header contains; comma for a one-column header."""
+    out = F.lit(",")
     for d in reversed(DELIMITERS):
         out = F.when(header.contains(d), F.lit(d)).otherwise(out)
     return out
