@@ -58,6 +58,18 @@ def mark_text(value) -> str:
     return str(value)
 
 
+def value_literal(value, dtype: DataType) -> Column:
+    """A literal of ``dtype`` for a value collected from a column of that type.
+
+    Timestamps and dates go through their text form, so no session time zone
+    can shift a time-zone-free value on the way."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(value, (_dt.date, _dt.datetime)):
+        return F.lit(mark_text(value)).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
 def parse_mark(text: Column, mark_type: Column) -> dict[str, Column]:
     """Column expressions reading a stored mark.
 

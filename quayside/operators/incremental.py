@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from quayside.functions.marks import value_literal
+
 _LOOKBACK = re.compile(r"^\s*(\d+)\s*(microsecond|millisecond|second|minute|hour|day|week)s?\s*$", re.I)
 
 
@@ -87,7 +89,7 @@ def never_loaded(feed: DataFrame, key: str, arrival_col: str, cutoffs: list) ->
         cutoff = cutoffs[i]
         seen = F.lit(True) if cutoff is None else F.col(arrival_col) <= F.lit(cutoff).cast(arrival_type)
         run_no = F.lit(i + 1)
-        mark_col = F.lit(marks[i]).cast(key_type) if marks[i] is not None else F.lit(None).cast(key_type)
+        mark_col = value_literal(marks[i], key_type)
         first_seen = F.when(seen, run_no) if first_seen is None else F.when(seen, run_no).otherwise(first_seen)
         mark_then = F.when(seen, mark_col) if mark_then is None else F.when(seen, mark_col).otherwise(mark_then)
     out = feed.select("*", first_seen.cast("int").alias("first_seen_run"), mark_then.alias("mark_then"))

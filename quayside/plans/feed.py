@@ -17,8 +17,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from quayside.functions.marks import mark_literal
+from quayside.functions.marks import mark_literal, value_literal
 from quayside.functions.ranking import top_per_key
 from quayside.operators import profile, quality
 from quayside.operators.incremental import incremental_filter, never_loaded
@@ -106,13 +107,13 @@ def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggs = [F.max(CHANGE).alias("source_max")]
     for i, p in enumerate(wanted):
         m = stored.get(p)
-        pending = F.count(F.lit(1)) if m is None else F.count_if(F.col(CHANGE) > F.lit(m).cast("timestamp_ntz"))
+        pending = F.count(F.lit(1)) if m is None else F.count_if(F.col(CHANGE) > value_literal(m, TimestampNTZType()))
         aggs.append(pending.alias(f"pending{i}"))
     row = feed.agg(*aggs)
     items = []
     for i, p in enumerate(wanted):
         m = stored.get(p)
-        mark = F.lit(m).cast("timestamp_ntz") if m is not None else F.lit(None).cast("timestamp_ntz")
+        mark = value_literal(m, TimestampNTZType())
         items.append(F.struct(F.lit(p).alias("pipeline"), mark.alias("stored_mark"),
                               F.col("source_max").alias("source_max"),
                               (F.timestamp_diff("MICROSECOND", mark, F.col("source_max")) / 1e6).alias("lag_s"),
