@@ -290,6 +290,25 @@ def feed_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_feed(_feed(spark, tables_dir))
 
 
+MOVES_CUTOFF = "2024-07-01 00:00:00"
+
+
+def partition_key_moves(spark: SparkSession, tables_dir: str, cutoff: str = MOVES_CUTOFF) -> DataFrame:
+    """Keys whose year/month partition of ``updated_at`` changes when rows
+    landed after ``cutoff`` are upserted over the rows landed by then: the
+    key, its old and new partition.  Sizes the partitions an upsert rewrites."""
+    feed = _feed(spark, tables_dir)
+    landed = F.col(ARRIVAL) <= F.lit(cutoff).cast("timestamp_ntz")
+    before = top_per_key(feed.where(landed), [KEY], RANK_BY)
+    after = top_per_key(feed.where(~landed), [KEY], RANK_BY)
+
+    def part(df, side):
+        return df.select(KEY, F.year(CHANGE).alias(f"{side}_year"), F.month(CHANGE).alias(f"{side}_month"))
+    moved = part(before, "old").join(part(after, "new"), KEY)
+    same = F.col("old_year").eqNullSafe(F.col("new_year")) & F.col("old_month").eqNullSafe(F.col("new_month"))
+    return moved.where(~same)
+
+
 def feed_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows an upsert would quarantine, counted per broken rule."""
     return quality.quarantine_counts(quality.validate_feed(_feed(spark, tables_dir)))
@@ -448,6 +467,19 @@ SELECT * FROM (
 WHERE len(reasons) > 0
 """
 
+PARTITION_KEY_MOVES_SQL = f"""
+WITH r AS (
+  SELECT customer_id, updated_at, landed_at <= TIMESTAMP '2024-07-01 00:00:00' AS early,
+         row_number() OVER (PARTITION BY customer_id, landed_at <= TIMESTAMP '2024-07-01 00:00:00'
+                            ORDER BY {_RANKING}) AS rn
+  FROM subscriber_feed),
+o AS (SELECT customer_id, year(updated_at) AS y, month(updated_at) AS m FROM r WHERE early AND rn = 1),
+n AS (SELECT customer_id, year(updated_at) AS y, month(updated_at) AS m FROM r WHERE NOT early AND rn = 1)
+SELECT o.customer_id, o.y AS old_year, o.m AS old_month, n.y AS new_year, n.m AS new_month
+FROM o JOIN n ON o.customer_id = n.customer_id
+WHERE o.y IS DISTINCT FROM n.y OR o.m IS DISTINCT FROM n.m
+"""
+
 RETYPE_REPORT_SQL = """
 SELECT 'senior_citizen' AS column_name, 'bigint' AS source_type, 'int' AS target_type,
        count(senior_citizen) AS rows,

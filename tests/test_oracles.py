@@ -31,6 +31,7 @@ CASES = {
     "feed_row_validation": (feed.feed_row_validation, feed.FEED_VALIDATION_SQL),
     "feed_quarantine_counts": (feed.feed_quarantine_counts, feed.QUARANTINE_COUNTS_SQL),
     "schema_retype_report": (feed.schema_retype_report, feed.RETYPE_REPORT_SQL),
+    "partition_key_moves": (feed.partition_key_moves, feed.PARTITION_KEY_MOVES_SQL),
     "duplicate_delivery_report": (feed.duplicate_delivery_report, feed.DUPLICATE_DELIVERY_SQL),
     "value_frequency": (feed.value_frequency, feed.VALUE_FREQUENCY_SQL),
     "top_keys_by_rows": (feed.top_keys_by_rows, feed.TOP_KEYS_SQL),
