@@ -168,12 +168,10 @@ def upsert_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             tc, bc = tc.cast("double"), bc.cast("double")
         differs = differs | ~tc.eqNullSafe(bc)
     in_b, in_t = F.col("in_batch").isNotNull(), F.col("in_target").isNotNull()
-    counts = joined.agg(F.count_if(in_b & ~in_t).alias("inserted"), F.count_if(in_b & in_t & differs).alias("updated"),
-                        F.count_if(in_b & in_t & ~differs).alias("unchanged"),
-                        F.count_if(in_t & ~in_b).alias("untouched"), F.count_if(in_b).alias("batch_keys"))
-    rows = batch.agg(F.count(F.lit(1)).alias("batch_rows"))
-    return rows.join(counts, how="inner").select("batch_rows", "batch_keys", "inserted", "updated",
-                                                  "unchanged", "untouched")
+    batch_rows = batch.select(F.count(F.lit(1))).scalar()
+    return joined.agg(batch_rows.alias("batch_rows"), F.count_if(in_b).alias("batch_keys"),
+                      F.count_if(in_b & ~in_t).alias("inserted"), F.count_if(in_b & in_t & differs).alias("updated"),
+                      F.count_if(in_b & in_t & ~differs).alias("unchanged"), F.count_if(in_t & ~in_b).alias("untouched"))
 
 
 def upsert_idempotence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
