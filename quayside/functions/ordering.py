@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _PID = "__pid"
+_SALT = "__row_id"
 
 
 def sorted_positions(df: DataFrame, order_by: list[str], position_col: str = "position",
@@ -22,8 +23,12 @@ def sorted_positions(df: DataFrame, order_by: list[str], position_col: str = "po
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     from quayside.session import shared_root
     shared_root(spark)
-    ranged = df.repartitionByRange(n, *order_by).withColumn(_PID, F.spark_partition_id()).checkpoint()
-    within = F.row_number().over(Window.partitionBy(_PID).orderBy(*order_by))
+    # The row id breaks ties in the range key, so one very frequent value is
+    # spread over several partitions instead of filling one task.
+    salted = df.withColumn(_SALT, F.monotonically_increasing_id())
+    ranged = (salted.repartitionByRange(n, *order_by, _SALT)
+              .withColumn(_PID, F.spark_partition_id()).checkpoint())
+    within = F.row_number().over(Window.partitionBy(_PID).orderBy(*order_by, _SALT))
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(
         Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
