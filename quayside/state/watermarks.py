@@ -8,6 +8,7 @@ a failure while saving fails the run and never loses other pipelines' rows.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from quayside.sinks import fs
 from quayside.sinks.parquet import replace_path
 
 STATE_SCHEMA = "pipeline string, watermark string, watermark_type string, last_run double"
+_VERSION = "_VERSION"
 
 
 class StateError(RuntimeError):
@@ -69,14 +71,32 @@ class WatermarkStore:
             return None
         return StoredMark(pipeline, row["watermark"], row["watermark_type"], row["status"])
 
-    def save(self, pipeline: str, text: str, mark_type: str, last_run: float | None = None) -> None:
-        """Replace one pipeline's row atomically, keeping every other row."""
+    def _version(self) -> str | None:
+        return fs.read_text(self.spark, f"{self.path}/{_VERSION}")
+
+    def save(self, pipeline: str, text: str, mark_type: str, last_run: float | None = None,
+             attempts: int = 5) -> None:
+        """Replace one pipeline's row atomically, keeping every other row.
+
+        Saves are optimistic: the new table is built from the version read, and
+        if another run replaced the table meanwhile the save starts again from
+        the newer version, so concurrent pipelines never drop each other's row.
+        """
         last_run = time.time() if last_run is None else last_run
         new_row = self.spark.createDataFrame([(pipeline, text, mark_type, float(last_run))], STATE_SCHEMA)
-        updated = self.frame().where(F.col("pipeline") != pipeline).unionByName(new_row)
-        staging = fs.sibling(self.path, f"staging-{int(time.time() * 1e6)}")
-        try:
-            updated.coalesce(1).write.mode("overwrite").parquet(staging)
-            replace_path(self.spark, staging, self.path)
-        except Exception as exc:
-            raise StateError(f"could not save the mark of {pipeline!r}: {exc}") from exc
+        for _ in range(attempts):
+            seen = self._version()
+            updated = self.frame().where(F.col("pipeline") != pipeline).unionByName(new_row)
+            staging = fs.sibling(self.path, f"staging-{uuid.uuid4().hex[:12]}")
+            try:
+                updated.coalesce(1).write.mode("overwrite").parquet(staging)
+                fs.write_text(self.spark, f"{staging}/{_VERSION}", uuid.uuid4().hex)
+                if self._version() != seen:
+                    fs.delete(self.spark, staging)
+                    continue
+                replace_path(self.spark, staging, self.path)
+                return
+            except Exception as exc:
+                fs.delete(self.spark, staging)
+                raise StateError(f"could not save the mark of {pipeline!r}: {exc}") from exc
+        raise StateError(f"could not save the mark of {pipeline!r}: the state kept changing")

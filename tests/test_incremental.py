@@ -49,6 +49,26 @@ def test_empty_batch_leaves_mark_and_state_of_others(spark, ws):
     assert before == after == {"other": "2024-01-01", "orders_incremental": "7"}
 
 
+def test_state_save_restarts_when_another_run_saved_meanwhile(spark, ws):
+    from quayside.state import watermarks
+    store = ws.state
+    store.save("a", "1", "bigint", 1.0)
+    real_version = store._version
+    calls = {"n": 0}
+
+    def racing_version():
+        # Simulate another pipeline saving between this save's read and its swap.
+        calls["n"] += 1
+        if calls["n"] == 2:
+            watermarks.WatermarkStore(spark, store.path).save("b", "2", "bigint", 2.0)
+        return real_version()
+
+    store._version = racing_version
+    store.save("c", "3", "bigint", 3.0)
+    got = {r.pipeline: r.watermark for r in store.frame().collect()}
+    assert got == {"a": "1", "b": "2", "c": "3"}
+
+
 def test_unreadable_mark_fails_the_run_and_is_recorded(spark, ws):
     ws.state.save("orders_incremental", "not a number", "bigint", 1.0)
     with pytest.raises(StateError):
