@@ -8,7 +8,8 @@ The batch's row count and largest key are observed *during the write* (one
 scan), so the saved mark always comes from exactly the rows that were written.
 The mark is saved only after the publish succeeded; a crash in between replays
 the batch, which appends under a name derived from its starting mark and so
-replaces itself, and which upserts idempotently.
+adds only what the crashed attempt had not published, and which upserts
+idempotently.
 """
 
 from __future__ import annotations

@@ -4,16 +4,17 @@
   target, then swapped in by two renames; a reader never sees a half-written
   target, and the old target survives any failure before the swap.
 * append - the batch is staged, then its files are moved into the target under
-  names derived from the batch name.  A replayed batch (same name) first
-  removes its earlier files, so a crash between publish and saving the mark
-  never loads rows twice.
+  names derived from the batch name.  A replayed batch (same name) adds only
+  the rows its earlier attempt did not publish, so a crash between publish and
+  saving the mark never loads rows twice.
 * upsert - the new target is computed from the old one and the batch (a
   full outer join on the key), staged, then swapped in.  On a partitioned
   target only the partitions that hold batch keys or receive batch rows are
   rewritten; a key may move between partitions.
 
-Appended files carry the batch's columns; readers use ``mergeSchema`` so that
-columns added by schema evolution read NULL in older files.
+The table schema is kept in ``_schema.json`` beside the data and widened
+before new files appear; columns added by schema evolution read NULL in older
+files.
 """
 
 from __future__ import annotations
@@ -173,23 +174,39 @@ def _data_files(spark: SparkSession, root: str, rel: str = "") -> list[str]:
 def write_append(df: DataFrame, path: str, compression: str | None = None,
                  batch_name: str | None = None, partition_by: list[str] | None = None,
                  hooks: PublishHooks | None = None) -> WriteOutcome:
-    """Append a batch; a batch written again under the same name replaces itself."""
+    """Append a batch exactly once under its name.
+
+    When files of a batch with the same name are already in the target (an
+    earlier attempt published them and died before recording it), only the
+    rows they do not hold yet are added, as a multiset: replaying a batch never
+    duplicates rows, and nothing already published is removed.
+    """
     spark = df.sparkSession
     codec = check_codec(compression)
     token = batch_token(batch_name or uuid.uuid4().hex)
+    prefix = f"part-b{token}-"
+    earlier = [rel for rel in _data_files(spark, path) if rel.rsplit("/", 1)[-1].startswith(prefix)] \
+        if fs.exists(spark, path) else []
     staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
     _stage(df, staging, codec, partition_by)
+    if earlier:
+        # Difference against the earlier attempt, taken from the staged batch
+        # so the batch itself is computed (and measured) exactly once.
+        reader = spark.read.schema(df.schema).option("basePath", path)
+        published = reader.parquet(*[f"{path}/{rel}" for rel in earlier])
+        staged = spark.read.schema(df.schema).option("basePath", staging).parquet(staging)
+        remaining = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
+        _stage(staged.exceptAll(published), remaining, codec, partition_by)
+        fs.delete(spark, staging)
+        staging = remaining
     (hooks or PublishHooks()).fire_before(staging)
     _publish_schema(spark, path, df.schema)
-    prefix = f"part-b{token}-"
-    for rel in _data_files(spark, path):
-        if rel.rsplit("/", 1)[-1].startswith(prefix):
-            fs.delete(spark, f"{path}/{rel}")
+    attempt = uuid.uuid4().hex[:6]
     for n, rel in enumerate(_data_files(spark, staging)):
         folder, _, name = rel.rpartition("/")
         ext = name[name.find("."):] if "." in name else ""
-        dest = f"{path}/{folder}/{prefix}{n:05d}{ext}" if folder else f"{path}/{prefix}{n:05d}{ext}"
-        fs.rename(spark, f"{staging}/{rel}", dest)
+        file_name = f"{prefix}{attempt}-{n:05d}{ext}"
+        fs.rename(spark, f"{staging}/{rel}", f"{path}/{folder}/{file_name}" if folder else f"{path}/{file_name}")
     fs.delete(spark, staging)
     (hooks or PublishHooks()).fire_after(path)
     return WriteOutcome(path, "append")

@@ -3,8 +3,8 @@
 ``foreachBatch`` hands each micro-batch to the same writers as batch loads:
 
 * append - files of a micro-batch are named after its epoch, so a batch that
-  is replayed after a crash (written, but progress not yet recorded) replaces
-  its own files instead of adding them again: exactly once.
+  is replayed after a crash (written, but progress not yet recorded) finds its
+  own earlier files and adds nothing already there: exactly once.
 * upsert - the target is bucketed by a hash of the key; a micro-batch rewrites
   only the buckets its keys fall in, keeping per key the higher-ranked of the
   stored and the new row.  The result is independent of batching, order and
