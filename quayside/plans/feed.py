@@ -28,6 +28,7 @@ from quayside.operators.reconcile import canonical_frame
 from quayside.operators.schema import SchemaMismatchError, diff_schemas, refused_columns
 from quayside.plans.runner import RunOptions, Source, Target, run_load
 from quayside.plans.workspace import Workspace
+from quayside.sinks import fs
 from quayside.sources.files import read_table
 from quayside.state.watermarks import WatermarkStore, read_marks
 
@@ -252,7 +253,12 @@ def _month_end(day: dt.date) -> dt.datetime:
 
 
 def backfill_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the feed one calendar month of change time per run, until caught up."""
+    """Backfill the feed one calendar month of change time per run, until caught up.
+
+    The feed is first laid out by month of change time in one pass; each run
+    then reads only its own month's folder (partition pruning), so the whole
+    backfill reads the source twice instead of once per month.
+    """
     feed = _feed(spark, tables_dir)
     bounds = feed.agg(F.min(CHANGE).alias("lo"), F.max(CHANGE).alias("hi"),
                       F.count_if(F.col(CHANGE).isNull()).alias("nulls")).first()
@@ -261,12 +267,19 @@ def backfill_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if bounds["lo"] is None:
         return spark.createDataFrame([], feed.schema.add("run_no", "int"))
     log.info("rows skipped for NULL %s: %d", CHANGE, bounds["nulls"])
+    by_month = ws.path("by_month")
+    (feed.where(F.col(CHANGE).isNotNull())
+     .withColumn("change_month", F.date_format(F.col(CHANGE), "yyyy-MM"))
+     .write.mode("overwrite").partitionBy("change_month").parquet(by_month))
     month = bounds["lo"].date().replace(day=1)
     run_no, mark = 0, None
     while mark is None or mark < bounds["hi"]:
         run_no += 1
         end = _month_end(month)
-        source = Source("frame", frame=feed.withColumn("run_no", F.lit(run_no)), incremental_key=CHANGE)
+        folder = f"{by_month}/change_month={month.strftime('%Y-%m')}"
+        window = (spark.read.schema(feed.schema).parquet(folder) if fs.exists(spark, folder)
+                  else spark.createDataFrame([], feed.schema))
+        source = Source("frame", frame=window.withColumn("run_no", F.lit(run_no)), incremental_key=CHANGE)
         run_load(spark, "subscribers_backfill", source,
                  Target("parquet", path=path, mode="append", schema_evolution="evolve"), ws.state, ws.history,
                  RunOptions(until=end.strftime("%Y-%m-%d %H:%M:%S.%f"), until_is_mark=True))
