@@ -135,6 +135,16 @@ def test_incremental_load_needs_a_name(spark, ws):
                  Target("parquet", path=ws.path("t")), ws.state, ws.history)
 
 
+def test_counting_off_reports_na_and_summary_profiles_the_batch(spark, ws):
+    result = _run(spark, ws, [(1, "a", 1), (2, None, 2)], compute_counts=False, compute_summary=True, sample_rows=1)
+    assert result.rows == "N/A"
+    assert [r.rows for r in ws.history.frame().collect()] == ["N/A"]
+    assert result.preview.count() == 1
+    summary = {r.column_name: r for r in result.summary.collect()}
+    assert summary["val"].null_percentage == 50.0 and summary["updated_at"].max == "2"
+    assert result.timings["total_s"] >= result.timings["write_s"] > 0
+
+
 def test_sample_rows_bounds(spark, ws):
     with pytest.raises(LoadError):
         _run(spark, ws, [(1, "a", 1)], sample_rows=0)
