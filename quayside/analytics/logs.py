@@ -87,19 +87,23 @@ def parse_entries(log: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                  lambda x: x["line"]), "\n").alias("text"))
     fields = _entry_fields(F.col("line"))
-    entries = lines.where(F.col("is_entry")).select("line_no", *[c.alias(n) for n, c in fields.items()])
-    attached = entries.join(tails.where(F.col("owner").isNotNull()),
-                            entries["line_no"] == tails["owner"], "left")
-    with_tail = attached.select(
-        entries["line_no"], "ts", "level", "logger",
-        F.when(F.col("n").isNotNull(), F.concat(F.coalesce(F.col("message"), F.lit("")), F.lit("\n"), F.col("text")))
+    entries = lines.where(F.col("is_entry")).select(F.col("line_no").alias("entry_no"),
+                                                    *[c.alias(n) for n, c in fields.items()])
+    # One full outer join gives both kinds of entry from a single aggregation:
+    # entry lines with their tails, and the NULL-owner group of lines that come
+    # before the first entry line (which matches no entry).
+    joined = entries.join(tails, F.col("entry_no") == F.col("owner"), "full_outer")
+    orphan = F.col("entry_no").isNull()
+    has_tail = F.col("n").isNotNull()
+    return joined.select(
+        F.coalesce(F.col("entry_no"), F.col("first_no")).alias("line_no"),
+        F.when(~orphan, F.col("ts")).alias("ts"),
+        F.when(~orphan, F.col("level")).alias("level"),
+        F.when(~orphan, F.col("logger")).alias("logger"),
+        F.when(orphan, F.col("text"))
+        .when(has_tail, F.concat(F.coalesce(F.col("message"), F.lit("")), F.lit("\n"), F.col("text")))
         .otherwise(F.col("message")).alias("message"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("extra_lines"))
-    orphans = tails.where(F.col("owner").isNull()).select(
-        F.col("first_no").alias("line_no"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("string").alias("level"), F.lit(None).cast("string").alias("logger"),
-        F.col("text").alias("message"), (F.col("n") - 1).cast("int").alias("extra_lines"))
-    return with_tail.unionByName(orphans)
+        F.when(orphan, F.col("n") - 1).otherwise(F.coalesce(F.col("n"), F.lit(0))).cast("int").alias("extra_lines"))
 
 
 def failure_summary(log: DataFrame) -> DataFrame:
