@@ -86,6 +86,26 @@ def csv_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lc.header_drift(read_table(spark, tables_dir, FILES))
 
 
+# Expected result in DuckDB SQL over the same tables (used by the tests).
+HEADER_DRIFT_SQL = """
+WITH h AS (
+  SELECT file_id, rtrim(regexp_replace(split_part(body, chr(10), 1), '^\\x{FEFF}', ''), chr(13)) AS line FROM drop_files),
+d AS (
+  SELECT file_id, line, CASE WHEN contains(line, ',') THEN ',' WHEN contains(line, ';') THEN ';'
+                             WHEN contains(line, chr(9)) THEN chr(9) WHEN contains(line, '|') THEN '|' ELSE ',' END AS delimiter
+  FROM h),
+n AS (SELECT file_id, delimiter, string_split(line, delimiter) AS header FROM d),
+e AS (SELECT ['customer_id', 'updated_at', 'gender', 'senior_citizen', 'tenure', 'service_type', 'contract',
+              'monthly_charges', 'total_charges', 'payment_method', 'churn', 'notes'] AS expected)
+SELECT file_id, delimiter, header,
+       list_filter(header, lambda x: NOT list_contains(e.expected, x)) AS added,
+       list_filter(e.expected, lambda x: NOT list_contains(header, x)) AS missing,
+       list_filter(header, lambda x: list_contains(e.expected, x))
+         <> list_filter(e.expected, lambda x: list_contains(header, x)) AS reordered
+FROM n, e
+"""
+
+
 def csv_incremental_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records past the stored mark appended to a target that keeps its
     own columns (``ignore``): columns it lacks are dropped and reported."""

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import diff, duck, tables_dir
 from quayside.analytics import logs, runs
-from quayside.plans import catalog, copies, feed
+from quayside.plans import catalog, copies, feed, landing
 
 CASES = {
     "run_history_recent": (runs.run_history_recent, runs.RECENT_RUNS_SQL),
@@ -32,6 +32,7 @@ CASES = {
     "feed_quarantine_counts": (feed.feed_quarantine_counts, feed.QUARANTINE_COUNTS_SQL),
     "schema_retype_report": (feed.schema_retype_report, feed.RETYPE_REPORT_SQL),
     "partition_key_moves": (feed.partition_key_moves, feed.PARTITION_KEY_MOVES_SQL),
+    "csv_header_drift": (landing.csv_header_drift, landing.HEADER_DRIFT_SQL),
     "duplicate_delivery_report": (feed.duplicate_delivery_report, feed.DUPLICATE_DELIVERY_SQL),
     "value_frequency": (feed.value_frequency, feed.VALUE_FREQUENCY_SQL),
     "top_keys_by_rows": (feed.top_keys_by_rows, feed.TOP_KEYS_SQL),
