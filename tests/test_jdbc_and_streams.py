@@ -110,6 +110,20 @@ def test_stream_append_is_exactly_once_across_restart_and_replay(spark, ws):
     assert sorted(tuple(r) for r in pq.read_table(spark, ws.path("t")).collect()) == sorted(tuple(r) for r in df.collect())
 
 
+def test_scheduled_stream_keeps_running_until_stopped(spark, ws):
+    df = spark.createDataFrame([(i, i) for i in range(12)], "k int, v int")
+    staged, names = _land(spark, df, ws, 3)
+    _move(spark, ws, staged, names)
+    query = stream_append(spark, "sched", ws.path("landing"), df.schema, ws.path("t"), ws.path("ck"),
+                          trigger=Trigger(available_now=False, interval="1 second"))
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert pq.read_table(spark, ws.path("t")).count() == 12
+
+
 def test_stream_upsert_does_not_depend_on_batching(spark, ws):
     df = spark.createDataFrame([(i % 5, i % 11, i) for i in range(60)], "k int, ts int, v int")
     staged, names = _land(spark, df, ws, 5)
