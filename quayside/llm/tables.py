@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quayside.session import new_work_dir
@@ -39,7 +40,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Seq
     places = [df.columns.index(name) for name in inputs]
     keep = [i for i, field in enumerate(df.schema) if field in kept]
     all_names = [field.name for field in [*kept, *added]]
-    arrow_types = [_ARROW[field.dataType.simpleString()] for field in added]
+    arrow_types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches):
         for batch in batches:
@@ -48,7 +49,3 @@ def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Seq
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *arrays], names=all_names)
 
     return df.mapInArrow(run, StructType([*kept, *added]))
-
-
-_ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
-          "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()), "binary": pa.binary()}
