@@ -51,7 +51,12 @@ class QualityModel:
 
     @classmethod
     def from_moments(cls, counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> QualityModel:
-        """Fit from each class's row count, feature sums and sums of feature products."""
+        """Fit from each class's row count, feature sums and sums of feature products.
+
+        If a class has no row, the two cannot be told apart and every score is 1.
+        """
+        if not counts.all():
+            return cls(np.array([-np.inf, 0.0]), np.zeros_like(sums), np.zeros_like(products), np.zeros(2))
         counts = counts[:, None] + 1e-9
         means = sums / counts
         scatter = products - counts[:, :, None] * means[:, :, None] * means[:, None, :]
@@ -80,8 +85,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are
     skipped, and of contradicting labels for one id the lower counts.  Only sums
-    over the rows reach the driver, so all labelled rows take part.  Raises
-    ValueError if a class has no row.
+    over the rows reach the driver, so all labelled rows take part.
     """
     known = (labels.where(F.col("quality").isin(0, 1) & ~is_held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality")))
     measured = add_columns(docs.select("doc_id", "text").where(~is_held_out()), ["text"],
@@ -103,8 +107,6 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     for row in sums.collect():
         total[row["place"]] = row["value"]
     total = total.reshape(2, -1)
-    if not total[:, 0].all():
-        raise ValueError("training needs labelled documents of both classes")
     return QualityModel.from_moments(total[:, 0], total[:, 1 : 1 + N_FEATURES],
                                      total[:, 1 + N_FEATURES :].reshape(2, N_FEATURES, N_FEATURES))
 
