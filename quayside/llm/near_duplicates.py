@@ -30,9 +30,9 @@ SHINGLE_WORDS = 3
 MIN_PERCENT = 85
 CHUNKS, CHUNK_VALUES = 7, 6
 VALUES = CHUNKS * CHUNK_VALUES
-# Pairs at the least similarity differ in 6.3 values on average, with a deviation
-# of 2.3; sharing a key and differing in more than 18 rules a link out.
-MAX_DISTANCE = 18
+# Each shingle flips one of so many bits: two sketches differ in no more bits than
+# their sets differ in shingles, so a greater difference rules a link out.
+SKETCH_BITS = 2048
 HUBS = 6
 CELL_ROWS = 128
 PAIRS_AT_ONCE = 200_000
@@ -101,6 +101,12 @@ def signature(keys: np.ndarray) -> bytes:
     return (least ^ (least >> np.uint32(16))).astype("<u2").tobytes()
 
 
+def sketch(keys: np.ndarray) -> bytes:
+    """For SKETCH_BITS classes of shingles, whether their number is odd."""
+    counts = np.bincount((keys % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     """For each row of VALUES values, the keys of every chunk without one of its values."""
     chunks = signatures.reshape(-1, CHUNKS, CHUNK_VALUES).astype(np.uint64)
@@ -115,18 +121,19 @@ def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.reshape(-1, VALUES).view(np.int64)
 
 
-def _values(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
+def _rows_of(column: pa.Array, kind: str, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
 
 
-def _describe(texts: pa.Array) -> tuple[list, list, list]:
+def _describe(texts: pa.Array) -> tuple[list, ...]:
     sets = [shingles(text) for text in texts.to_pylist()]
-    return [blake2b(keys.tobytes(), digest_size=16).digest() for keys in sets], [len(keys) for keys in sets], list(map(signature, sets))
+    return ([blake2b(keys.tobytes(), digest_size=16).digest() for keys in sets], [len(keys) for keys in sets],
+            list(map(signature, sets)), list(map(sketch, sets)))
 
 
 def _keyed(sets: DataFrame) -> DataFrame:
     """(node, place, key) for each key of each set."""
-    keys = add_columns(sets, ["signature"], lambda column: [list(chunk_keys(_values(column)))], "keys array<bigint>")
+    keys = add_columns(sets, ["signature"], lambda column: [list(chunk_keys(_rows_of(column, "<u2", VALUES)))], "keys array<bigint>")
     return keys.select("node", F.posexplode("keys").alias("place", "key"))
 
 
@@ -174,16 +181,16 @@ def _cells(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
         ends = ("own", "other") if side == 0 else ("other", "own")
         return spread.select(F.xxhash64("key", *ends).alias("cell"), F.lit(side).alias("side"), "node", "component")
 
-    return dealt(0, "rows", "columns").union(dealt(1, "columns", "rows")).join(sets.select("node", "signature"), "node")
+    return dealt(0, "rows", "columns").union(dealt(1, "columns", "rows")).join(sets.select("node", "n_shingles", "sketch"), "node")
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within MAX_DISTANCE across the sides of each cell; rows come sorted by cell."""
+    """Pairs across the sides of each cell whose sketches allow a link; rows come sorted by cell."""
     rest = None
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        cells, side, node, component = (table.column(name).to_numpy() for name in ("cell", "side", "node", "component"))
-        values = _values(table.column("signature").combine_chunks())
+        cells, side, node, component, size = (table.column(name).to_numpy() for name in ("cell", "side", "node", "component", "n_shingles"))
+        sketches = _rows_of(table.column("sketch"), "<u8", SKETCH_BITS // 64)
         left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         first = np.searchsorted(cells[right], cells[left], "left")
         counts = np.searchsorted(cells[right], cells[left], "right") - first
@@ -194,7 +201,9 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b = right[np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
-            near = (values[a] != values[b]).sum(1) <= MAX_DISTANCE
+            differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(1, dtype=np.int64)
+            # At the least similarity, sets differ in this part of their sizes' sum.
+            near = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * (size[a] + size[b])
             a, b = node[a[near]], node[b[near]]
             yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -258,10 +267,11 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept, with a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = materialize(add_columns(texts, ["text"], _describe, "set_key binary, n_shingles long, signature binary").drop("text"),
+    described = materialize(add_columns(texts, ["text"], _describe, "set_key binary, n_shingles long, signature binary, sketch binary").drop("text"),
                             "shingle-sets")
     sets = materialize(described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-                       .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "distinct-sets")
+                       .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
+                            F.first("sketch").alias("sketch")), "distinct-sets")
     copies = described.join(sets.select("set_key", "node"), "set_key").where("doc_id != node").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
