@@ -33,7 +33,7 @@ def sql_type_name(dtype: DataType) -> str:
 
 def digits_only(col: Column) -> Column:
     """True when the text is a whole number written with ASCII digits only."""
-    return col.rlike(r"^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")
 
 
 def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:

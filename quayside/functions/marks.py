@@ -20,10 +20,10 @@ from pyspark.sql.types import (ByteType, DataType, DateType, DecimalType, Double
 MARK_TYPES = ("timestamp", "date", "bigint", "decimal", "string")
 
 # Accepted text forms per mark type.
-_TS_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_BIGINT_TEXT = r"^[+-]?\d+$"
-_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_TS_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+_BIGINT_TEXT = r"^[+-]?\d+\z"
+_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 MARK_NUM_TYPE = DecimalType(38, 10)
 
@@ -58,6 +58,15 @@ def mark_text(value) -> str:
     return str(value)
 
 
+def exact(mark: Column, dtype: DataType) -> Column:
+    """``mark`` in a form that reaches the driver unchanged.
+
+    A zoned timestamp becomes its wall-clock time in the session's zone, which
+    is also how its text is read back; the driver's own zone plays no part.
+    """
+    return mark.cast("timestamp_ntz") if isinstance(dtype, TimestampType) else mark
+
+
 def value_literal(value, dtype: DataType) -> Column:
     """A literal of ``dtype`` for a value collected from a column of that type.
 
@@ -110,6 +119,7 @@ def mark_literal(text: str, mark_type: str, key_type: DataType) -> Column:
     if mark_type in ("timestamp", "date"):
         return F.lit(text.replace("T", " ")).cast(key_type)
     if mark_type in ("bigint", "decimal"):
-        return F.lit(text).cast(MARK_NUM_TYPE).cast(key_type) if mark_type == "decimal" \
-            else F.lit(text).cast(key_type)
+        # Only a whole-number key needs the detour: it would cut other keys to ten decimals.
+        whole = mark_type == "decimal" and mark_type_for(key_type) == "bigint"
+        return (F.lit(text).cast(MARK_NUM_TYPE) if whole else F.lit(text)).cast(key_type)
     return F.lit(text).cast(key_type)

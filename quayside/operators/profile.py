@@ -30,9 +30,10 @@ def _text(col: Column) -> Column:
 def _avg(col: Column, dtype: DataType) -> Column:
     if isinstance(dtype, IntegralType):
         # Exact sum in decimal so that BIGINT extremes never overflow.
-        return F.avg(col.cast("decimal(38,0)")).cast("double")
+        # The quotient is taken in doubles: a decimal one would keep four digits only.
+        return F.try_divide(F.sum(col.cast("decimal(38,0)")).cast("double"), F.count(col))
     if isinstance(dtype, DecimalType):
-        return F.avg(col).cast("double")
+        return F.try_divide(F.sum(col).cast("double"), F.count(col))
     return F.avg(col.cast("double"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import strip_ws
 
-KEY_PATTERN = r"^SUB-[0-9]{10}$"
+KEY_PATTERN = r"^SUB-[0-9]{10}\z"
 CATEGORICAL = ("gender", "service_type", "contract", "payment_method", "churn")
 
 

@@ -15,8 +15,8 @@ TABLE_TYPES = ("postgres", "snowflake")
 MODES = ("overwrite", "append", "upsert")
 EVOLUTIONS = ("evolve", "fail", "ignore")
 CODECS = ("zstd", "snappy", "gzip", "none")
-IDENTIFIER = r"^[A-Za-z0-9_.]+$"
-KEY_LIST = r"^[A-Za-z0-9_.,]+$"
+IDENTIFIER = r"^[A-Za-z0-9_.]+\z"
+KEY_LIST = r"^[A-Za-z0-9_.,]+\z"
 SAMPLE_RANGE = (1, 100_000)
 
 

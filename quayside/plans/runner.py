@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import align_to_schema
-from quayside.functions.marks import mark_literal, mark_text, mark_type_for
+from quayside.functions.marks import exact, mark_literal, mark_text, mark_type_for
 from quayside.functions.ranking import rank_columns, top_per_key
 from quayside.operators.incremental import incremental_filter
 from quayside.operators.merge import merge_into, parse_key_list
@@ -160,10 +160,14 @@ def _existing_schema(spark: SparkSession, target: Target) -> StructType | None:
     return jdbc_sink.table_schema(spark, target.url, target.table, **target.options)
 
 
+class KeyBuckets(dict):
+    """Partition columns that follow from the key alone, so a key never moves."""
+
+
 def key_buckets(keys: list[str], buckets: int, name: str = "key_bucket") -> dict:
     """``Target.partition_by`` for a large upsert target: a hash bucket of the
     key, so an upsert reads and rewrites only the buckets its keys fall in."""
-    return {name: lambda df: F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")}
+    return KeyBuckets({name: lambda df: F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")})
 
 
 def _with_partitions(df: DataFrame, target: Target) -> DataFrame:
@@ -230,8 +234,10 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     out_schema = StructType(list(plan.out_schema.fields)
                             + [StructField(p, top_p.schema[p].dataType, True) for p in parts])
     receiving = top_p.select(*parts)
-    if old is not None:
-        holding = old.join(top.select(*keys), keys, "left_semi").select(*parts)
+    if old is not None and not isinstance(target.partition_by, KeyBuckets):
+        incoming = top.select(*[F.col(f"`{k}`").alias(f"__in_{i}") for i, k in enumerate(keys)])
+        same = [F.col(f"`{k}`").eqNullSafe(F.col(f"__in_{i}")) for i, k in enumerate(keys)]
+        holding = old.join(incoming, same, "left_semi").select(*parts)
         receiving = receiving.unionByName(holding)
     # Partition values only (bounded by the partitioning, never by row count).
     affected = [tuple(r) for r in receiving.distinct().collect()]
@@ -299,10 +305,12 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
         obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if key:
-            metrics.append(F.max(F.col(f"`{key}`")).alias("new_mark"))
+            metrics.append(exact(F.max(F.col(f"`{key}`")), df.schema[key].dataType).alias("new_mark"))
         observed = batch.observe(obs, *metrics)
         start_text = stored.text if stored is not None and stored.usable else "none"
-        batch_name = f"{name}|{start_text}|{source.lookback_window or ''}|{mode}"
+        # Only an incremental batch can be replayed; any other load adds all its rows each time.
+        batch_name = (f"{name}|{start_text}|{source.lookback_window or ''}|{mode}" if key and not options.full_refresh
+                      else uuid.uuid4().hex)
         write_start = time.perf_counter()
         _write(spark, name, observed, target, plan, mode, batch_name, key, hooks, scratch)
         got = obs.get
@@ -312,11 +320,12 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
 
         saved = False
         if key and options.until_is_mark and options.until is not None:
-            bound = spark.range(1).select(F.lit(options.until).cast(df.schema[key].dataType).alias("m")).first()["m"]
+            bound = spark.range(1).select(
+                exact(F.lit(options.until).cast(df.schema[key].dataType), df.schema[key].dataType).alias("m")).first()["m"]
             new_mark = bound if new_mark is None else max(new_mark, bound)
         if key and new_mark is not None:
             if source.lookback_window and stored is not None and stored.usable:
-                previous = spark.range(1).select(old_mark.alias("m")).first()["m"]
+                previous = spark.range(1).select(exact(old_mark, df.schema[key].dataType).alias("m")).first()["m"]
                 new_mark = max(new_mark, previous) if previous is not None else new_mark
             state.save(name, mark_text(new_mark), mark_type_for(df.schema[key].dataType))
             saved = True

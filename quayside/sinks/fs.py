@@ -7,6 +7,8 @@ the same code working for local paths, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -64,6 +66,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step: readers see the old text or the new one."""
+    part = sibling(path, uuid.uuid4().hex)
+    write_text(spark, part, text)
+    jvm = spark._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(part), jvm.org.apache.hadoop.fs.Path(path)
+    kind = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    file_system = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     if not fs.exists(p):

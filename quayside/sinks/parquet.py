@@ -1,8 +1,9 @@
 """Parquet targets: overwrite, append and upsert, always staged before publish.
 
 * overwrite - the frame is written to a hidden staging folder next to the
-  target, then swapped in by two renames; a reader never sees a half-written
-  target, and the old target survives any failure before the swap.
+  target, then swapped in by two renames.  The renames are written down first,
+  so a process that dies between them loses nothing: the next reader or writer
+  finishes them.
 * append - the batch is staged, then its files are moved into the target under
   names derived from the batch name.  A replayed batch (same name) adds only
   the rows its earlier attempt did not publish, so a crash between publish and
@@ -98,6 +99,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     files written before a column was added read NULL there.  Tables without
     a stored schema fall back to merging the footers' schemas.
     """
+    finish_swap(spark, path)
     schema = stored_schema(spark, path)
     if schema is not None:
         return spark.read.schema(schema).parquet(path)
@@ -105,6 +107,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def target_exists(spark: SparkSession, path: str) -> bool:
+    finish_swap(spark, path)
     return fs.is_dir(spark, path) and fs.has_data_files(spark, path) or \
         (fs.exists(spark, path) and not fs.is_dir(spark, path))
 
@@ -116,20 +119,50 @@ def _stage(df: DataFrame, staging: str, codec: str, partition_by: list[str] | No
     writer.parquet(staging)
 
 
-def replace_path(spark: SparkSession, staged: str, target: str) -> None:
-    """Swap ``staged`` into ``target``; the old target is kept until the swap is done."""
-    backup = fs.sibling(target, f"backup-{uuid.uuid4().hex[:8]}")
-    had_old = fs.exists(spark, target)
-    if had_old:
-        fs.rename(spark, target, backup)
+def _journal(target: str) -> str:
+    return fs.sibling(target, "swap")
+
+
+def swap(spark: SparkSession, target: str, moves: list[tuple[str | None, str]]) -> None:
+    """Put each staged folder in the place of a live one, all or nothing.
+
+    The moves are written down first.  If the process dies among them, the next
+    use of ``target`` through this module finishes them.  What was live before
+    stays beside the target in hidden folders for a retention job.
+    """
+    tag = uuid.uuid4().hex[:8]
+    steps = [[staged, live, fs.sibling(target, f"old-{tag}-{i}")] for i, (staged, live) in enumerate(moves)]
+    fs.replace_text(spark, _journal(target), json.dumps({"tag": tag, "steps": steps}))
+    finish_swap(spark, target)
+
+
+def finish_swap(spark: SparkSession, target: str) -> None:
+    """Carry out the written moves of an interrupted swap; does nothing without one."""
+    text = fs.read_text(spark, _journal(target))
+    if not text:
+        return
+    for staged, live, old in json.loads(text)["steps"]:
+        if staged is None or fs.exists(spark, staged):
+            if fs.exists(spark, live) and not fs.exists(spark, old):
+                _move(spark, live, old)
+            if staged is not None:
+                _move(spark, staged, live)
+    fs.replace_text(spark, _journal(target), "")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename, or find that another process finishing the same swap did it."""
     try:
-        fs.rename(spark, staged, target)
+        fs.rename(spark, source, target)
     except Exception:
-        if had_old and not fs.exists(spark, target):
-            fs.rename(spark, backup, target)
-        raise
-    if had_old:
-        fs.delete(spark, backup)
+        if fs.exists(spark, source):
+            raise
+
+
+def replace_path(spark: SparkSession, staged: str, target: str) -> None:
+    """Put ``staged`` in the place of ``target``, finishing any earlier swap first."""
+    finish_swap(spark, target)
+    swap(spark, target, [(staged, target)])
 
 
 def write_overwrite(df: DataFrame, path: str, compression: str | None = None,
@@ -144,8 +177,9 @@ def write_overwrite(df: DataFrame, path: str, compression: str | None = None,
         (hooks or PublishHooks()).fire_before(staging)
         replace_path(spark, staging, path)
     except Exception:
-        # The staged copy was made by this call: drop it, the target is untouched.
-        fs.delete(spark, staging)
+        # Unless a started swap still needs it, drop the copy this call staged.
+        if not fs.read_text(spark, _journal(path)):
+            fs.delete(spark, staging)
         raise
     (hooks or PublishHooks()).fire_after(path)
     return WriteOutcome(path, "overwrite")
@@ -184,6 +218,7 @@ def write_append(df: DataFrame, path: str, compression: str | None = None,
     spark = df.sparkSession
     codec = check_codec(compression)
     token = batch_token(batch_name or uuid.uuid4().hex)
+    finish_swap(spark, path)
     prefix = f"part-b{token}-"
     earlier = [rel for rel in _data_files(spark, path) if rel.rsplit("/", 1)[-1].startswith(prefix)] \
         if fs.exists(spark, path) else []
@@ -239,19 +274,11 @@ def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str],
     staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
     _stage(new_rows, staging, codec, partition_by)
     (hooks or PublishHooks()).fire_before(staging)
+    finish_swap(spark, path)
     _publish_schema(spark, path, new_rows.schema)
-    backups = []
-    for values in affected:
-        rel = _partition_dir(partition_by, values)
-        target_dir, staged_dir = f"{path}/{rel}", f"{staging}/{rel}"
-        if fs.exists(spark, target_dir):
-            backup = fs.sibling(path, f"backup-{uuid.uuid4().hex[:8]}")
-            fs.rename(spark, target_dir, backup)
-            backups.append(backup)
-        if fs.exists(spark, staged_dir):
-            fs.rename(spark, staged_dir, target_dir)
-    for backup in backups:
-        fs.delete(spark, backup)
+    folders = [_partition_dir(partition_by, values) for values in affected]
+    swap(spark, path, [(staged if fs.exists(spark, staged := f"{staging}/{folder}") else None, f"{path}/{folder}")
+                       for folder in folders])
     fs.delete(spark, staging)
     (hooks or PublishHooks()).fire_after(path)
     return WriteOutcome(path, "upsert", partitions_rewritten=list(affected))

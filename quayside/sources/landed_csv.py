@@ -32,9 +32,9 @@ TIME_COLUMNS = ("updated_at",)
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 RECORD_PATTERN = rf'(?:{_QUOTED}|[^"\r\n]++|")++'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _field_pattern(delimiter: str) -> str:
@@ -119,6 +119,8 @@ def typed_records(files: DataFrame, columns=SUBSCRIBER_COLUMNS + OPTIONAL_COLUMN
     fields, header = F.col("fields"), F.col("header")
     raw = {c: by_name(fields, header, c) for c in columns}
     typed = {}
+    for c in BIGINT_COLUMNS + DOUBLE_COLUMNS + TIME_COLUMNS:
+        raw[c] = F.nullif(raw[c], F.lit(""))  # a quoted empty field holds no number or time
     for c in columns:
         if c in BIGINT_COLUMNS:
             typed[c] = F.when(raw[c].rlike(INTEGER_TEXT), raw[c].try_cast("bigint"))

@@ -1,14 +1,16 @@
 """The watermark state table: one row per pipeline.
 
 Columns: ``pipeline, watermark (text), watermark_type, last_run (epoch s)``.
-Saving writes the whole new table to a staging folder and then swaps it in, so
-a failure while saving fails the run and never loses other pipelines' rows.
+A table may be given to start from.  Each save replaces one small record file of
+its pipeline beside that table, and a record counts before the table's row, so
+pipelines that save at the same time never touch each other's marks.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.marks import parse_mark
 from quayside.sinks import fs
-from quayside.sinks.parquet import replace_path
 
 STATE_SCHEMA = "pipeline string, watermark string, watermark_type string, last_run double"
-_VERSION = "_VERSION"
+RECORDS = "_marks"
 
 
 class StateError(RuntimeError):
@@ -57,10 +58,18 @@ class WatermarkStore:
         frame.coalesce(1).write.mode("overwrite").parquet(store.path)
         return store
 
+    def _record(self, pipeline: str) -> str:
+        return f"{self.path}/{RECORDS}/{hashlib.sha256(pipeline.encode('utf-8')).hexdigest()}.json"
+
     def frame(self) -> DataFrame:
-        if not fs.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(self.path)
+        """The newest mark of every pipeline."""
+        table = self.spark.createDataFrame([], STATE_SCHEMA)
+        if fs.exists(self.spark, self.path) and (not fs.is_dir(self.spark, self.path) or fs.has_data_files(self.spark, self.path)):
+            table = self.spark.read.parquet(self.path)
+        if not fs.list_names(self.spark, f"{self.path}/{RECORDS}"):
+            return table
+        saved = self.spark.read.schema(STATE_SCHEMA).json(f"{self.path}/{RECORDS}/*.json")
+        return table.join(saved.select("pipeline"), "pipeline", "left_anti").select(*saved.columns).unionByName(saved)
 
     def read(self, pipeline: str) -> StoredMark | None:
         """The stored mark of one pipeline (a single row reaches the driver)."""
@@ -71,32 +80,12 @@ class WatermarkStore:
             return None
         return StoredMark(pipeline, row["watermark"], row["watermark_type"], row["status"])
 
-    def _version(self) -> str | None:
-        return fs.read_text(self.spark, f"{self.path}/{_VERSION}")
-
-    def save(self, pipeline: str, text: str, mark_type: str, last_run: float | None = None,
-             attempts: int = 5) -> None:
-        """Replace one pipeline's row atomically, keeping every other row.
-
-        Saves are optimistic: the new table is built from the version read, and
-        if another run replaced the table meanwhile the save starts again from
-        the newer version, so concurrent pipelines never drop each other's row.
-        """
+    def save(self, pipeline: str, text: str, mark_type: str, last_run: float | None = None) -> None:
+        """Replace one pipeline's record in one step; no other record is touched."""
         last_run = time.time() if last_run is None else last_run
-        new_row = self.spark.createDataFrame([(pipeline, text, mark_type, float(last_run))], STATE_SCHEMA)
-        for _ in range(attempts):
-            seen = self._version()
-            updated = self.frame().where(F.col("pipeline") != pipeline).unionByName(new_row)
-            staging = fs.sibling(self.path, f"staging-{uuid.uuid4().hex[:12]}")
-            try:
-                updated.coalesce(1).write.mode("overwrite").parquet(staging)
-                fs.write_text(self.spark, f"{staging}/{_VERSION}", uuid.uuid4().hex)
-                if self._version() != seen:
-                    fs.delete(self.spark, staging)
-                    continue
-                replace_path(self.spark, staging, self.path)
-                return
-            except Exception as exc:
-                fs.delete(self.spark, staging)
-                raise StateError(f"could not save the mark of {pipeline!r}: {exc}") from exc
-        raise StateError(f"could not save the mark of {pipeline!r}: the state kept changing")
+        record = {"pipeline": pipeline, "watermark": text, "watermark_type": mark_type, "last_run": float(last_run)}
+        try:
+            fs.mkdirs(self.spark, f"{self.path}/{RECORDS}")
+            fs.replace_text(self.spark, self._record(pipeline), json.dumps(record))
+        except Exception as exc:
+            raise StateError(f"could not save the mark of {pipeline!r}: {exc}") from exc

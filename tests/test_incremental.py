@@ -49,24 +49,21 @@ def test_empty_batch_leaves_mark_and_state_of_others(spark, ws):
     assert before == after == {"other": "2024-01-01", "orders_incremental": "7"}
 
 
-def test_state_save_restarts_when_another_run_saved_meanwhile(spark, ws):
+def test_saves_at_the_same_time_keep_each_others_marks(spark, ws, monkeypatch):
+    from quayside.sinks import fs
     from quayside.state import watermarks
-    store = ws.state
-    store.save("a", "1", "bigint", 1.0)
-    real_version = store._version
-    calls = {"n": 0}
+    ws.state.save("a", "1", "bigint", 1.0)
+    real, others = fs.replace_text, [("b", "2"), ("a", "5")]
 
-    def racing_version():
-        # Simulate another pipeline saving between this save's read and its swap.
-        calls["n"] += 1
-        if calls["n"] == 2:
-            watermarks.WatermarkStore(spark, store.path).save("b", "2", "bigint", 2.0)
-        return real_version()
+    def racing(session, path, text):
+        # Other pipelines save just before this one's record is replaced.
+        while others:
+            watermarks.WatermarkStore(spark, ws.state.path).save(*others.pop(), "bigint", 2.0)
+        real(session, path, text)
 
-    store._version = racing_version
-    store.save("c", "3", "bigint", 3.0)
-    got = {r.pipeline: r.watermark for r in store.frame().collect()}
-    assert got == {"a": "1", "b": "2", "c": "3"}
+    monkeypatch.setattr(fs, "replace_text", racing)
+    ws.state.save("c", "3", "bigint", 3.0)
+    assert {r.pipeline: r.watermark for r in ws.state.frame().collect()} == {"a": "5", "b": "2", "c": "3"}
 
 
 def test_unreadable_mark_fails_the_run_and_is_recorded(spark, ws):
@@ -126,6 +123,7 @@ def test_full_refresh_with_append_warns(spark, ws):
     _run(spark, ws, [(1, "a", 1)])
     result = _run(spark, ws, [(1, "a", 1)], full_refresh=True)
     assert result.rows == 1 and any("full refresh" in w for w in result.warnings)
+    assert ws.read("target").count() == 2
 
 
 def test_incremental_load_needs_a_name(spark, ws):
