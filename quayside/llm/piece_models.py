@@ -27,6 +27,8 @@ from quayside.llm.tables import add_columns, read_table
 MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+# Pieces one worker remembers, about 70 MB.
+MEMORY_PIECES = 300_000
 _BETWEEN_MARKERS = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 
 
@@ -88,7 +90,7 @@ class PieceModel:
         self._tokenizer = self._build()
         self._apart = self._prefix and not self._charsmap and not self._trim and not any(
             MARKER in piece.lstrip(MARKER) for piece in self.pieces)
-        self._by_piece = PieceEncoder(self._encode_new)
+        self._by_piece = PieceEncoder(self._encode_new, MEMORY_PIECES)
         self._corrected: set[str] = set()
         self._bytes = [bytes([int(piece[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL
                        else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARKER, " ").encode()
