@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import decontamination, near_duplicates, personal_data, piece_models, quality_model
-from quayside.llm.tables import materialize, read_table
+from quayside.llm.tables import free_name, materialize, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learnt from ``labels``, takes for junk."""
     model = quality_model.fit(docs, read_table(spark, tables_dir, "labels"))
-    return quality_model.add_score(docs, model).where(F.col("score") >= quality_model.KEEP_FROM).select(*docs.columns)
+    score = free_name(docs, "score")
+    return quality_model.add_score(docs, model, score_col=score).where(F.col(score) >= quality_model.KEEP_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,8 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
-    leaks = decontamination.add_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return leaks.where(F.size("leaks") == 0).select(*docs.columns)
+    leaks = free_name(docs, "leaks")
+    found = decontamination.add_leaks(docs, read_table(spark, tables_dir, "benchmark"), leaks_col=leaks)
+    return found.where(F.size(leaks) == 0).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -163,13 +163,13 @@ def _passes(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
         yield tuple(block)
 
 
-def add_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` plus ``leaks``: the benchmark items found in each whole text, none for a null one."""
+def add_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", leaks_col: str = "leaks") -> DataFrame:
+    """``docs`` plus ``leaks_col``: the benchmark items found in each whole text, none for a null one."""
     kind = f"array<struct<{_LEAK.replace(' ', ':').replace(',:', ',')}>>"
-    found = docs.withColumn("leaks", F.expr("array()").cast(kind))
+    found = docs.withColumn(leaks_col, F.expr("array()").cast(kind))
     for items in _passes(benchmark):
-        found = add_columns(found, [text_col, "leaks"], lambda texts, leaks, items=items: [
-            [old + _index(items).search(text) for text, old in zip(texts.to_pylist(), leaks.to_pylist())]], f"leaks {kind}")
+        found = add_columns(found, [text_col, leaks_col], lambda texts, leaks, items=items: [
+            [old + _index(items).search(text) for text, old in zip(texts.to_pylist(), leaks.to_pylist())]], f"`{leaks_col}` {kind}")
     return found
 
 

@@ -111,9 +111,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
                                      total[:, 1 + N_FEATURES :].reshape(2, N_FEATURES, N_FEATURES))
 
 
-def add_score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` plus ``score``: how likely each whole text is good."""
-    return add_columns(docs, [text_col], lambda texts: [model.score(features(texts.to_pylist()))], "score double")
+def add_score(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` plus ``score_col``: how likely each whole text is good."""
+    return add_columns(docs, [text_col], lambda texts: [model.score(features(texts.to_pylist()))], f"`{score_col}` double")
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], new_columns: str) -> DataFrame:
     """``df`` with columns computed from the ``inputs`` columns, batch by batch.
 
