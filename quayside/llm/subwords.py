@@ -19,6 +19,8 @@ import numpy as np
 
 # Pieces one worker remembers, about 250 MB; later ones are encoded again each time.
 MEMORY_PIECES = 1_000_000
+# The library's result for a piece takes about 1 kB until its ids are copied.
+NEW_PIECES_AT_ONCE = 10_000
 BATCH_CHARS = 2_000_000
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -47,7 +49,7 @@ class PieceEncoder:
         numbered = [np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces)) for pieces in texts]
         if len(self._numbers) > known:
             new = list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]
-            ids = list(self._encode_pieces(new))
+            ids = [x for start in range(0, len(new), NEW_PIECES_AT_ONCE) for x in self._encode_pieces(new[start : start + NEW_PIECES_AT_ONCE])]
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for x in ids])])
             self._ids = np.concatenate([self._ids, np.fromiter((i for x in ids for i in x), np.uint32)])
         encoded = [self._gather(numbers) for numbers in numbered]

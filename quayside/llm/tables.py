@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from quayside.session import new_work_dir
 
+# Rows computed together, so that a worker holds the intermediate values of few texts.
+ROWS_AT_ONCE = 500
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -51,7 +54,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Seq
     arrow_types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, len(whole), ROWS_AT_ONCE)):
             results = compute(*(batch.column(i) for i in places))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(results, arrow_types)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *arrays], names=all_names)
