@@ -58,5 +58,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Seq
             results = compute(*(batch.column(i) for i in places))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(results, arrow_types)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *arrays], names=all_names)
+        # Workers outlive their tasks, and would keep freed memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, StructType([*kept, *added]))
