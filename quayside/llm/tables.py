@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from quayside.session import new_work_dir
 
-# Rows computed together, so that a worker holds the intermediate values of few texts.
+# Rows sent to a Python worker together, so that it and its executor hold few texts at a time.
 ROWS_AT_ONCE = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,13 +39,24 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ROWS_AT_ONCE rows; a lower setting stays.
+
+    Spark reads the setting when a job starts, so it has to outlast this call.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= ROWS_AT_ONCE:
+        spark.conf.set(BATCH_SETTING, ROWS_AT_ONCE)
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], new_columns: str) -> DataFrame:
     """``df`` with columns computed from the ``inputs`` columns, batch by batch.
 
     ``compute`` takes one Arrow array per input and returns one array or list
     per column of the DDL string ``new_columns``.  Columns that ``df`` already
-    has under those names are replaced; all others pass through unchanged.
+    has under those names are replaced; all others pass through unchanged.  The
+    session's Arrow batches are limited to ROWS_AT_ONCE rows from then on.
     """
+    limit_batches(df.sparkSession)
     added = StructType.fromDDL(new_columns)
     names = {field.name.lower() for field in added}
     kept = [field for field in df.schema if field.name.lower() not in names]
@@ -54,7 +66,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Seq
     arrow_types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches):
-        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, len(whole), ROWS_AT_ONCE)):
+        for batch in batches:
             results = compute(*(batch.column(i) for i in places))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(results, arrow_types)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *arrays], names=all_names)
