@@ -65,6 +65,10 @@ def _entry_fields(line: F.Column) -> dict[str, F.Column]:
     }
 
 
+# Stands for the number of the entry line that the first lines of a log lack.
+NO_ENTRY = -1
+
+
 def parse_entries(log: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """Entries with ts, level, logger and message; following non-entry lines are
     appended to the message, one per line, and counted in ``extra_lines``."""
@@ -80,7 +84,7 @@ def parse_entries(log: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame
     # ``in_bucket`` must see entry lines too, so compute it before dropping them.
     owned = (lines.withColumn("local", in_bucket).where(~F.col("is_entry"))
              .join(carry, "bucket", "left")
-             .select("line_no", "line", F.coalesce("local", "carry").alias("owner")))
+             .select("line_no", "line", F.coalesce("local", "carry", F.lit(NO_ENTRY)).alias("owner")))
     tails = owned.groupBy("owner").agg(
         F.min("line_no").alias("first_no"),
         F.count(F.lit(1)).cast("int").alias("n"),
@@ -89,14 +93,15 @@ def parse_entries(log: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame
     fields = _entry_fields(F.col("line"))
     entries = lines.where(F.col("is_entry")).select(F.col("line_no").alias("entry_no"),
                                                     *[c.alias(n) for n, c in fields.items()])
-    # One full outer join gives both kinds of entry from a single aggregation:
-    # entry lines with their tails, and the NULL-owner group of lines that come
-    # before the first entry line (which matches no entry).
-    joined = entries.join(tails, F.col("entry_no") == F.col("owner"), "full_outer")
-    orphan = F.col("entry_no").isNull()
+    # Lines before the first entry line belong to a stand-in entry, so a left join
+    # finds every tail and Spark may broadcast the tails when they are few.
+    stand_in = log.sparkSession.range(1).select(F.lit(NO_ENTRY).alias("entry_no"))
+    joined = entries.unionByName(stand_in, allowMissingColumns=True).join(tails, F.col("entry_no") == F.col("owner"), "left")
+    orphan = F.col("entry_no") == NO_ENTRY
     has_tail = F.col("n").isNotNull()
+    joined = joined.where(~orphan | has_tail)
     return joined.select(
-        F.coalesce(F.col("entry_no"), F.col("first_no")).alias("line_no"),
+        F.when(orphan, F.col("first_no")).otherwise(F.col("entry_no")).alias("line_no"),
         F.when(~orphan, F.col("ts")).alias("ts"),
         F.when(~orphan, F.col("level")).alias("level"),
         F.when(~orphan, F.col("logger")).alias("logger"),

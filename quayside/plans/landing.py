@@ -29,34 +29,32 @@ TARGET_SCHEMA = (
     "churn string, notes string")
 
 
-def _present_columns(typed: DataFrame) -> set[str]:
-    """Header names seen in the files (a set bounded by the column vocabulary)."""
-    return {r[0] for r in typed.select(F.explode("header")).distinct().collect()}
-
-
 def parse_landed(files: DataFrame) -> DataFrame:
     return lc.typed_records(files)
 
 
-def land_files(spark: SparkSession, files: DataFrame, ws: Workspace, target: str = "target",
-               quarantine: str = "quarantine") -> DataFrame:
-    """Parse landed files into a Parquet target and quarantine bad records.
+def screen_files(spark: SparkSession, files: DataFrame, ws: Workspace) -> DataFrame:
+    """The good records of landed files, parsed once.
+
+    Bad records are written to the work area's ``quarantine`` and the numbers of
+    good and bad records per file to ``file_counts``.  Columns that only some
+    files carry come last, as text.
+    """
+    columns = [*lc.SUBSCRIBER_COLUMNS, *lc.new_columns(files)]
+    lc.typed_records(files, columns).write.parquet(ws.path("parsed"))
+    typed = spark.read.parquet(ws.path("parsed"))
+    pq.write_overwrite(lc.bad_records(typed), ws.path("quarantine"))
+    pq.write_overwrite(lc.record_counts(files, typed), ws.path("file_counts"))
+    return lc.good_records(typed, columns)
+
+
+def land_files(spark: SparkSession, files: DataFrame, ws: Workspace) -> None:
+    """Append the good records of landed files to the work area's ``target``.
 
-    An optional column is only written once some file carries it, so the
-    target gains it (schema evolution on append) when it first appears.
-    Returns good and bad record counts per file.
+    The target gains a new column when a file first carries it.
     """
-    typed = parse_landed(files)
-    staged = ws.path("parsed")
-    typed.write.mode("overwrite").parquet(staged)
-    typed = spark.read.parquet(staged)
-    present = _present_columns(typed)
-    columns = list(lc.SUBSCRIBER_COLUMNS) + [c for c in lc.OPTIONAL_COLUMNS if c in present]
-    good = typed.where(F.size("reasons") == 0).select("file_id", *columns)
-    run_load(spark, LANDING_PIPELINE, Source("frame", frame=good),
-             Target("parquet", path=ws.path(target), mode="append", schema_evolution="evolve"), ws.state, ws.history)
-    pq.write_overwrite(lc.bad_records(typed), ws.path(quarantine))
-    return lc.record_counts(files, typed)
+    run_load(spark, LANDING_PIPELINE, Source("frame", frame=screen_files(spark, files, ws)),
+             Target("parquet", path=ws.path("target"), mode="append", schema_evolution="evolve"), ws.state, ws.history)
 
 
 def csv_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +65,7 @@ def csv_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in lc.OPTIONAL_COLUMNS:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast("string"))
-    return out
+    return out.select("file_id", *lc.SUBSCRIBER_COLUMNS, *lc.OPTIONAL_COLUMNS)
 
 
 def csv_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +109,7 @@ def csv_incremental_append_job(spark: SparkSession, tables_dir: str) -> DataFram
     own columns (``ignore``): columns it lacks are dropped and reported."""
     ws = Workspace.fresh(spark, "csv-incremental", read_table(spark, tables_dir, "watermark_state"))
     path = ws.seed_target("target", spark.createDataFrame([], TARGET_SCHEMA))
-    typed = parse_landed(read_table(spark, tables_dir, FILES))
-    good = typed.where(F.size("reasons") == 0).select(*lc.SUBSCRIBER_COLUMNS, *lc.OPTIONAL_COLUMNS)
+    good = screen_files(spark, read_table(spark, tables_dir, FILES), ws).drop("file_id")
     result = run_load(spark, LANDING_PIPELINE, Source("frame", frame=good, incremental_key="updated_at"),
                       Target("parquet", path=path, mode="append", schema_evolution="ignore"), ws.state, ws.history)
     log.info("dropped columns: %s", result.plan.dropped)

@@ -47,8 +47,13 @@ def _reader(spark: SparkSession, url: str, driver: str | None, properties: dict
 def read_jdbc(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
               partition_column: str | None = None, num_partitions: int | None = None,
               lower_bound=None, upper_bound=None, driver: str | None = None,
-              properties: dict | None = None, fetch_size: int = 10_000) -> DataFrame:
-    """Read a table, or a query (which wins over the table), optionally in ranges."""
+              properties: dict | None = None, fetch_size: int = 10_000,
+              user: str | None = None, password: str | None = None) -> DataFrame:
+    """Read a table, or a query (which wins over the table), optionally in ranges.
+
+    ``user`` and ``password`` may be given as for database targets, or in ``properties``.
+    """
+    properties = {**(properties or {}), **{k: v for k, v in (("user", user), ("password", password)) if v}}
     if not table and not query:
         raise ValueError("a jdbc source needs a table or a query")
     relation = f"({query}) src" if query else quote_name(table)

@@ -99,6 +99,22 @@ def records(files: DataFrame) -> DataFrame:
                            "header", "delimiter")
 
 
+def new_columns(files: DataFrame) -> list[str]:
+    """Header names beyond the subscriber columns, sorted.
+
+    Blank names, and names that a column of the parsed records or an earlier new
+    name already takes (in any case), are left out.
+    """
+    header = header_line(F.col("body"))
+    names = files.select(F.explode(header_names(header, _delimiter(header))).alias("name")).distinct()
+    taken, new = {*SUBSCRIBER_COLUMNS, "file_id", "record_no", "record", "header", "reasons"}, []
+    for name in sorted(row["name"] for row in names.where(F.trim("name") != "").collect()):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            new.append(name)
+    return new
+
+
 def by_name(fields: Column, header: Column, name: str) -> Column:
     """The field under header ``name``, NULL when the file lacks the column."""
     pos = F.array_position(header, name)
