@@ -1,11 +1,12 @@
 """Personal data found by fixed patterns and by contexts learnt from them.
 
 Fixed patterns find emails, IP addresses, payment cards and phone numbers: the
-seeds.  Looser patterns propose further mentions, such as a card number run
-together with another.  Seeds and proposals form a graph with the words around
-them: a context is trusted by the share of its identifiers that are trusted, an
-identifier by its best context.  A few rounds of scoring spread trust from the
-seeds; proposals that end up trusted are added to the seeds.
+seeds.  Everything else with an @ or with as many digits as a number of some kind
+has is proposed as a further mention, however it is written.  Seeds and proposals
+form a graph with the words around them: a context is trusted by the share of its
+identifiers that are trusted, an identifier by its best context.  A few rounds of
+scoring spread trust from the seeds; proposals that end up trusted are added to
+the seeds.
 """
 
 from __future__ import annotations
@@ -30,11 +31,24 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_PROPOSED = {
-    "email": re.compile(r"[^\s@<>()\[\],;:\"']{1,64}+(?:@| at |\(at\)|\[at\])[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)+"),
-    "card": re.compile(r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"),
-    "phone": re.compile(r"\+?[0-9]{1,3}[ -]?\([0-9]{3}\)[ -]?[0-9]{3}-[0-9]{4}(?![0-9])"),
-}
+# Proposals: an earlier pattern has the first claim on its characters.  The first
+# ones part numbers that stand side by side; the last one takes any run of digits,
+# with short groups before it.
+_PROPOSED_EMAILS = (
+    re.compile(r"[^\s@<>()\[\],;:\"']{1,64}+(?:@| at |\(at\)|\[at\])[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)+"),
+    re.compile(r"[^\s@<>()\[\],;:\"']{0,64}+@[^\s@<>()\[\],;:\"']*\w"),
+)
+_PROPOSED_IPS = (
+    re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])"),
+    re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\[dot\]| dot )[0-9]{1,3}){3}(?![0-9])"),
+)
+_PROPOSED_NUMBERS = (
+    re.compile(r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"),
+    re.compile(r"\+?[0-9]{1,3}[ -]?\([0-9]{3}\)[ -]?[0-9]{3}-[0-9]{4}(?![0-9])"),
+    re.compile(r"(?:[+(]*[0-9]{1,4}\)? )*[+(]*[0-9](?:[^\s@]*[0-9])?"),
+)
+# Digits that a card and a phone number have, the latter also without its area.
+_SIZES = {2: range(12, 20), 3: range(7, 16)}
 _MENTION = "start int, kind int, end int, identifier string, before string, after string, seed boolean"
 
 
@@ -74,16 +88,32 @@ def _context(words: list[str]) -> str:
     return re.sub(r"[0-9]+", "0", words[0].lower())[:40] if words else ""
 
 
+def _possible_kinds(number: str) -> list[int]:
+    return [kind for kind, sizes in _SIZES.items() if len(_digits(number)) in sizes]
+
+
+def proposed_spans(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(start, kind, end) of what may be personal data outside the seeds, once for each kind it may be."""
+    taken = sorted((start, end) for start, _, end in seeds)
+    for kinds, patterns in ((lambda _: [0], _PROPOSED_EMAILS), (lambda _: [1], _PROPOSED_IPS), (_possible_kinds, _PROPOSED_NUMBERS)):
+        for pattern in patterns:
+            at, found = 0, []
+            for start, end in [*taken, (len(text), len(text))]:
+                for match in pattern.finditer(text, at, max(at, start)):
+                    if possible := kinds(match[0]):
+                        found.append(match.span())
+                        yield from ((match.start(), kind, match.end()) for kind in possible)
+                at = max(at, end)
+            taken = sorted(taken + found)
+
+
 def mentions(text: str | None) -> list[dict]:
     """Seeds and proposals of one text with their identifier and the words around them."""
     text = text or ""
     seeds = sorted(seed_spans(text)) if re.search("[0-9@]", text) else []
     found = [(*span, True) for span in seeds]
-    if "@" in text or re.search("[0-9]{4}| at |[(\\[]at", text):
-        for kind, pattern in _PROPOSED.items():
-            for match in pattern.finditer(text):
-                if not any(match.start() < end and start < match.end() for start, _, end in seeds):
-                    found.append((match.start(), KINDS.index(kind), match.end(), False))
+    if re.search("[0-9@]| at |[(\\[]at", text):
+        found += [(*span, False) for span in proposed_spans(text, seeds)]
     return [{"start": start, "kind": kind, "end": end, "seed": seed,
              "identifier": text[start:end].lower() if kind < 2 else _digits(text[start:end]),
              "before": _context(text[max(0, start - 60) : start].split()[-1:]),
@@ -97,7 +127,7 @@ def add_mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def trusted_identifiers(found: DataFrame) -> DataFrame:
-    """(kind, identifier) pairs that are seeds somewhere or earn trust by their contexts.
+    """(kind, identifier, trust) of those that are seeds somewhere or earn trust by their contexts.
 
     ``found`` has one row per mention.
     """
@@ -113,13 +143,17 @@ def trusted_identifiers(found: DataFrame) -> DataFrame:
             (F.sum("trust") / (F.count(F.lit(1)) + DOUBT)).alias("context_trust"))
         best = edges.join(contexts, ["kind", "context"]).groupBy(*key).agg(F.max("context_trust").alias("best"))
         trust = known.join(best, key).select(*key, "known", F.greatest("known", "best").alias("trust"))
-    return trust.where(F.col("trust") >= TRUSTED).select(*key)
+    return trust.where(F.col("trust") >= TRUSTED).select(*key, "trust")
 
 
 def learnt_spans(scanned: DataFrame, row_key: str) -> DataFrame:
-    """``learnt``, the trusted proposals of each row that has any; ``scanned`` is read several times."""
+    """``learnt``, the trusted proposals of each row that has any; ``scanned`` is read several times.
+
+    A proposal trusted as several kinds is of the one it is trusted most as.
+    """
     found = scanned.select(row_key, F.inline("mentions"))
     spans = found.where(~F.col("seed")).join(trusted_identifiers(found), ["kind", "identifier"])
+    spans = spans.groupBy(row_key, "start", "end").agg(F.max(F.struct("trust", "kind"))["kind"].alias("kind"))
     return spans.groupBy(row_key).agg(F.collect_set(F.struct("start", "kind", "end")).alias("learnt"))
 
 

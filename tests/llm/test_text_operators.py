@@ -37,6 +37,18 @@ def test_contexts_of_seeds_reveal_further_numbers(spark):
     assert masked[99] == masked[0] == "paid by card [CARD] today" and masked[100] == "order 1234567812345678 sent"
 
 
+def test_contexts_of_seeds_reveal_other_ways_of_writing(spark):
+    # Made-up numbers and addresses.
+    seeds = [(i, f"please call +1 (555) 123-{4000 + i} today or write to user{i}@example.com soon from host 10.0.0.{i} again") for i in range(30)]
+    written = ["555-123-4567", "(555) 123-4567", "555.123.4567", "5551234567", "06 12 34 56 78", "447911123457"]
+    rows = seeds + [(100 + i, f"please call {number} today") for i, number in enumerate(written)] + [
+        (200, "write to root@localhost soon"), (201, "from host 2001:db8::1 again"), (202, "please call 3 today"), (203, "built 7771234568 parts")]
+    masked = {row["doc_id"]: row["text"] for row in personal_data.mask_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {masked[100 + i] for i in range(len(written))} == {"please call [PHONE] today"}
+    assert masked[200] == "write to [EMAIL] soon" and masked[201] == "from host [IP] again"
+    assert masked[202] == "please call 3 today" and masked[203] == "built 7771234568 parts"
+
+
 def test_statistics_equal_a_plain_count():
     rng = random.Random(3)
     for _ in range(300):
