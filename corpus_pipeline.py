@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near duplicates."""
-    repeats = near_duplicates.group_documents(docs).where(~F.col("kept")).select("doc_id").distinct()
+    repeats = near_duplicates.group_documents(docs, shingle_words=5, min_percent=80).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

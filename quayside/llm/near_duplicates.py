@@ -1,11 +1,12 @@
 """Near-duplicate documents by a multi-index join of MinHash signatures.
 
-A document is the set of its three-word shingles; two are linked when their sets
-have a Jaccard similarity of 0.85 or more.  Each set gets a signature of 42
-MinHash values of 16 bits, cut into 7 chunks of 6.  Signatures that differ in at
-most 13 values differ in at most one value of some chunk, so each chunk is
-entered under six keys that leave out one value each: such pairs always share a
-key.  Candidates that share one are confirmed on their full sets.
+A document is the set of its shingles, runs of a few words; two are linked when
+their sets reach a given Jaccard similarity.  Each set gets a signature of MinHash
+values of 16 bits, cut into chunks of 6.  Each chunk is entered under six keys that
+leave out one value each, so sets share a key if their signatures differ in at most
+one value of some chunk.  The lower the least similarity, the more chunks there
+are, so that hardly any pair at it shares no key.  Candidates that share one are
+confirmed on their full sets.
 
 Equal sets are joined first.  Then every set is compared with a few hubs, sets
 that stand in for the others under a key.  That joins a large group of copies
@@ -17,6 +18,7 @@ bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -28,8 +30,9 @@ from quayside.llm.tables import add_columns, materialize, read_table
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
-CHUNKS, CHUNK_VALUES = 7, 6
-VALUES = CHUNKS * CHUNK_VALUES
+CHUNK_VALUES = 6
+# Part of the pairs at the least similarity that may share no key.
+MAX_MISSED = 3e-5
 # Each shingle flips one of so many bits: two sketches differ in no more bits than
 # their sets differ in shingles, so a greater difference rules a link out.
 SKETCH_BITS = 2048
@@ -37,13 +40,34 @@ HUBS = 6
 CELL_ROWS = 128
 PAIRS_AT_ONCE = 200_000
 
-_RANDOM = np.random.default_rng(20_240_501)
-_BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, np.uint64)
-_FACTORS = _RANDOM.integers(1, 2**31, VALUES, np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 2**32, VALUES, np.uint64).astype(np.uint32)
+_SEED = 20_240_501
+_BYTE_VALUES = np.random.default_rng(_SEED).integers(1, 2**63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
+def missed(similarity: float, chunks: int) -> float:
+    """Part of the pairs of that similarity that share no key."""
+    same = similarity**CHUNK_VALUES + CHUNK_VALUES * similarity ** (CHUNK_VALUES - 1) * (1 - similarity)
+    return (1 - same) ** chunks
+
+
+def chunks_for(min_percent: int) -> int:
+    """The least number of chunks that misses at most MAX_MISSED of the pairs at the least similarity."""
+    if not 0 < min_percent <= 100:
+        raise ValueError(f"the least similarity must be over 0 and at most 100 percent, not {min_percent}")
+    chunks = 1
+    while missed(min_percent / 100, chunks) > MAX_MISSED:
+        chunks += 1
+    return chunks
+
+
+@lru_cache(maxsize=8)
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng([_SEED, n])
+    factors = random.integers(1, 2**31, n, np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors, random.integers(0, 2**32, n, np.uint64).astype(np.uint32)
+
+
 class _Powers:
     """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
 
@@ -67,11 +91,11 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct 64-bit keys of a text's shingles.
 
     A-Z are lower-cased and words are runs of anything but ASCII white space.  A
-    text of fewer than three words is one shingle; without words there is none.
+    text of fewer words than a shingle has is one shingle; without words there is none.
     """
     joined = b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split())
     if not joined:
@@ -82,19 +106,20 @@ def shingles(text: str | None) -> np.ndarray:
     spaces = np.flatnonzero(chars == 32)
     starts = np.concatenate([[0], spaces + 1])
     ends = np.concatenate([spaces, [len(chars)]])
-    width = min(SHINGLE_WORDS, len(starts))
+    width = min(shingle_words, len(starts))
     first, last = starts[: len(starts) - width + 1], ends[width - 1 :]
     return np.unique(_mix((sums[last] - sums[first]) * down[first]))
 
 
-def signature(keys: np.ndarray) -> bytes:
-    """VALUES MinHash values of 16 bits."""
+def signature(keys: np.ndarray, chunks: int) -> bytes:
+    """MinHash values of 16 bits, CHUNK_VALUES for each chunk."""
     if not len(keys):
         return b""
     low = (keys >> np.uint64(32)).astype(np.uint32)
-    least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
+    factors, offsets = _hash_functions(chunks * CHUNK_VALUES)
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     for part in np.split(low, range(4096, len(low), 4096)):
-        hashed = part[:, None] * _FACTORS + _OFFSETS
+        hashed = part[:, None] * factors + offsets
         hashed ^= hashed >> np.uint32(15)
         hashed *= np.uint32(0x85EBCA6B)
         np.minimum(least, hashed.min(axis=0), out=least)
@@ -108,38 +133,40 @@ def sketch(keys: np.ndarray) -> bytes:
 
 
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
-    """For each row of VALUES values, the keys of every chunk without one of its values."""
-    chunks = signatures.reshape(-1, CHUNKS, CHUNK_VALUES).astype(np.uint64)
+    """For each row of MinHash values, the keys of every chunk without one of its values."""
+    n_values = signatures.shape[1]
+    chunks = signatures.reshape(-1, n_values // CHUNK_VALUES, CHUNK_VALUES).astype(np.uint64)
     keys = np.empty(chunks.shape, np.uint64)
     for left_out in range(CHUNK_VALUES):
-        key = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK_VALUES) + np.uint64(left_out + 1)
+        key = np.arange(chunks.shape[1], dtype=np.uint64) * np.uint64(CHUNK_VALUES) + np.uint64(left_out + 1)
         key = np.broadcast_to(key, chunks.shape[:2])
         for i in range(CHUNK_VALUES):
             if i != left_out:
                 key = _mix(key * np.uint64(_BASE) + chunks[:, :, i])
         keys[:, :, left_out] = key
-    return keys.reshape(-1, VALUES).view(np.int64)
+    return keys.reshape(-1, n_values).view(np.int64)
 
 
 def _rows_of(column: pa.Array, kind: str, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
 
 
-def _describe(texts: pa.Array) -> tuple[list, ...]:
-    sets = [shingles(text) for text in texts.to_pylist()]
+def _describe(texts: pa.Array, shingle_words: int, chunks: int) -> tuple[list, ...]:
+    sets = [shingles(text, shingle_words) for text in texts.to_pylist()]
     return ([blake2b(keys.tobytes(), digest_size=16).digest() for keys in sets], [len(keys) for keys in sets],
-            list(map(signature, sets)), list(map(sketch, sets)))
+            [signature(keys, chunks) for keys in sets], list(map(sketch, sets)))
 
 
-def _keyed(sets: DataFrame) -> DataFrame:
+def _keyed(sets: DataFrame, chunks: int) -> DataFrame:
     """(node, place, key) for each key of each set."""
-    keys = add_columns(sets, ["signature"], lambda column: [list(chunk_keys(_rows_of(column, "<u2", VALUES)))], "keys array<bigint>")
+    keys = add_columns(sets, ["signature"], lambda column: [list(chunk_keys(_rows_of(column, "<u2", chunks * CHUNK_VALUES)))],
+                       "keys array<bigint>")
     return keys.select("node", F.posexplode("keys").alias("place", "key"))
 
 
-def _shared_keys(sets: DataFrame) -> DataFrame:
+def _shared_keys(sets: DataFrame, chunks: int) -> DataFrame:
     """Keys under which at least two sets stand, with those sets."""
-    keyed = _keyed(sets)
+    keyed = _keyed(sets, chunks)
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     return keyed.join(shared, "key")
 
@@ -154,7 +181,7 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     hubs = one_per_chunk.groupBy("key").agg(F.array_distinct(F.array(*first)).alias("hubs"))
     votes = (one_per_chunk.join(hubs, "key").select("node", F.explode("hubs").alias("hub")).where("node != hub")
              .groupBy("node", "hub").agg(F.count(F.lit(1)).alias("votes")))
-    best = F.slice(F.sort_array(F.collect_list(F.struct("votes", "hub")), False), 1, HUBS)  # CHUNKS * HUBS entries at most
+    best = F.slice(F.sort_array(F.collect_list(F.struct("votes", "hub")), False), 1, HUBS)  # HUBS entries for each chunk at most
     pairs = votes.groupBy("node").agg(best.alias("best")).select("node", F.explode("best.hub").alias("hub"))
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
@@ -184,7 +211,7 @@ def _cells(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt(0, "rows", "columns").union(dealt(1, "columns", "rows")).join(sets.select("node", "n_shingles", "sketch"), "node")
 
 
-def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near_pairs(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs across the sides of each cell whose sketches allow a link; rows come sorted by cell."""
     rest = None
 
@@ -203,7 +230,7 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = a[apart], b[apart]
             differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(1, dtype=np.int64)
             # At the least similarity, sets differ in this part of their sizes' sum.
-            near = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * (size[a] + size[b])
+            near = (100 + min_percent) * differ <= (100 - min_percent) * (size[a] + size[b])
             a, b = node[a[near]], node[b[near]]
             yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -219,7 +246,7 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compare(rest)
 
 
-def _confirm(pairs: DataFrame, full: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
     def similar(batches):
@@ -227,8 +254,8 @@ def _confirm(pairs: DataFrame, full: DataFrame) -> DataFrame:
             kept = []
             for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
                 a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = len(a) + len(b) - len(np.union1d(a, b)) if 100 * min(len(a), len(b)) >= MIN_PERCENT * max(len(a), len(b)) else 0
-                kept.append(100 * both >= MIN_PERCENT * (len(a) + len(b) - both))
+                both = len(a) + len(b) - len(np.union1d(a, b)) if 100 * min(len(a), len(b)) >= min_percent * max(len(a), len(b)) else 0
+                kept.append(100 * both >= min_percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return (pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -258,32 +285,37 @@ def connected(links: DataFrame) -> DataFrame:
         links = materialize(small.select("link.*").where("a != b").distinct(), "links")
 
 
-def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
+                    min_percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs``.
 
+    Documents are linked if their sets of ``shingle_words``-word shingles have a
+    Jaccard similarity of ``min_percent`` percent or more.
     ``component_id`` is the smallest id reachable over links, and the row with
     that id is kept.  A document without words is linked with nothing.  Rows that
     share an id count as one document.  A row without an id takes no part and is
     kept, with a null component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = materialize(add_columns(texts, ["text"], _describe, "set_key binary, n_shingles long, signature binary, sketch binary").drop("text"),
-                            "shingle-sets")
+    chunks = chunks_for(min_percent)
+    described = materialize(add_columns(texts, ["text"], lambda column: _describe(column, shingle_words, chunks),
+                                        "set_key binary, n_shingles long, signature binary, sketch binary").drop("text"), "shingle-sets")
     sets = materialize(described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
                             F.first("sketch").alias("sketch")), "distinct-sets")
     copies = described.join(sets.select("set_key", "node"), "set_key").where("doc_id != node").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
-    members = materialize(_shared_keys(sets), "shared-keys")
+    members = materialize(_shared_keys(sets, chunks), "shared-keys")
     compared = members.select("node").distinct()
     full = materialize(add_columns(texts.join(compared, texts["doc_id"] == compared["node"], "left_semi").withColumnRenamed("doc_id", "node"),
-                                   ["text"], lambda column: [[shingles(text).tobytes() for text in column.to_pylist()]],
+                                   ["text"], lambda column: [[shingles(text, shingle_words).tobytes() for text in column.to_pylist()]],
                                    "shingles binary").drop("text"), "full-sets")
-    links = materialize(_confirm(_hub_pairs(members), full), "hub-links")
+    links = materialize(_confirm(_hub_pairs(members), full, min_percent), "hub-links")
     cells = _cells(members, connected(links), sets)
-    near = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_near_pairs, "a long, b long").distinct()
-    groups = connected(links.union(_confirm(near, full)).union(copies))
+    near = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        lambda batches: _near_pairs(batches, min_percent), "a long, b long").distinct()
+    groups = connected(links.union(_confirm(near, full, min_percent)).union(copies))
     return (described.join(groups, described["doc_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
@@ -291,4 +323,4 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
-    return group_documents(read_table(spark, tables_dir, "documents"))
+    return group_documents(read_table(spark, tables_dir, "documents"), shingle_words=3, min_percent=85)

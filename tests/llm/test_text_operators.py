@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from quayside.llm import decontamination, near_duplicates, page_text, personal_data, quality_model, quality_votes, sharding
 from quayside.llm.text_statistics import STATISTICS, text_statistics
 
@@ -134,6 +135,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert all(found[i]["n_shingles"] == len(sets[i]) and found[i]["kept"] == (expected[i] == i) for i in found)
 
 
+def test_pairs_at_the_least_similarity_share_a_key():
+    assert near_duplicates.chunks_for(85) == 7
+    rng = np.random.default_rng(1)
+    for percent in (80, 85):
+        chunks, found = near_duplicates.chunks_for(percent), 0
+        for _ in range(1000):
+            keys = rng.integers(0, 2**63, 200, np.uint64)
+            n = 200 * (100 - percent) // 200  # each set lacks so many of the shingles
+            pair = np.stack([np.frombuffer(near_duplicates.signature(x, chunks), "<u2") for x in (keys[n:], keys[:200 - n])])
+            found += bool(np.equal(*near_duplicates.chunk_keys(pair)).any())
+        assert found >= 998
+
+
+def test_corpus_drops_copies_with_a_fifth_more_text(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words + [f"x{i}" for i in range(23)]), " ".join(words + [f"y{i}" for i in range(30)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [row["doc_id"] for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><h1>Head&amp;line</h1><p>First <b>bo</b>ld &lt;one&gt;<br>next</p>
