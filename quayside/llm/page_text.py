@@ -34,6 +34,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
                            "header menu nav navbar navigation newsletter notice promo related share sharing sidebar social "
                            "sponsor sponsored subscribe".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -54,15 +55,27 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
     """(tag, text, in labelled content) in page order; tags have no text and texts no tag.
 
     Closing tags start with ``/``.  A closing tag also closes what was left open
-    inside its element, and one that fits nothing open is kept as a tag only.
+    inside its element, and one that fits nothing open is kept as a tag only.  A
+    head without closing tag ends where something begins that no head can hold.
     """
     items: list[tuple[str, str, bool]] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, left out, in labelled content
     out = inside = False
     at = 0
+
+    def end_head(depth: int) -> None:
+        nonlocal out, inside
+        del open_tags[depth:]
+        out, inside = open_tags[-1][1:] if open_tags else (False, False)
+
+    def add_text(text: str) -> None:
+        if open_tags and open_tags[-1][0] == "head" and text.strip():
+            end_head(-1)
+        if text and not out:
+            items.append(("", text, inside))
+
     for found in _MARKUP.finditer(page):
-        if found.start() > at and not out:
-            items.append(("", page[at : found.start()], inside))
+        add_text(page[at : found.start()])
         at = found.end()
         if not (name := (found[3] or "").lower()):
             continue
@@ -76,14 +89,18 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
             if not out:
                 items.append((f"/{name}", "", inside))
         else:
+            names = [tag for tag, *_ in open_tags] if name == "body" else []
+            if "head" in names:
+                end_head(names.index("head"))
+            elif open_tags and open_tags[-1][0] == "head" and name not in IN_HEAD:
+                end_head(-1)
             leaves = _is_left_out(name, found[4])
             if not out and not leaves:
                 items.append((name, "", inside))
             if name not in VOID and not found[4].endswith("/"):
                 out, inside = out or leaves, inside or name in ("article", "main")
                 open_tags.append((name, out, inside))
-    if at < len(page) and not out:
-        items.append(("", page[at:], inside))
+    add_text(page[at:])
     return items
 
 

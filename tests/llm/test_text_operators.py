@@ -161,3 +161,8 @@ def test_main_text_of_a_page():
       <script>var x = "</p>";</script><form>Name <input></form><p>Last.</p><div id=comments><p>Nice!</p></div><footer>(c)</footer>"""
     assert page_text.extract(page, {"p": 0.0, "h1": 0.0, "br": 0.0}) == "Head&line First bold <one> next Last."
     assert page_text.extract("<p>cut <b>off<di", {"p": 0.0, "b": 0.0}) == "cut off"
+
+
+def test_head_without_closing_tag_ends_at_the_content():
+    for start in ("<body><p>", "<p>", "<body>", ""):
+        assert page_text.extract(f"<html><head><meta charset=utf-8><title>T</title>\n{start}Some text here", {}) == "Some text here"
