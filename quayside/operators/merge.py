@@ -30,15 +30,20 @@ def parse_key_list(unique_key: str | list[str] | None) -> list[str]:
 
 def merge_into(target: DataFrame | None, batch_top: DataFrame, keys: list[str],
                out_schema: StructType, keep_higher: list[str] | None = None,
-               marker: str | None = None) -> DataFrame:
+               rank_by: list[str] | None = None) -> DataFrame:
     """The target after upserting ``batch_top`` (already one row per key).
 
     With ``keep_higher`` (a ranking column order), a stored row that was
-    loaded from the same source - its ``marker`` column is set - and ranks
-    above the batch row is kept; rows loaded from elsewhere are replaced.
+    loaded from the same source - the last column of ``rank_by`` is set - and
+    ranks above the batch row is kept; rows loaded from elsewhere are replaced.
     Re-reading an overlapping window of the source therefore never lets an
-    older row displace a newer one.
+    older row displace a newer one.  Rows are compared on the ranking columns
+    that both sides have; those of ``rank_by``, by default the first one, must
+    be stored.
     """
+    rank_by = rank_by or (keep_higher or [])[:1]
+    if lost := [c for c in rank_by if c not in out_schema.names]:
+        raise ValueError(f"cannot keep higher-ranked rows: the target does not store {', '.join(lost)}")
     if target is None:
         cols = [(F.col(f"`{f.name}`").cast(f.dataType) if f.name in batch_top.columns
                  else F.lit(None).cast(f.dataType)).alias(f.name) for f in out_schema.fields]
@@ -57,10 +62,12 @@ def merge_into(target: DataFrame | None, batch_top: DataFrame, keys: list[str],
                       keys[1:], F.col(f"__t.`{keys[0]}`").eqNullSafe(F.col(f"__b.`{keys[0]}`")))
     joined = t.join(b, cond, "full_outer")
     in_batch = F.col(f"__b.{_IN_BATCH}").isNotNull()
-    if keep_higher and all(c in target.columns for c in keep_higher):
+    # Where the target gets its marker only now, all stored rows are from elsewhere.
+    if keep_higher and rank_by[-1] in target.columns:
+        keep_higher = [c for c in keep_higher if c in target.columns]
         t_rank = F.struct(*[F.col(f"__t.`{c}`").cast(batch_top.schema[c].dataType).alias(c) for c in keep_higher])
         b_rank = F.struct(*[F.col(f"__b.`{c}`").alias(c) for c in keep_higher])
-        stored_wins = F.col(f"__t.`{marker or keep_higher[0]}`").isNotNull() & (t_rank > b_rank)
+        stored_wins = F.col(f"__t.`{rank_by[-1]}`").isNotNull() & (t_rank > b_rank)
         in_batch = in_batch & ~F.coalesce(stored_wins, F.lit(False))
     cols = []
     for f in out_schema.fields:

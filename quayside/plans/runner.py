@@ -225,7 +225,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     old = pq.read_table(spark, target.path) if exists else None
     keep = None
     if target.keep_higher_ranked and rank_by:
-        keep = {"keep_higher": rank_columns(staged, keys, rank_by), "marker": rank_by[-1]}
+        keep = {"keep_higher": rank_columns(staged, keys, rank_by), "rank_by": rank_by}
     if not parts:
         pq.write_overwrite(merge_into(old, top, keys, plan.out_schema, **(keep or {})), target.path,
                            target.compression, None, hooks)

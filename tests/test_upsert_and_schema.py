@@ -139,3 +139,13 @@ def test_partitioned_upsert_moves_keys_between_partitions(spark, ws):
              ws.state, ws.history)
     out = sorted(tuple(r) for r in pq.read_table(spark, ws.path("t")).collect())
     assert out == [("a", 1, 1), ("b", 3, 1), ("c", 4, 0)]
+
+
+def test_newer_stored_rows_stay_where_the_target_lacks_a_column(spark):
+    target = spark.createDataFrame([(1, 20, "new"), (2, 5, "old")], "id int, changed int, name string")
+    batch = spark.createDataFrame([(1, 10, "older", "x"), (2, 10, "newer", "x")], "id int, changed int, name string, extra string")
+    order = ["changed", "name", "extra"]
+    merged = merge_into(target, batch, ["id"], target.schema, keep_higher=order, rank_by=["changed"])
+    assert sorted(map(tuple, merged.collect())) == [(1, 20, "new"), (2, 10, "newer")]
+    with pytest.raises(ValueError, match="changed"):
+        merge_into(target.drop("changed"), batch, ["id"], target.drop("changed").schema, keep_higher=order, rank_by=["changed"])
