@@ -27,6 +27,13 @@ def _value(text: str):
         return text
 
 
+def _print_rows(df) -> None:
+    """Print every row, however many there are, fetching one partition at a time."""
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join("NULL" if value is None else str(value) for value in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -62,16 +69,16 @@ def main(argv: list[str] | None = None) -> int:
                           "warnings": result.warnings}))
     elif args.command == "check":
         from quayside.plans.catalog import check_configs
-        check_configs(spark.read.parquet(args.configs)).show(1000, truncate=False)
+        _print_rows(check_configs(spark.read.parquet(args.configs)))
     elif args.command == "history":
         from quayside.analytics.runs import recent_runs, throughput
         from quayside.state.history import RunHistory
         frame = RunHistory(spark, args.history).frame()
         recent_runs(frame).show(truncate=False)
-        throughput(frame).orderBy("pipeline").show(1000, truncate=False)
+        _print_rows(throughput(frame).orderBy("pipeline"))
     else:
         from quayside.operators.profile import profile_columns
-        profile_columns(spark.read.parquet(args.path)).show(1000, truncate=False)
+        _print_rows(profile_columns(spark.read.parquet(args.path)))
     return 0
 
 

@@ -28,3 +28,16 @@ def test_run_check_and_history(spark, ws, capsys):
     assert "bad_source_type" in capsys.readouterr().out
     assert main(["history", "--history", ws.path("history")]) == 0
     assert "orders_load" in capsys.readouterr().out
+
+
+def test_check_lists_every_violation(spark, ws, capsys):
+    columns = ("source_type source_path source_object source_query incremental_key lookback_window target_type target_path target_table "
+               "mode compression unique_key schema_evolution").split()
+    values = {"source_type": "sqlite", "target_type": "parquet", "mode": "append"}
+    defs = spark.range(1100).selectExpr("concat('load', id) pipeline", *(f"cast({values.get(c)!r} as string) {c}" if c in values else
+                                                                          f"cast(null as string) {c}" for c in columns),
+                                        "5L sample_rows", "false compute_summary")
+    defs.write.parquet(ws.path("many"))
+    assert main(["check", "--configs", ws.path("many")]) == 0
+    printed = capsys.readouterr().out
+    assert all(f"load{i} " in printed for i in range(1100))
