@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
                            "header menu nav navbar navigation newsletter notice promo related share sharing sidebar social "
                            "sponsor sponsored subscribe".split())
+# Words that say only where or in what form a named part stands.
+LAYOUT_NAMES = frozenset("area bar block bottom box button buttons col column container content form global group icon icons inner item "
+                         "items leaderboard left link links list main mobile modal outer overlay page panel popup post posts primary "
+                         "right row secondary section site slot top unit widget widgets wrap wrapper".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
 _MARKUP = re.compile(
@@ -42,13 +47,36 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _is_left_out(name: str, attributes: str) -> bool:
-    if name in LEFT_OUT:
-        return True
+def _is_named_aside(name: str, attributes: str) -> bool:
+    """Whether a class, id or role names the whole element as a side part.
+
+    ``cookie-notice`` and ``nav-list`` do; ``has-sidebar`` and ``share-price`` speak of something else.
+    """
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    values = (value for found in _NAMED.findall(attributes) for value in found)
-    return any(part in LEFT_OUT_NAMES for value in values for part in re.split(r"[\s_-]+", value.lower()))
+    for found in _NAMED.findall(attributes):
+        for value in "".join(found).lower().split():
+            parts = {part for part in re.split("[_-]+", value) if part and not part[0].isdigit()}
+            if parts & LEFT_OUT_NAMES and parts <= LEFT_OUT_NAMES | LAYOUT_NAMES:
+                return True
+    return False
+
+
+def _without_side_parts(items: list[tuple[str, str, bool]], named: list[tuple[int, int]]) -> list[tuple[str, str, bool]]:
+    """``items`` without the ``named`` ranges, save those that hold the content.
+
+    That is an article or main or, on pages that have neither, most of the words.
+    """
+    if not named:
+        return items
+    words = [0, *accumulate(len(text.split()) for _, text, _ in items)]
+    contents = [0, *accumulate(tag in ("article", "main") for tag, *_ in items)]
+    depth = [0] * (len(items) + 1)
+    for first, end in named:
+        if contents[first] == contents[end] if contents[-1] else 2 * (words[end] - words[first]) <= words[-1]:
+            depth[first] += 1
+            depth[end] -= 1
+    return [item for item, dropped in zip(items, accumulate(depth)) if not dropped]
 
 
 def parse(page: str) -> list[tuple[str, str, bool]]:
@@ -59,18 +87,20 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
     head without closing tag ends where something begins that no head can hold.
     """
     items: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, left out, in labelled content
+    open_tags: list[tuple[str, bool, bool, int]] = []  # name, left out, in labelled content, first item if named as a side part or -1
+    named: list[tuple[int, int]] = []
     out = inside = False
     at = 0
 
-    def end_head(depth: int) -> None:
+    def close(depth: int) -> None:
         nonlocal out, inside
+        named.extend((first, len(items)) for *_, first in open_tags[depth:] if first >= 0)
         del open_tags[depth:]
-        out, inside = open_tags[-1][1:] if open_tags else (False, False)
+        out, inside = open_tags[-1][1:3] if open_tags else (False, False)
 
     def add_text(text: str) -> None:
         if open_tags and open_tags[-1][0] == "head" and text.strip():
-            end_head(-1)
+            close(len(open_tags) - 1)
         if text and not out:
             items.append(("", text, inside))
 
@@ -79,29 +109,27 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
         at = found.end()
         if not (name := (found[3] or "").lower()):
             continue
+        names = [tag for tag, *_ in open_tags] if found[2] or name == "body" else []
         if found[2]:
-            names = [tag for tag, *_ in open_tags]
-            if name in names:
-                del open_tags[len(names) - 1 - names[::-1].index(name):]
-                was_out, (out, inside) = out, open_tags[-1][1:] if open_tags else (False, False)
-                if was_out:
-                    continue
+            depth = len(names) - 1 - names[::-1].index(name) if name in names else len(names)
             if not out:
-                items.append((f"/{name}", "", inside))
+                items.append((f"/{name}", "", inside if depth == len(names) else depth > 0 and open_tags[depth - 1][2]))
+            close(depth)
         else:
-            names = [tag for tag, *_ in open_tags] if name == "body" else []
             if "head" in names:
-                end_head(names.index("head"))
+                close(names.index("head"))
             elif open_tags and open_tags[-1][0] == "head" and name not in IN_HEAD:
-                end_head(-1)
-            leaves = _is_left_out(name, found[4])
-            if not out and not leaves:
+                close(len(open_tags) - 1)
+            leaves, is_void = name in LEFT_OUT, name in VOID or found[4].endswith("/")
+            first = len(items) if not out and not leaves and _is_named_aside(name, found[4]) else -1
+            if not out and not leaves and not (is_void and first >= 0):
                 items.append((name, "", inside))
-            if name not in VOID and not found[4].endswith("/"):
+            if not is_void:
                 out, inside = out or leaves, inside or name in ("article", "main")
-                open_tags.append((name, out, inside))
+                open_tags.append((name, out, inside, first))
     add_text(page[at:])
-    return items
+    close(0)
+    return _without_side_parts(items, named)
 
 
 def extract(page: str | None, costs: dict[str, float]) -> str:

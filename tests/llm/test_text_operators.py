@@ -166,3 +166,13 @@ def test_main_text_of_a_page():
 def test_head_without_closing_tag_ends_at_the_content():
     for start in ("<body><p>", "<p>", "<body>", ""):
         assert page_text.extract(f"<html><head><meta charset=utf-8><title>T</title>\n{start}Some text here", {}) == "Some text here"
+
+
+def test_names_of_wrappers_and_topics_drop_no_content():
+    text = "one two three four five six seven eight nine ten"
+    for name in ("content has-sidebar", "no-sidebar", "page sidebar"):
+        assert page_text.extract(f"<div class='{name}'><p>{text}</p><div class=ad-slot>Buy now</div></div>", {}) == text
+    page = f"<p>{text}</p><section id='share-price'><p>It rose again.</p></section><div class='share-buttons'>Post this</div>"
+    assert page_text.extract(page, {"p": 0.0, "section": 0.0}) == f"{text} It rose again."
+    assert page_text.extract(f"<div class=comments><article>{text}</article></div><p>{text} {text}</p>", {}) == f"{text} {text} {text}"
+    assert page_text.extract(f"<div class=ad>{text} {text}</div><article>{text}</article>", {}) == text
