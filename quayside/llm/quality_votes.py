@@ -57,11 +57,12 @@ def fit_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     Starts from the belief that every bad vote halves the odds three times, so
     the class found stays the one the rules mean.  Every count is smoothed by
     one, which keeps rules that never vote from deciding anything, and a rule is
-    taken to be wrong on at most MAX_FALSE_ALARMS of the good documents.
+    taken to be wrong on at most MAX_FALSE_ALARMS of the good documents.  A rule
+    that abstains says nothing: only the votes cast are counted and weighed.
     """
     if not len(patterns):
         return np.zeros(0)
-    votes = patterns[:, :, None] == np.arange(3)
+    votes = patterns[:, :, None] == np.array([BAD, GOOD])
     good = 0.95 * 0.125 ** (patterns == BAD).sum(1) + 0.01
     for _ in range(rounds):
         weights = np.stack([1 - good, good]) * counts

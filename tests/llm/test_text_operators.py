@@ -70,6 +70,13 @@ def test_posteriors_follow_the_rules_that_agree():
     assert posterior[0] > 0.9 and posterior[1] < 0.1 and posterior[2] > 0.5
 
 
+def test_abstaining_is_no_proof_of_a_bad_document():
+    bad, good, abstain = quality_votes.BAD, quality_votes.GOOD, quality_votes.ABSTAIN
+    patterns = np.array([[good] * 6, [bad, bad, bad, abstain, abstain, abstain], [good, good, good, abstain, abstain, abstain]])
+    posterior = quality_votes.fit_posteriors(patterns, np.array([9000.0, 1000.0, 5.0]))
+    assert posterior[1] < 0.1 and posterior[2] > 0.9
+
+
 def test_held_out_documents_are_scored_right(spark):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     scored = quality_model.score_quality(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("held_out")
