@@ -6,13 +6,17 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.session import new_work_dir
 
 # Rows sent to a Python worker together, so that it and its executor hold few texts at a time.
 ROWS_AT_ONCE = 500
+# Keys that hold more than one in HEAVY_KEYS rows, and more than HEAVY_ROWS, are split in joins.
+HEAVY_KEYS = 1000
+HEAVY_ROWS = 1000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -31,6 +35,26 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, values: DataFrame, key: str, by: str) -> DataFrame:
+    """Inner join with ``values``, which has one row per ``key``, in even tasks.
+
+    A key that many ``rows`` share would send them all to one task.  The rows of
+    such keys are dealt by the column ``by`` over copies of the key's value.  There
+    can be HEAVY_KEYS of these keys at most, so their list is small at any size.
+    ``rows`` is read several times.
+    """
+    limit = max(rows.count() / HEAVY_KEYS, HEAVY_ROWS)
+    heavy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).collect()
+    if not heavy:
+        return rows.join(values, key)
+    copies_of = rows.sparkSession.createDataFrame([(row[key], int(row["n"] // limit) + 1) for row in heavy],
+                                                  StructType([StructField(key, rows.schema[key].dataType), StructField("_copies", LongType())]))
+    copies = F.coalesce("_copies", F.lit(1))
+    dealt = rows.join(F.broadcast(copies_of), key, "left").withColumn("_copy", F.pmod(F.xxhash64(by), copies)).drop("_copies")
+    copied = values.join(F.broadcast(copies_of), key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_copies")
+    return dealt.join(copied, [key, "_copy"]).drop("_copy")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
