@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quayside.session import new_work_dir
 
@@ -44,14 +44,12 @@ def join_spread(rows: DataFrame, values: DataFrame, key: str, by: str) -> DataFr
     ``rows`` is read several times.
     """
     limit = max(rows.count() / HEAVY_KEYS, HEAVY_ROWS)
-    heavy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).collect()
-    if not heavy:
+    heavy = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / limit).alias("_copies")).where("_copies > 1")
+    if heavy.isEmpty():
         return rows.join(values, key)
-    copies_of = rows.sparkSession.createDataFrame([(row[key], int(row["n"] // limit) + 1) for row in heavy],
-                                                  StructType([StructField(key, rows.schema[key].dataType), StructField("_copies", LongType())]))
     copies = F.coalesce("_copies", F.lit(1))
-    dealt = rows.join(F.broadcast(copies_of), key, "left").withColumn("_copy", F.pmod(F.xxhash64(by), copies)).drop("_copies")
-    copied = values.join(F.broadcast(copies_of), key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_copies")
+    dealt = rows.join(F.broadcast(heavy), key, "left").withColumn("_copy", F.pmod(F.xxhash64(by), copies)).drop("_copies")
+    copied = values.join(F.broadcast(heavy), key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).drop("_copies")
     return dealt.join(copied, [key, "_copy"]).drop("_copy")
 
 
