@@ -10,9 +10,15 @@ confirmed on their full sets.
 
 Equal sets are joined first.  Then every set is compared with a few hubs, sets
 that stand in for the others under a key.  That joins a large group of copies
-by a number of comparisons in proportion to its size.  Only sets of different
-groups that still share a key are then compared with each other, in cells of
-bounded size.
+by a number of comparisons in proportion to its size.
+
+One of a key's hubs is its most typical set, to which most near copies are linked.
+
+What is left are sets of different groups that share a key.  Two sets can only be
+similar enough if they share one of their rarest shingles, and how many of these
+count follows from both sizes.  Where many sets share a key, those that share no rare
+shingle are ruled out without a comparison, so a crowd of almost similar copies costs
+no more than its size.  The rest is compared in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import add_columns, materialize, read_table
+from quayside.llm.tables import add_columns, join_spread, materialize, read_table
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
@@ -40,6 +46,11 @@ HUBS = 6
 CELL_ROWS = 128
 PAIRS_AT_ONCE = 200_000
 
+# Shingles are counted in so many buckets to tell rare ones from common ones.
+COUNT_BUCKETS = 1 << 18
+# Each begins a class of set sizes, about one percent wide.
+SIZE_CLASSES = np.unique(np.ceil(1.01 ** np.arange(3000)).astype(np.int64))
+
 _SEED = 20_240_501
 _BYTE_VALUES = np.random.default_rng(_SEED).integers(1, 2**63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -165,25 +176,102 @@ def _keyed(sets: DataFrame, chunks: int) -> DataFrame:
 
 
 def _shared_keys(sets: DataFrame, chunks: int) -> DataFrame:
-    """Keys under which at least two sets stand, with those sets."""
+    """Keys under which at least two sets stand, with those sets and their number ``n``."""
     keyed = _keyed(sets, chunks)
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return keyed.join(shared, "key")
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
     """Each set with the hubs it shares most keys with.
 
-    A key's hubs are those of its sets that come first in HUBS random orders.
+    A key's hubs are its most typical set, the one that shares most keys with most
+    others, and those of its sets that come first in random orders.
     """
     one_per_chunk = members.where(F.col("place") % CHUNK_VALUES == 0)
-    first = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(HUBS)]
+    one_per_chunk = one_per_chunk.join(one_per_chunk.groupBy("node").agg(F.sum("n").alias("typical")), "node")
+    first = [F.max(F.struct("typical", "node"))["node"], *[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(1, HUBS)]]
     hubs = one_per_chunk.groupBy("key").agg(F.array_distinct(F.array(*first)).alias("hubs"))
     votes = (one_per_chunk.join(hubs, "key").select("node", F.explode("hubs").alias("hub")).where("node != hub")
              .groupBy("node", "hub").agg(F.count(F.lit(1)).alias("votes")))
     best = F.slice(F.sort_array(F.collect_list(F.struct("votes", "hub")), False), 1, HUBS)  # HUBS entries for each chunk at most
-    pairs = votes.groupBy("node").agg(best.alias("best")).select("node", F.explode("best.hub").alias("hub"))
-    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    return votes.groupBy("node").agg(best.alias("best")).select(F.explode("best.hub").alias("a"), F.col("node").alias("b"))
+
+
+def rare_keys(rarest_first: np.ndarray, counts: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that two sets of at least that similarity share, and the side on which this set stands under each.
+
+    ``counts`` says how many sets hold each shingle.  A set enters its rarest
+    shingles once for every class of sizes that a partner can have.  Similar sets
+    lack few of each other's shingles, so one of their rarest is common to both.  The
+    side is 1 under keys for larger partners, 2 for smaller and 3 for equal classes.
+    """
+    size = len(rarest_first)
+    least = -(-min_percent * size // 100)
+    own, first, last = np.searchsorted(SIZE_CLASSES, [size, least, 100 * size // min_percent], "right") - 1
+    keys, sides = [np.zeros(0, np.uint64)], [np.zeros(0, np.int8)]
+    for other in range(first, last + 1):
+        both = -(-min_percent * (size + max(least, int(SIZE_CLASSES[other]))) // (100 + min_percent))
+        shared = rarest_first[: max(0, size - both + 1)][counts[: max(0, size - both + 1)] > 1]
+        classes = int(min(own, other) * len(SIZE_CLASSES) + max(own, other) + 1) * _BASE % (1 << 64)
+        keys.append(_mix(_mix(shared) + np.uint64(classes)))
+        sides.append(np.full(len(shared), 3 if own == other else 1 if own < other else 2, np.int8))
+    return np.concatenate(keys), np.concatenate(sides)
+
+
+def _bucket(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(COUNT_BUCKETS)).astype(np.int64)
+
+
+def _bucket_counts(full: DataFrame) -> np.ndarray:
+    """For each bucket, how many of the sets' shingles fall into it; never less than the sets that hold one of them."""
+
+    def count(batches):
+        total = np.zeros(COUNT_BUCKETS, np.int64)
+        for batch in batches:
+            for keys in batch.column(0).to_pylist():
+                np.add.at(total, _bucket(np.frombuffer(keys, np.uint64)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
+
+    found = full.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _part_crowds(members: DataFrame, groups: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
+    """(key, node) of ``members``, with keys of rare shingles in the place of crowded ones.
+
+    A key is crowded if it has more than CELL_ROWS sets, of several groups.
+    """
+    grouped = members.where(F.col("n") > CELL_ROWS).join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    crowded = materialize(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                          .where("low < high").select("key"), "crowded-keys")
+    if crowded.isEmpty():
+        return members.select("key", "node")
+    inside = materialize(members.join(crowded, "key", "left_semi").select("node").distinct(), "crowds")
+    crowd = materialize(full.join(inside, "node", "left_semi"), "crowded-sets")
+    counts = _bucket_counts(crowd)
+
+    def enter(sets):
+        found = []
+        for keys in sets.to_pylist():
+            keys = np.frombuffer(keys, np.uint64)
+            n = counts[_bucket(keys)]
+            order = np.lexsort((keys, n))
+            found.append(rare_keys(keys[order], n[order], min_percent))
+        return [keys.view(np.int64) for keys, _ in found], [sides for _, sides in found]
+
+    entered = add_columns(crowd, ["shingles"], enter, "keys array<bigint>, sides array<tinyint>").drop("shingles").join(groups, "node", "left")
+    entered = materialize(entered.select("node", F.coalesce("component", "node").alias("component"), F.inline(F.arrays_zip("keys", "sides")))
+                          .toDF("node", "component", "key", "side"), "rare-keys")
+    met = (entered.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bit_or("side").alias("sides"))
+           .where("low < high and sides = 3").select("key"))
+    # Keys whose sets are all in the crowd are replaced; under the others its sets meet the rest as before.
+    outside = members.join(inside, "node", "left_anti").select("key").distinct()
+    rest = members.join(outside, "key", "left_semi").select("key", "node")
+    return materialize(rest.union(entered.join(met, "key", "left_semi").select("key", "node")), "parted-keys")
 
 
 def _cells(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -258,7 +346,8 @@ def _confirm(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
                 kept.append(100 * both >= min_percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+    # Many pairs can share their first set, as the hub of a large group does.
+    return (join_spread(materialize(pairs, "pairs"), full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a", "b")
             .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long"))
 
@@ -278,9 +367,10 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = join_spread(both.where("b > a"), least, "a", "b", state[0]).select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = materialize(large.distinct(), "links")
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+        small = join_spread(large, least, "a", "b", state[0]).select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                                                 F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
         links = materialize(small.select("link.*").where("a != b").distinct(), "links")
 
@@ -312,7 +402,8 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                    ["text"], lambda column: [[shingles(text, shingle_words).tobytes() for text in column.to_pylist()]],
                                    "shingles binary").drop("text"), "full-sets")
     links = materialize(_confirm(_hub_pairs(members), full, min_percent), "hub-links")
-    cells = _cells(members, connected(links), sets)
+    groups = connected(links)
+    cells = _cells(_part_crowds(members, groups, full, min_percent), groups, sets)
     near = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         lambda batches: _near_pairs(batches, min_percent), "a long, b long").distinct()
     groups = connected(links.union(_confirm(near, full, min_percent)).union(copies))

@@ -35,15 +35,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_spread(rows: DataFrame, values: DataFrame, key: str, by: str) -> DataFrame:
+def join_spread(rows: DataFrame, values: DataFrame, key: str, by: str, n_rows: int | None = None) -> DataFrame:
     """Inner join with ``values``, which has one row per ``key``, in even tasks.
 
     A key that many ``rows`` share would send them all to one task.  The rows of
     such keys are dealt by the column ``by`` over copies of the key's value.  There
     can be HEAVY_KEYS of these keys at most, so their list is small at any size.
-    ``rows`` is read several times.
+    ``rows`` is read several times; its number of rows spares one reading.
     """
-    limit = max(rows.count() / HEAVY_KEYS, HEAVY_ROWS)
+    n_rows = rows.count() if n_rows is None else n_rows
+    if n_rows <= HEAVY_ROWS:
+        return rows.join(values, key)
+    limit = max(n_rows / HEAVY_KEYS, HEAVY_ROWS)
     heavy = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / limit).alias("_copies")).where("_copies > 1")
     if heavy.isEmpty():
         return rows.join(values, key)

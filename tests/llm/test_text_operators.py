@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from quayside.llm import decontamination, near_duplicates, page_text, personal_data, quality_model, quality_votes, sharding
@@ -116,7 +117,9 @@ def test_edited_items_are_found_down_to_the_least_similarity():
         assert found == ([best] if best >= 0.8 else [])
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows", [128, 4])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(near_duplicates, "CELL_ROWS", cell_rows)
     rng = random.Random(11)
     base = [f"w{i}" for i in range(80)]
     texts = ["", "short text", "Short TEXT", "lone"]
@@ -142,6 +145,28 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert all(found[i]["n_shingles"] == len(sets[i]) and found[i]["kept"] == (expected[i] == i) for i in found)
 
 
+def test_similar_sets_share_a_rare_key():
+    random = np.random.default_rng(8)
+    counts_of = random.integers(1, 50, 1000)
+    met = 0
+    for _ in range(3000):
+        size, percent = int(random.integers(1, 300)), int(random.choice([80, 85]))
+        a = random.choice(1000, size, replace=False)
+        b = np.union1d(random.permutation(a)[int(random.integers(0, size // 5 + 1)):], random.choice(1000, int(random.integers(0, size // 8 + 1))))
+        both = len(np.intersect1d(a, b))
+        if 100 * both < percent * (len(a) + len(b) - both):
+            continue
+        entered = []
+        for found in (a, b):
+            order = found[np.lexsort((found, counts_of[found]))]
+            keys, sides = near_duplicates.rare_keys(order.astype(np.uint64), counts_of[order] + 1, percent)
+            entered.append(dict(zip(keys.tolist(), sides.tolist())))
+        shared = entered[0].keys() & entered[1].keys()
+        assert any(entered[0][key] | entered[1][key] == 3 for key in shared)
+        met += 1
+    assert met > 500
+
+
 def test_pairs_at_the_least_similarity_share_a_key():
     assert near_duplicates.chunks_for(85) == 7
     rng = np.random.default_rng(1)
