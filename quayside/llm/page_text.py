@@ -29,7 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 BLOCK = frozenset("address article blockquote body br caption center col colgroup dd details div dl dt fieldset figcaption "
                   "figure h1 h2 h3 h4 h5 h6 hr html legend li main ol p picture pre section source summary table tbody td "
                   "tfoot th thead tr track ul video audio".split())
-LEFT_OUT = frozenset("aside button canvas dialog embed footer form head header iframe input menu nav noscript object option "
+LEFT_OUT = frozenset("aside button canvas dialog embed footer head header iframe input menu nav noscript object option "
                      "script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
@@ -41,9 +41,11 @@ LAYOUT_NAMES = frozenset("area bar block bottom box button buttons col column co
                          "right row secondary section site slot top unit widget widgets wrap wrapper".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
+# A tag that the next one cuts off is markup as well.  No part but a comment or script runs past the next
+# tag, so each character is read a few times at most.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^'\">]|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>|<[/!?a-z][^<>]*\Z", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*)((?:[^'\"<>]|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^<>]*>|<[/!?a-z][^<>]*(?=<|\Z)", re.I | re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -62,6 +64,12 @@ def _is_named_aside(name: str, attributes: str) -> bool:
     return False
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a closing slash; one that ends an unquoted value closes nothing."""
+    before = attributes[:-1]
+    return attributes.endswith("/") and (not before or before[-1] in " \t\n\r\f\"'" or "=" not in before.split()[-1])
+
+
 def _without_side_parts(items: list[tuple[str, str, bool]], named: list[tuple[int, int]]) -> list[tuple[str, str, bool]]:
     """``items`` without the ``named`` ranges, save those that hold the content.
 
@@ -120,8 +128,9 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
                 close(names.index("head"))
             elif open_tags and open_tags[-1][0] == "head" and name not in IN_HEAD:
                 close(len(open_tags) - 1)
-            leaves, is_void = name in LEFT_OUT, name in VOID or found[4].endswith("/")
-            first = len(items) if not out and not leaves and _is_named_aside(name, found[4]) else -1
+            leaves, is_void = name in LEFT_OUT, name in VOID or _closes_itself(found[4])
+            # Some pages wrap all they have in one form, so a form is judged by what it holds.
+            first = len(items) if not out and not leaves and (name == "form" or _is_named_aside(name, found[4])) else -1
             if not out and not leaves and not (is_void and first >= 0):
                 items.append((name, "", inside))
             if not is_void:
@@ -133,7 +142,10 @@ def parse(page: str) -> list[tuple[str, str, bool]]:
 
 
 def extract(page: str | None, costs: dict[str, float]) -> str:
-    """The text of the best region; empty for a null page or one without words."""
+    """The text of the best region; empty for a null page or one without words.
+
+    Of equal regions the first one counts.
+    """
     items = [(tag, html.unescape(text)) for tag, text, _ in parse(page or "")]
     best = score = 0.0
     start = first = last = 0

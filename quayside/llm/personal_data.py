@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import add_columns, materialize, read_table
+from quayside.llm.tables import add_columns, free_name, materialize, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -45,7 +45,7 @@ _PROPOSED_IPS = (
 _PROPOSED_NUMBERS = (
     re.compile(r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"),
     re.compile(r"\+?[0-9]{1,3}[ -]?\([0-9]{3}\)[ -]?[0-9]{3}-[0-9]{4}(?![0-9])"),
-    re.compile(r"(?:[+(]*[0-9]{1,4}\)? )*[+(]*[0-9](?:[^\s@]*[0-9])?"),
+    re.compile(r"(?:[+(]{0,2}[0-9]{1,4}\)? )*[+(]{0,2}[0-9](?:[^\s@]*[0-9])?"),
 )
 # Digits that a card and a phone number have, the latter also without its area.
 _SIZES = {2: range(12, 20), 3: range(7, 16)}
@@ -108,7 +108,11 @@ def proposed_spans(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tup
 
 
 def mentions(text: str | None) -> list[dict]:
-    """Seeds and proposals of one text with their identifier and the words around them."""
+    """Seeds and proposals of one text with their identifier and the words around them.
+
+    A word around a mention is taken up to 60 characters away and cut to its first
+    40, so that longer words with the same start count as one context.
+    """
     text = text or ""
     seeds = sorted(seed_spans(text)) if re.search("[0-9@]", text) else []
     found = [(*span, True) for span in seeds]
@@ -149,7 +153,8 @@ def trusted_identifiers(found: DataFrame) -> DataFrame:
 def learnt_spans(scanned: DataFrame, row_key: str) -> DataFrame:
     """``learnt``, the trusted proposals of each row that has any; ``scanned`` is read several times.
 
-    A proposal trusted as several kinds is of the one it is trusted most as.
+    A proposal trusted as several kinds is of the one it is trusted most as, and
+    of the last one of KINDS among equals.
     """
     found = scanned.select(row_key, F.inline("mentions"))
     spans = found.where(~F.col("seed")).join(trusted_identifiers(found), ["kind", "identifier"])
@@ -185,12 +190,15 @@ def mask(text: str | None, spans: list[dict] | None) -> str | None:
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with all personal data in ``text`` masked; rows and columns stay as they are."""
-    text_key = F.xxhash64("text")
-    scanned = materialize(add_mentions(docs.select("text")).select(text_key.alias("_text"), "mentions")
+    """``docs`` with all personal data in ``text`` masked; rows and columns stay as they are.
+
+    Null and empty texts stay null and empty.
+    """
+    text_key, key, spans_col = F.xxhash64("text"), free_name(docs, "_text"), free_name(docs, "learnt")
+    scanned = materialize(add_mentions(docs.select("text")).select(text_key.alias(key), "mentions")
                           .where(F.size("mentions") > 0), "mentions")
-    learnt = learnt_spans(scanned, "_text")
-    masked = add_columns(docs.withColumn("_text", text_key).join(learnt, "_text", "left").drop("_text"), ["text", "learnt"],
+    learnt = learnt_spans(scanned, key).withColumnRenamed("learnt", spans_col)
+    masked = add_columns(docs.withColumn(key, text_key).join(learnt, key, "left").drop(key), ["text", spans_col],
                          lambda texts, spans: [list(map(mask, texts.to_pylist(), spans.to_pylist()))], "text string")
     return masked.select(*docs.columns)
 

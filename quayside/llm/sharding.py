@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import materialize, read_table
+from quayside.llm.tables import free_name, materialize, read_table
 
 SHARDS = 8
 # Jumps evaluated for every key; the few keys that need more go on from there.
@@ -43,16 +43,14 @@ def number_slots(sharded: DataFrame) -> DataFrame:
     Rows are counted per shard and input partition first, so no task orders a
     whole shard.  The input is written once, so that both passes see one order.
     """
-    placed = materialize(sharded.withColumn("_part", F.spark_partition_id())
-                         .withColumn("_row", F.monotonically_increasing_id()), "shards")
-    piece = ["shard", "_part"]
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy(*piece).agg(F.count(F.lit(1)).alias("_rows")).select(
-        *piece, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(*piece).orderBy("_row"))
-    return (placed.withColumn("_within", within).join(starts, piece)
-            .withColumn("slot", F.col("_start") + F.col("_within") - 1)
-            .drop("_part", "_row", "_within", "_start"))
+    part, row, rows, start, within = (free_name(sharded, name) for name in ("_part", "_row", "_rows", "_start", "_within"))
+    placed = materialize(sharded.withColumn(part, F.spark_partition_id()).withColumn(row, F.monotonically_increasing_id()), "shards")
+    piece = ["shard", part]
+    before = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(*piece).agg(F.count(F.lit(1)).alias(rows)).select(
+        *piece, F.coalesce(F.sum(rows).over(before), F.lit(0)).alias(start))
+    return (placed.withColumn(within, F.row_number().over(Window.partitionBy(*piece).orderBy(row))).join(starts, piece)
+            .withColumn("slot", F.col(start) + F.col(within) - 1).drop(part, row, within, start))
 
 
 def write_shards(df: DataFrame, path: str, key_col: str, shards: int = SHARDS) -> None:

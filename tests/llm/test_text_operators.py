@@ -94,6 +94,13 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
         assert max(Counter(old for old, _ in rows).values()) < 1.5 * 20_000 / n
 
 
+def test_columns_named_like_helpers_stay(spark):
+    rows = spark.createDataFrame([(1, "call +1 (555) 123-4567", "a", "b")], "doc_id long, text string, _text string, learnt string")
+    assert tuple(personal_data.mask_documents(rows).first()) == (1, "call [PHONE]", "a", "b")
+    assert sharding.number_slots(spark.range(1).selectExpr("0 shard", "7 _part", "8 _rows")).first().asDict() == {
+        "shard": 0, "_part": 7, "_rows": 8, "slot": 0}
+
+
 def test_slots_have_no_gaps(spark):
     rows = sharding.number_slots(spark.range(0, 1000, 1, 7).selectExpr("id", "int(id % 3) shard")).collect()
     for shard in range(3):
@@ -195,6 +202,13 @@ def test_main_text_of_a_page():
     assert page_text.extract("<p>cut <b>off<di", {"p": 0.0, "b": 0.0}) == "cut off"
 
 
+def test_forms_are_left_out_unless_they_hold_the_content():
+    text = "one two three four five six seven eight"
+    assert page_text.extract(f"<body><form action=/page/><p>{text}</p><input name=q></form></body>", {}) == text
+    assert page_text.extract(f"<form action=/search/>Search here <input></form><p>{text}</p>", {}) == text
+    assert page_text.extract(f"<p>{text}<br/>next<img alt='a b'/> <div <p>last</p>", dict.fromkeys(["p", "br", "img"], 0.0)) == f"{text} next last"
+
+
 def test_head_without_closing_tag_ends_at_the_content():
     for start in ("<body><p>", "<p>", "<body>", ""):
         assert page_text.extract(f"<html><head><meta charset=utf-8><title>T</title>\n{start}Some text here", {}) == "Some text here"
