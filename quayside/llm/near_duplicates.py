@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import add_columns, join_spread, materialize, read_table
+from quayside.llm.tables import add_columns, join_spread, map_batches, materialize, read_table
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
@@ -44,7 +44,7 @@ MAX_MISSED = 3e-5
 SKETCH_BITS = 2048
 HUBS = 6
 CELL_ROWS = 128
-PAIRS_AT_ONCE = 200_000
+PAIRS_AT_ONCE = 50_000
 
 # Shingles are counted in so many buckets to tell rare ones from common ones.
 COUNT_BUCKETS = 1 << 18
@@ -234,7 +234,7 @@ def _bucket_counts(full: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
 
-    found = full.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    found = map_batches(full.select("shingles"), count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNT_BUCKETS, np.int64)
     counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
     return counts
@@ -347,9 +347,9 @@ def _confirm(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     # Many pairs can share their first set, as the hub of a large group does.
-    return (join_spread(materialize(pairs, "pairs"), full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a", "b")
-            .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long"))
+    rows = (join_spread(materialize(pairs, "pairs"), full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a", "b")
+            .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    return map_batches(rows.select("a", "b", "set_a", "set_b"), similar, "a long, b long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -404,8 +404,8 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(_confirm(_hub_pairs(members), full, min_percent), "hub-links")
     groups = connected(links)
     cells = _cells(_part_crowds(members, groups, full, min_percent), groups, sets)
-    near = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
-        lambda batches: _near_pairs(batches, min_percent), "a long, b long").distinct()
+    near = map_batches(cells.repartition("cell").sortWithinPartitions("cell"), lambda batches: _near_pairs(batches, min_percent),
+                       "a long, b long").distinct()
     groups = connected(links.union(_confirm(near, full, min_percent)).union(copies))
     return (described.join(groups, described["doc_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

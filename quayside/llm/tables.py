@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -73,6 +74,21 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, ROWS_AT_ONCE)
 
 
+def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` whose workers give freed memory back when a task ends.
+
+    Workers outlive their tasks, and would keep that memory from the stages that follow.
+    """
+
+    def run_and_release(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+            trim(0)
+
+    return df.mapInArrow(run_and_release, schema)
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], new_columns: str) -> DataFrame:
     """``df`` with columns computed from the ``inputs`` columns, batch by batch.
 
@@ -95,7 +111,5 @@ def add_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Seq
             results = compute(*(batch.column(i) for i in places))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(results, arrow_types)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *arrays], names=all_names)
-        # Workers outlive their tasks, and would keep freed memory from the stages that follow.
-        pa.default_memory_pool().release_unused()
 
-    return df.mapInArrow(run, StructType([*kept, *added]))
+    return map_batches(df, run, StructType([*kept, *added]))
