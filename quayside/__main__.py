@@ -78,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
         _print_rows(throughput(frame).orderBy("pipeline"))
     else:
         from quayside.operators.profile import profile_columns
-        _print_rows(profile_columns(spark.read.parquet(args.path)))
+        from quayside.sources.files import read_parquet
+        _print_rows(profile_columns(read_parquet(spark, args.path)))
     return 0
 
 

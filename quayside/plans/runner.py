@@ -48,6 +48,8 @@ log = logging.getLogger("quayside.runner")
 
 SOURCE_KINDS = ("parquet", "partitioned_parquet", "csv", "jdbc", "query", "frame")
 TARGET_KINDS = ("parquet", "csv", "jdbc")
+# How the rows of file targets are written and read.
+FILES = {"parquet": pq.ParquetFiles, "csv": csv_sink.CsvFiles}
 MODES = ("overwrite", "append", "upsert")
 MAX_SAMPLE_ROWS = 100_000
 
@@ -151,9 +153,7 @@ def _existing_schema(spark: SparkSession, target: Target) -> StructType | None:
     if target.kind in ("parquet", "csv"):
         if not pq.target_exists(spark, target.path):
             return None
-        if target.kind == "csv":
-            return spark.read.options(**csv_sink.CSV_OPTIONS).option("inferSchema", "false").csv(target.path).schema
-        schema = pq.read_table(spark, target.path).schema
+        schema = pq.read_table(spark, target.path, FILES[target.kind]).schema
         if target.partition_by:
             schema = StructType([f for f in schema.fields if f.name not in target.partition_by])
         return schema
@@ -179,6 +179,7 @@ def _with_partitions(df: DataFrame, target: Target) -> DataFrame:
 def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, plan: SchemaPlan,
            mode: str, batch_name: str, key: str | None, hooks: PublishHooks, scratch: list[str]) -> None:
     parts = list(target.partition_by) if target.partition_by else None
+    files = FILES.get(target.kind)
     if mode in ("overwrite", "append"):
         aligned = _with_partitions(align_to_schema(batch, plan.out_schema), target)
         if target.kind == "parquet" and target.options.get("versioned"):
@@ -187,13 +188,11 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
             hooks.fire_before(target.path)
             versioned.write_version(aligned, target.path, target.compression)
             hooks.fire_after(target.path)
-        elif target.kind == "parquet":
+        elif target.kind in FILES:
             if mode == "overwrite":
-                pq.write_overwrite(aligned, target.path, target.compression, parts, hooks)
+                pq.write_overwrite(aligned, target.path, target.compression, parts, hooks, files)
             else:
-                pq.write_append(aligned, target.path, target.compression, batch_name, parts, hooks)
-        elif target.kind == "csv":
-            csv_sink.write_csv(aligned, target.path, mode, hooks)
+                pq.write_append(aligned, target.path, target.compression, batch_name, parts, hooks, files)
         else:
             # A database write takes more than one pass (value checks, then the
             # parallel insert): materialise the batch first so the observed
@@ -214,21 +213,19 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     scratch.append(staged_batch)
     batch.write.mode("overwrite").parquet(staged_batch)
     staged = spark.read.parquet(staged_batch)
-    top = top_per_key(staged, keys, rank_by, join_keys=target.kind == "parquet")
+    top = top_per_key(staged, keys, rank_by, join_keys=target.kind in FILES)
     if target.kind == "jdbc":
         jdbc_sink.write_table(align_to_schema(top, plan.out_schema), target.url, target.table, "upsert",
                               plan, keys=keys, hooks=hooks, **target.options)
         return
-    if target.kind != "parquet":
-        raise LoadError("upsert needs a parquet or jdbc target")
     exists = pq.target_exists(spark, target.path)
-    old = pq.read_table(spark, target.path) if exists else None
+    old = pq.read_table(spark, target.path, files) if exists else None
     keep = None
     if target.keep_higher_ranked and rank_by:
         keep = {"keep_higher": rank_columns(staged, keys, rank_by), "rank_by": rank_by}
     if not parts:
         pq.write_overwrite(merge_into(old, top, keys, plan.out_schema, **(keep or {})), target.path,
-                           target.compression, None, hooks)
+                           target.compression, None, hooks, files)
         return
     top_p = _with_partitions(top, target)
     out_schema = StructType(list(plan.out_schema.fields)
@@ -243,7 +240,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
     affected = [tuple(r) for r in receiving.distinct().collect()]
     old_part = None if old is None else old.where(pq.partition_filter(parts, affected))
     merged = merge_into(old_part, top_p, keys, out_schema, **(keep or {}))
-    pq.write_partitions(merged, target.path, parts, affected, target.compression, hooks)
+    pq.write_partitions(merged, target.path, parts, affected, target.compression, hooks, files)
 
 
 def run_load(spark: SparkSession, name: str, source: Source, target: Target,

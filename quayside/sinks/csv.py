@@ -11,14 +11,11 @@ line breaks) and maps the quoted-empty marker back to the empty string.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
-from quayside.sinks import fs
-from quayside.sinks.parquet import PublishHooks, replace_path
+from quayside.sinks.parquet import DATA, PublishHooks, read_manifest, read_table, write_append, write_overwrite
 
 CSV_OPTIONS = {
     "header": "true",
@@ -56,37 +53,54 @@ def csv_schema(schema: StructType) -> StructType:
     return StructType(fields)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", hooks: PublishHooks | None = None) -> None:
-    """Write a CSV target; overwrite is staged and swapped in."""
-    spark = df.sparkSession
-    encoded = encode_for_csv(df)
-    hooks = hooks or PublishHooks()
+class CsvFiles:
+    """Rows as CSV files; the table's schema, kept in its manifest, brings every value back in its type."""
+
+    @staticmethod
+    def write(df: DataFrame, folder: str, codec: str, partition_by: list[str]) -> None:
+        encode_for_csv(df).write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(folder)
+
+    @staticmethod
+    def read(spark: SparkSession, base: str, folders: list[str], schema: StructType) -> DataFrame:
+        encoded = _read_encoded(spark.read.option("basePath", base), folders, csv_schema(schema))
+        return encoded.select(*[_decoded(f.name, f.dataType).alias(f.name) for f in schema.fields])
+
+    @staticmethod
+    def read_plain(spark: SparkSession, path: str) -> DataFrame:
+        """Plain files with a header; every column is text."""
+        names = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path).schema
+        return _read_encoded(spark.read, [path], names)
+
+
+def _decoded(name: str, dtype: DataType) -> Column:
+    if isinstance(dtype, (ArrayType, StructType, MapType)):
+        return F.from_json(F.col(f"`{name}`"), dtype)
+    return F.unbase64(F.col(f"`{name}`")) if isinstance(dtype, BinaryType) else F.col(f"`{name}`")
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", hooks: PublishHooks | None = None, batch_name: str | None = None) -> None:
+    """Write a CSV target, published in one step like every file target."""
     if mode == "overwrite":
-        staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
-        encoded.write.options(**CSV_OPTIONS).mode("overwrite").csv(staging)
-        hooks.fire_before(staging)
-        replace_path(spark, staging, path)
+        write_overwrite(df, path, hooks=hooks, files=CsvFiles)
     elif mode == "append":
-        hooks.fire_before(path)
-        encoded.write.options(**CSV_OPTIONS).mode("append").csv(path)
+        write_append(df, path, batch_name=batch_name, hooks=hooks, files=CsvFiles)
     else:
         raise ValueError(f"CSV targets support overwrite and append, not {mode!r}")
-    hooks.fire_after(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, decode_binary: list[str] | None = None) -> DataFrame:
-    """Read a CSV target written by ``write_csv`` with the given (encoded) schema."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-           .option("emptyValue", _EMPTY_MARK).schema(schema).csv(path))
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, StringType):
-            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
-            if decode_binary and f.name in decode_binary:
-                c = F.unbase64(c)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+def _read_encoded(reader: DataFrameReader, folders: list[str], schema: StructType) -> DataFrame:
+    raw = reader.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY_MARK).schema(schema).csv(folders)
+    return raw.select(*[(F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+                         if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, decode_binary: list[str] | None = None) -> DataFrame:
+    """A CSV target in its stored types, or its encoded text under the given schema of ``csv_schema``."""
+    if schema is None:
+        return read_table(spark, path, CsvFiles)
+    base = f"{path.rstrip('/')}/{DATA}"
+    encoded = _read_encoded(spark.read, [f"{base}/{folder}" for folder in read_manifest(spark, path).folders], schema)
+    return encoded.select(*[(F.unbase64(f"`{c}`") if c in (decode_binary or []) else F.col(f"`{c}`")).alias(c) for c in schema.names])
 
 
 def binary_columns(schema: StructType) -> list[str]:

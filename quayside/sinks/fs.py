@@ -57,6 +57,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of each visible file directly in a folder."""
+    fs, p = _path(spark, path)
+    return [int(st.getLen()) for st in fs.listStatus(p) if st.isFile() and not str(st.getPath().getName()).startswith(("_", "."))]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _path(spark, path)
     out = fs.create(p, True)

@@ -1,21 +1,20 @@
-"""Parquet targets: overwrite, append and upsert, always staged before publish.
-
-* overwrite - the frame is written to a hidden staging folder next to the
-  target, then swapped in by two renames.  The renames are written down first,
-  so a process that dies between them loses nothing: the next reader or writer
-  finishes them.
-* append - the batch is staged, then its files are moved into the target under
-  names derived from the batch name.  A replayed batch (same name) adds only
-  the rows its earlier attempt did not publish, so a crash between publish and
-  saving the mark never loads rows twice.
-* upsert - the new target is computed from the old one and the batch (a
-  full outer join on the key), staged, then swapped in.  On a partitioned
-  target only the partitions that hold batch keys or receive batch rows are
-  rewritten; a key may move between partitions.
-
-The table schema is kept in ``_schema.json`` beside the data and widened
-before new files appear; columns added by schema evolution read NULL in older
-files.
+"""File targets: overwrite, append and upsert, each published in one step.
+
+Every load writes its rows into a new folder under ``_data``.  The file
+``_manifest.json`` beside it lists the folders that make up the table, with the
+table's schema.  A load becomes visible, whole, when it replaces that one small
+file.  Until then readers see the last finished load, and a process that dies
+leaves nothing behind but a folder that no manifest names.  Readers change nothing.
+
+* overwrite - the manifest lists only the new folder.
+* append - the new folder joins the others.  A batch can have a name: if one of
+  that name was published before, only the rows it did not hold are added, so a
+  crash between publishing and saving the mark never loads rows twice.
+* upsert - on a partitioned target only the partitions that hold batch keys or
+  receive batch rows are replaced; the others' folders are neither read nor changed.
+
+No file is moved or renamed, so the work on the driver does not grow with the
+number of files, and object stores need no atomic rename of folders.
 """
 
 from __future__ import annotations
@@ -23,17 +22,21 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.sinks import fs
+from quayside.sources.object_store import is_object_store
 
 CODECS = ("zstd", "snappy", "gzip", "none")
 DEFAULT_CODEC = "zstd"
+MANIFEST = "_manifest.json"
+DATA = "_data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -71,217 +74,209 @@ class WriteOutcome:
     partitions_rewritten: list = field(default_factory=list)
 
 
-SCHEMA_FILE = "_schema.json"
+@dataclass(frozen=True)
+class Manifest:
+    """What makes up a table: its schema and live folders, relative to ``_data``."""
 
+    schema: StructType
+    folders: list[str]
+    partition_by: list[str] = field(default_factory=list)
 
-def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The table schema kept next to the data, if the table has one."""
-    text = fs.read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}") if fs.is_dir(spark, path) else None
-    return StructType.fromJson(json.loads(text)) if text else None
+    def values(self, folder: str) -> tuple:
+        """The partition values of a folder as text, None for NULL."""
+        found = (unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:])
+        return tuple(None if value == _NULL_PARTITION else value for value in found)
 
 
-def _write_schema(spark: SparkSession, root: str, schema: StructType) -> None:
-    fs.write_text(spark, f"{root.rstrip('/')}/{SCHEMA_FILE}", schema.json())
+def read_manifest(spark: SparkSession, path: str) -> Manifest | None:
+    text = fs.read_text(spark, f"{path.rstrip('/')}/{MANIFEST}") if fs.is_dir(spark, path) else None
+    if not text:
+        return None
+    found = json.loads(text)
+    return Manifest(StructType.fromJson(found["schema"]), found["folders"], found["partition_by"])
 
 
-def _widened(old: StructType | None, new: StructType) -> StructType:
-    """``old``'s columns in order, then columns only ``new`` has."""
-    if old is None:
-        return new
-    have = set(old.names)
-    return StructType(list(old.fields) + [f for f in new.fields if f.name not in have])
+def _publish(spark: SparkSession, path: str, manifest: Manifest) -> None:
+    text = json.dumps({"schema": manifest.schema.jsonValue(), "folders": manifest.folders, "partition_by": manifest.partition_by})
+    # An object store shows a new object only when it is complete; elsewhere a rename does the same.
+    write = fs.write_text if is_object_store(path) else fs.replace_text
+    write(spark, f"{path.rstrip('/')}/{MANIFEST}", text)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet target written by this module.
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier loads, and of loads that died, that the table no longer needs."""
+    manifest = read_manifest(spark, path)
+    live = {folder.split("/")[0] for folder in manifest.folders} if manifest else set()
+    return [f"{path.rstrip('/')}/{DATA}/{name}" for name in fs.list_names(spark, f"{path.rstrip('/')}/{DATA}") if name not in live]
 
-    The stored table schema spares reading every file footer on each run;
-    files written before a column was added read NULL there.  Tables without
-    a stored schema fall back to merging the footers' schemas.
-    """
-    finish_swap(spark, path)
-    schema = stored_schema(spark, path)
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.option("mergeSchema", "true").parquet(path)
 
+class ParquetFiles:
+    """How the rows of a target are written to folders and read again."""
 
-def target_exists(spark: SparkSession, path: str) -> bool:
-    finish_swap(spark, path)
-    return fs.is_dir(spark, path) and fs.has_data_files(spark, path) or \
-        (fs.exists(spark, path) and not fs.is_dir(spark, path))
+    @staticmethod
+    def write(df: DataFrame, folder: str, codec: str, partition_by: list[str]) -> None:
+        df.write.option("compression", codec).partitionBy(*partition_by).parquet(folder)
+
+    @staticmethod
+    def read(spark: SparkSession, base: str, folders: list[str], schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", base).parquet(*folders)
 
+    @staticmethod
+    def read_plain(spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.option("mergeSchema", "true").parquet(path)
 
-def _stage(df: DataFrame, staging: str, codec: str, partition_by: list[str] | None) -> None:
-    writer = df.write.mode("overwrite").option("compression", codec)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
 
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The table schema, if a load of this library wrote the table."""
+    manifest = read_manifest(spark, path)
+    return manifest.schema if manifest else None
 
-def _journal(target: str) -> str:
-    return fs.sibling(target, "swap")
 
+def _widened(old: StructType, new: StructType) -> StructType:
+    """``old``'s columns in order, then columns only ``new`` has."""
+    have = set(old.names)
+    return StructType(list(old.fields) + [f for f in new.fields if f.name not in have])
 
-def swap(spark: SparkSession, target: str, moves: list[tuple[str | None, str]]) -> None:
-    """Put each staged folder in the place of a live one, all or nothing.
 
-    The moves are written down first.  If the process dies among them, the next
-    use of ``target`` through this module finishes them.  What was live before
-    stays beside the target in hidden folders for a retention job.
+def _read_folders(spark: SparkSession, path: str, manifest: Manifest, folders: list[str], files=ParquetFiles) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], manifest.schema)
+    base = f"{path.rstrip('/')}/{DATA}"
+    return files.read(spark, base, [f"{base}/{folder}" for folder in folders], manifest.schema).select(*[f"`{c}`" for c in manifest.schema.names])
+
+
+def read_table(spark: SparkSession, path: str, files=ParquetFiles) -> DataFrame:
+    """The table as the last finished load left it; columns added later read NULL in older rows.
+
+    Plain files that this library did not write are read as they are.
     """
-    tag = uuid.uuid4().hex[:8]
-    steps = [[staged, live, fs.sibling(target, f"old-{tag}-{i}")] for i, (staged, live) in enumerate(moves)]
-    fs.replace_text(spark, _journal(target), json.dumps({"tag": tag, "steps": steps}))
-    finish_swap(spark, target)
+    manifest = read_manifest(spark, path)
+    return files.read_plain(spark, path) if manifest is None else _read_folders(spark, path, manifest, manifest.folders, files)
 
 
-def finish_swap(spark: SparkSession, target: str) -> None:
-    """Carry out the written moves of an interrupted swap; does nothing without one."""
-    text = fs.read_text(spark, _journal(target))
-    if not text:
-        return
-    for staged, live, old in json.loads(text)["steps"]:
-        if staged is None or fs.exists(spark, staged):
-            if fs.exists(spark, live) and not fs.exists(spark, old):
-                _move(spark, live, old)
-            if staged is not None:
-                _move(spark, staged, live)
-    fs.replace_text(spark, _journal(target), "")
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename, or find that another process finishing the same swap did it."""
-    try:
-        fs.rename(spark, source, target)
-    except Exception:
-        if fs.exists(spark, source):
-            raise
+def target_exists(spark: SparkSession, path: str) -> bool:
+    if not fs.is_dir(spark, path):
+        return fs.exists(spark, path)
+    return read_manifest(spark, path) is not None or fs.has_data_files(spark, path)
 
 
-def replace_path(spark: SparkSession, staged: str, target: str) -> None:
-    """Put ``staged`` in the place of ``target``, finishing any earlier swap first."""
-    finish_swap(spark, target)
-    swap(spark, target, [(staged, target)])
+def batch_token(name: str) -> str:
+    """File-name-safe token identifying a published batch."""
+    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
 
 
-def write_overwrite(df: DataFrame, path: str, compression: str | None = None,
-                    partition_by: list[str] | None = None,
-                    hooks: PublishHooks | None = None) -> WriteOutcome:
-    spark = df.sparkSession
-    codec = check_codec(compression)
-    staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
+def _partition_folders(spark: SparkSession, root: str, folder: str, depth: int) -> list[str]:
+    if not depth:
+        return [folder]
+    return [found for name in fs.list_names(spark, f"{root}/{folder}") if "=" in name
+            for found in _partition_folders(spark, root, f"{folder}/{name}", depth - 1)]
+
+
+def _write_folder(df: DataFrame, path: str, token: str, codec: str, partition_by: list[str], files) -> list[str]:
+    """Write rows to a new folder; the folders to list for them, one for each partition."""
+    spark, root = df.sparkSession, f"{path.rstrip('/')}/{DATA}"
+    folder = f"__load=b{token}-{uuid.uuid4().hex[:8]}"
     try:
-        _stage(df, staging, codec, partition_by)
-        _write_schema(spark, staging, df.schema)
-        (hooks or PublishHooks()).fire_before(staging)
-        replace_path(spark, staging, path)
+        files.write(df, f"{root}/{folder}", codec, partition_by)
     except Exception:
-        # Unless a started swap still needs it, drop the copy this call staged.
-        if not fs.read_text(spark, _journal(path)):
-            fs.delete(spark, staging)
+        fs.delete(spark, f"{root}/{folder}")
         raise
-    (hooks or PublishHooks()).fire_after(path)
-    return WriteOutcome(path, "overwrite")
+    return _partition_folders(spark, root, folder, len(partition_by))
 
 
-def batch_token(name: str) -> str:
-    """File-name-safe token identifying a published batch."""
-    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
+def _current(spark: SparkSession, path: str, codec: str, partition_by: list[str], files) -> Manifest | None:
+    """The manifest to build on.  Plain files that stand there without one are taken over as a first load."""
+    manifest = read_manifest(spark, path)
+    if manifest is None and target_exists(spark, path):
+        plain = files.read_plain(spark, path)
+        manifest = Manifest(plain.schema, _write_folder(plain, path, batch_token(""), codec, partition_by, files), partition_by)
+    return manifest
+
+
+def write_overwrite(df: DataFrame, path: str, compression: str | None = None, partition_by: list[str] | None = None,
+                    hooks: PublishHooks | None = None, files=ParquetFiles) -> WriteOutcome:
+    spark, hooks, parts = df.sparkSession, hooks or PublishHooks(), partition_by or []
+    codec = check_codec(compression)
+    folders = _write_folder(df, path, batch_token(uuid.uuid4().hex), codec, parts, files)
+    hooks.fire_before(path)
+    _publish(spark, path, Manifest(df.schema, folders, parts))
+    hooks.fire_after(path)
+    return WriteOutcome(path, "overwrite")
 
 
-def _data_files(spark: SparkSession, root: str, rel: str = "") -> list[str]:
-    """Visible data files under ``root`` (recursing into partition folders)."""
-    out = []
-    here = f"{root}/{rel}" if rel else root
-    for name in fs.list_names(spark, here):
-        if name.startswith(("_", ".")):
-            continue
-        child = f"{rel}/{name}" if rel else name
-        if fs.is_dir(spark, f"{root}/{child}"):
-            out.extend(_data_files(spark, root, child))
-        else:
-            out.append(child)
-    return out
-
-
-def write_append(df: DataFrame, path: str, compression: str | None = None,
-                 batch_name: str | None = None, partition_by: list[str] | None = None,
-                 hooks: PublishHooks | None = None) -> WriteOutcome:
+def write_append(df: DataFrame, path: str, compression: str | None = None, batch_name: str | None = None,
+                 partition_by: list[str] | None = None, hooks: PublishHooks | None = None, files=ParquetFiles) -> WriteOutcome:
     """Append a batch exactly once under its name.
 
-    When files of a batch with the same name are already in the target (an
-    earlier attempt published them and died before recording it), only the
-    rows they do not hold yet are added, as a multiset: replaying a batch never
-    duplicates rows, and nothing already published is removed.
+    If a batch of that name is in the table, only the rows it does not hold are
+    added, as a multiset: replaying a batch never duplicates rows, and nothing
+    published earlier is removed.
     """
-    spark = df.sparkSession
-    codec = check_codec(compression)
-    token = batch_token(batch_name or uuid.uuid4().hex)
-    finish_swap(spark, path)
-    prefix = f"part-b{token}-"
-    earlier = [rel for rel in _data_files(spark, path) if rel.rsplit("/", 1)[-1].startswith(prefix)] \
-        if fs.exists(spark, path) else []
-    staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
-    _stage(df, staging, codec, partition_by)
+    spark, hooks = df.sparkSession, hooks or PublishHooks()
+    codec, token = check_codec(compression), batch_token(batch_name or uuid.uuid4().hex)
+    old = _current(spark, path, codec, partition_by or [], files)
+    parts = old.partition_by if old else partition_by or []
+    folders = _write_folder(df, path, token, codec, parts, files)
+    earlier = [folder for folder in old.folders if folder.startswith(f"__load=b{token}-")] if old else []
     if earlier:
-        # Difference against the earlier attempt, taken from the staged batch
-        # so the batch itself is computed (and measured) exactly once.
-        reader = spark.read.schema(df.schema).option("basePath", path)
-        published = reader.parquet(*[f"{path}/{rel}" for rel in earlier])
-        staged = spark.read.schema(df.schema).option("basePath", staging).parquet(staging)
-        remaining = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
-        _stage(staged.exceptAll(published), remaining, codec, partition_by)
-        fs.delete(spark, staging)
-        staging = remaining
-    (hooks or PublishHooks()).fire_before(staging)
-    _publish_schema(spark, path, df.schema)
-    attempt = uuid.uuid4().hex[:6]
-    for n, rel in enumerate(_data_files(spark, staging)):
-        folder, _, name = rel.rpartition("/")
-        ext = name[name.find("."):] if "." in name else ""
-        file_name = f"{prefix}{attempt}-{n:05d}{ext}"
-        fs.rename(spark, f"{staging}/{rel}", f"{path}/{folder}/{file_name}" if folder else f"{path}/{file_name}")
-    fs.delete(spark, staging)
-    (hooks or PublishHooks()).fire_after(path)
+        # Taken from the written batch, so that the batch itself is computed and measured once.
+        written = Manifest(df.schema, folders, parts)
+        added = _read_folders(spark, path, written, folders, files).exceptAll(_read_folders(spark, path, written, earlier, files))
+        folders = _write_folder(added, path, token, codec, parts, files)
+    hooks.fire_before(path)
+    _publish(spark, path, Manifest(_widened(old.schema, df.schema), old.folders + folders, parts) if old else Manifest(df.schema, folders, parts))
+    hooks.fire_after(path)
     return WriteOutcome(path, "append")
 
 
-def _publish_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Widen the stored table schema before new files become visible, so a
-    reader never meets a column the schema lacks."""
-    fs.mkdirs(spark, path)
-    old = stored_schema(spark, path)
-    if old is None and target_exists(spark, path):
-        old = spark.read.option("mergeSchema", "true").parquet(path).schema
-    _write_schema(spark, path, _widened(old, schema))
-
+def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str], affected: list[tuple], compression: str | None = None,
+                     hooks: PublishHooks | None = None, files=ParquetFiles) -> WriteOutcome:
+    """Replace exactly the ``affected`` partitions of a partitioned target with
+    ``new_rows`` (which must only hold rows of those partitions)."""
+    spark, hooks, codec = new_rows.sparkSession, hooks or PublishHooks(), check_codec(compression)
+    old = _current(spark, path, codec, partition_by, files)
+    folders = _write_folder(new_rows, path, batch_token(uuid.uuid4().hex), codec, partition_by, files)
+    hooks.fire_before(path)
+    replaced = {tuple(None if v is None else str(v) for v in values) for values in affected}
+    kept = [folder for folder in old.folders if old.values(folder) not in replaced] if old else []
+    _publish(spark, path, Manifest(_widened(old.schema, new_rows.schema) if old else new_rows.schema, kept + folders, partition_by))
+    hooks.fire_after(path)
+    return WriteOutcome(path, "upsert", partitions_rewritten=list(affected))
 
-def _partition_dir(columns: list[str], values: tuple) -> str:
-    parts = []
-    for c, v in zip(columns, values):
-        parts.append(f"{c}={_NULL_PARTITION if v is None else v}")
-    return "/".join(parts)
 
+def compact(spark: SparkSession, path: str, file_bytes: int = 512 << 20, hooks: PublishHooks | None = None, files=ParquetFiles) -> DataFrame:
+    """Merge small files, partition by partition; (partition, files, bytes, files_after) for each one that held several.
 
-def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str],
-                     affected: list[tuple], compression: str | None = None,
-                     hooks: PublishHooks | None = None) -> WriteOutcome:
-    """Replace exactly the ``affected`` partitions of a partitioned target with
-    ``new_rows`` (which must only hold rows of those partitions)."""
-    spark = new_rows.sparkSession
-    codec = check_codec(compression)
-    staging = fs.sibling(path, f"staging-{uuid.uuid4().hex[:8]}")
-    _stage(new_rows, staging, codec, partition_by)
-    (hooks or PublishHooks()).fire_before(staging)
-    finish_swap(spark, path)
-    _publish_schema(spark, path, new_rows.schema)
-    folders = [_partition_dir(partition_by, values) for values in affected]
-    swap(spark, path, [(staged if fs.exists(spark, staged := f"{staging}/{folder}") else None, f"{path}/{folder}")
-                       for folder in folders])
-    fs.delete(spark, staging)
+    A partition's rows are packed into files of about ``file_bytes``.  Partitions
+    that would not get fewer files stay as they are, so a second run changes
+    nothing.  The rows are counted again before the result is published.
+    """
+    report = "partition string, files int, bytes long, files_after int"
+    manifest = read_manifest(spark, path)
+    root = f"{path.rstrip('/')}/{DATA}"
+    sizes: dict[tuple, list[int]] = {}
+    for folder in manifest.folders if manifest else []:
+        sizes.setdefault(manifest.values(folder), []).extend(fs.file_sizes(spark, f"{root}/{folder}"))
+    small = {values: -(-sum(found) // file_bytes) for values, found in sizes.items() if -(-sum(found) // file_bytes) < len(found)}
+    if not small:
+        return spark.createDataFrame([], report)
+    crowded = [folder for folder in manifest.folders if manifest.values(folder) in small]
+    rows = _read_folders(spark, path, manifest, crowded, files)
+    # Rows of one partition go to as many tasks as it gets files.
+    key = F.concat_ws("/", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(_NULL_PARTITION)) for c in manifest.partition_by])
+    names = {values: "/".join(_NULL_PARTITION if v is None else v for v in values) for values in small}
+    parts = spark.createDataFrame([(names[values], n) for values, n in small.items()], "__key string, __files int")
+    dealt = (rows.withColumn("__key", key).join(F.broadcast(parts), "__key", "left")
+             .withColumn("__file", F.floor(F.rand(7) * F.coalesce("__files", F.lit(1))).cast("int")))
+    packed = dealt.repartition(sum(small.values()), "__key", "__file").select(*[f"`{c}`" for c in manifest.schema.names])
+    folders = _write_folder(packed, path, batch_token("compaction"), DEFAULT_CODEC, manifest.partition_by, files)
+    before, after = rows.count(), _read_folders(spark, path, manifest, folders, files).count()
+    if before != after:
+        raise RuntimeError(f"compaction of {path} wrote {after} of {before} rows; nothing was published")
+    (hooks or PublishHooks()).fire_before(path)
+    _publish(spark, path, replace(manifest, folders=[folder for folder in manifest.folders if folder not in set(crowded)] + folders))
     (hooks or PublishHooks()).fire_after(path)
-    return WriteOutcome(path, "upsert", partitions_rewritten=list(affected))
+    return spark.createDataFrame([(names[values], len(sizes[values]), sum(sizes[values]), n) for values, n in small.items()], report)
 
 
 def partition_filter(partition_by: list[str], affected: list[tuple]):

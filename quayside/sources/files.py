@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.sinks import parquet as pq
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
@@ -16,8 +18,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """All columns at a path: a file, a glob or a folder."""
-    return spark.read.parquet(path)
+    """All columns at a path: a file, a glob, a folder or a target of an earlier load."""
+    return pq.read_table(spark, path) if pq.read_manifest(spark, path) else spark.read.parquet(path)
 
 
 def read_partitioned(spark: SparkSession, root: str, partition_columns: list[str] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -67,6 +68,11 @@ def _record(history: RunHistory | None, name: str, rows, start: float) -> None:
         history.record(name, rows, time.perf_counter() - start, SUCCESS)
 
 
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the checkpoint; epochs count from 0 again in a new one."""
+    return json.loads(fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 def stream_append(spark: SparkSession, name: str, source_dir: str, schema: StructType, target: str,
                   checkpoint: str, history: RunHistory | None = None, trigger: Trigger | None = None,
                   compression: str = "zstd") -> StreamingQuery:
@@ -75,7 +81,7 @@ def stream_append(spark: SparkSession, name: str, source_dir: str, schema: Struc
         start = time.perf_counter()
         obs = Observation(f"{name}-{epoch_id}-{uuid.uuid4().hex[:6]}")
         pq.write_append(batch.observe(obs, F.count(F.lit(1)).alias("rows")), target, compression,
-                        batch_name=f"{name}|epoch|{epoch_id}")
+                        batch_name=f"{name}|{_checkpoint_id(spark, checkpoint)}|epoch|{epoch_id}")
         _record(history, name, int(obs.get["rows"]), start)
     return _start(_file_stream(spark, source_dir, schema, trigger or Trigger()), write, checkpoint,
                   trigger or Trigger())
