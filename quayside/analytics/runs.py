@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.earlier import add_earlier
+from quayside.functions.marks import value_literal
 from quayside.functions.columns import digits_only, strip_ws
 from quayside.sources.files import read_table
 
@@ -104,6 +106,22 @@ def stale_pipelines(configs: DataFrame, history: DataFrame, days: int = STALE_AF
                          F.coalesce(stale, F.lit(False)).alias("stale"))
 
 
+def run_gaps(history: DataFrame, times_usual: float = 3) -> DataFrame:
+    """Periods in which a pipeline did not run for over ``times_usual`` its usual interval.
+
+    The usual interval is the exact median between a pipeline's runs, whatever
+    their status.  A gap that lasts until the newest run of all pipelines is open:
+    it has no end.  A pipeline that ran once has no usual interval and no gaps.
+    """
+    runs = history.select("pipeline", F.col("timestamp").alias("gap_start")).distinct()
+    newest = value_literal(runs.agg(F.max("gap_start")).first()[0], history.schema["timestamp"].dataType)
+    spans = add_earlier(runs, ["pipeline"], "gap_start", F.col("gap_start"), "gap_end", later=True).withColumn(
+        "span", F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.coalesce("gap_end", newest)))
+    usual = spans.where("gap_end is not null").groupBy("pipeline").agg(F.median("span").alias("usual"))
+    return spans.join(usual, "pipeline").where(F.col("span") > times_usual * F.col("usual")).select(
+        "pipeline", "gap_start", "gap_end", (F.col("span") / 1e6).alias("gap_s"), (F.col("usual") / 1e6).alias("usual_s"))
+
+
 def run_history_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most recent recorded runs, newest first."""
     return recent_runs(read_table(spark, tables_dir, "run_history"))
@@ -124,6 +142,11 @@ def run_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duration_percentiles(read_table(spark, tables_dir, "run_history"))
 
 
+def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a load did not run for much longer than usual."""
+    return run_gaps(read_table(spark, tables_dir, "run_history"))
+
+
 def stale_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pipelines whose last success is old or missing, and unknown names."""
     return stale_pipelines(read_table(spark, tables_dir, "pipeline_configs"),
@@ -184,3 +207,13 @@ SELECT coalesce(n.pipeline, l.pipeline) AS pipeline,
          OR l.last_success < (SELECT t FROM ref) - INTERVAL 7 DAY) AS stale
 FROM names n FULL OUTER JOIN last l ON n.pipeline = l.pipeline
 """
+
+RUN_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT pipeline, timestamp FROM run_history),
+i AS (SELECT pipeline, timestamp AS gap_start, lead(timestamp) OVER (PARTITION BY pipeline ORDER BY timestamp) AS gap_end FROM t),
+u AS (SELECT pipeline, median(epoch_us(gap_end) - epoch_us(gap_start)) AS usual FROM i WHERE gap_end IS NOT NULL GROUP BY pipeline),
+s AS (SELECT i.pipeline, gap_start, gap_end, usual,
+             epoch_us(coalesce(gap_end, (SELECT max(timestamp) FROM run_history))) - epoch_us(gap_start) AS span
+      FROM i JOIN u ON i.pipeline = u.pipeline)
+SELECT pipeline, gap_start, gap_end, span / 1000000.0 AS gap_s, usual / 1000000.0 AS usual_s FROM s WHERE span > 3 * usual
+"""

@@ -26,9 +26,11 @@ from quayside.operators.incremental import incremental_filter, never_loaded
 from quayside.operators.merge import merge_into
 from quayside.operators.reconcile import canonical_frame
 from quayside.operators.schema import SchemaMismatchError, diff_schemas, refused_columns
+from quayside.operators.versions import version_history
 from quayside.plans.runner import RunOptions, Source, Target, run_load
 from quayside.plans.workspace import Workspace
 from quayside.sinks import fs
+from quayside.sinks.parquet import write_overwrite
 from quayside.sources.files import read_table
 from quayside.state.watermarks import WatermarkStore, read_marks
 
@@ -541,3 +543,31 @@ FROM s
 
 QUERY_SOURCE_COPY_SQL = ("SELECT customer_id, updated_at, monthly_charges FROM subscriber_feed "
                          "WHERE contract = 'Monthly'")
+
+
+def subscriber_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed as a history table: one row per version of a subscriber, with its period.
+
+    Changes without a change time go to the work area's ``quarantine``.
+    """
+    ws, feed = Workspace.fresh(spark, "subscriber-history"), _feed(spark, tables_dir)
+    write_overwrite(feed.where(F.col(CHANGE).isNull()), ws.path("quarantine"))
+    run_load(spark, "subscriber_history", Source("frame", frame=version_history(feed, KEY, CHANGE, ARRIVAL)),
+             Target("parquet", path=ws.path("target"), mode="overwrite"), ws.state, ws.history)
+    return ws.read("target")
+
+
+_ATTRIBUTES = ("gender", "senior_citizen", "tenure", "service_type", "contract", "monthly_charges", "total_charges", "payment_method",
+               "churn", "notes")
+SUBSCRIBER_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY landed_at DESC,
+         {", ".join(f"{c} DESC NULLS LAST" for c in _ATTRIBUTES)}) AS place
+  FROM subscriber_feed WHERE updated_at IS NOT NULL),
+c AS (
+  SELECT *, lag(customer_id) OVER w IS NULL OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _ATTRIBUTES)} AS opens
+  FROM r WHERE place = 1 WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at))
+SELECT customer_id, row_number() OVER v AS version, updated_at AS valid_from, lead(updated_at) OVER v AS valid_to,
+       lead(updated_at) OVER v IS NULL AS is_current, {", ".join(_ATTRIBUTES)}
+FROM c WHERE opens WINDOW v AS (PARTITION BY customer_id ORDER BY updated_at)
+"""

@@ -28,7 +28,7 @@ def read_partitioned(spark: SparkSession, root: str, partition_columns: list[str
     ``basePath`` pins discovery to the root so that reading a sub-folder still
     yields every partition column; filters on partition columns prune folders.
     """
-    df = spark.read.option("basePath", root).parquet(root)
+    df = pq.read_table(spark, root) if pq.read_manifest(spark, root) else spark.read.option("basePath", root).parquet(root)
     for c in partition_columns or []:
         if c in df.columns:
             df = df.withColumn(c, F.col(c).cast("int"))

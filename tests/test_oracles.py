@@ -10,6 +10,8 @@ CASES = {
     "run_history_recent": (runs.run_history_recent, runs.RECENT_RUNS_SQL),
     "run_throughput": (runs.run_throughput, runs.THROUGHPUT_SQL),
     "run_history_daily": (runs.run_history_daily, runs.DAILY_SUMMARY_SQL),
+    "history_gaps": (runs.history_gaps, runs.RUN_GAPS_SQL),
+    "subscriber_history_job": (feed.subscriber_history_job, feed.SUBSCRIBER_HISTORY_SQL),
     "stale_loads": (runs.stale_loads, runs.STALE_PIPELINES_SQL),
     "log_level_counts": (logs.log_level_counts, logs.LEVEL_COUNTS_SQL),
     "log_search": (logs.log_search, logs.SEARCH_SQL),
