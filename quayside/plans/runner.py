@@ -51,6 +51,7 @@ TARGET_KINDS = ("parquet", "csv", "jdbc")
 # How the rows of file targets are written and read.
 FILES = {"parquet": pq.ParquetFiles, "csv": csv_sink.CsvFiles}
 MODES = ("overwrite", "append", "upsert")
+NO_MARK = "none"
 MAX_SAMPLE_ROWS = 100_000
 
 
@@ -177,7 +178,8 @@ def _with_partitions(df: DataFrame, target: Target) -> DataFrame:
 
 
 def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, plan: SchemaPlan,
-           mode: str, batch_name: str, key: str | None, hooks: PublishHooks, scratch: list[str]) -> None:
+           mode: str, batch_name: str, key: str | None, hooks: PublishHooks, scratch: list[str],
+           loaded: Callable[[], jdbc_sink.Loaded | None]) -> None:
     parts = list(target.partition_by) if target.partition_by else None
     files = FILES.get(target.kind)
     if mode in ("overwrite", "append"):
@@ -201,7 +203,7 @@ def _write(spark: SparkSession, name: str, batch: DataFrame, target: Target, pla
             scratch.append(staged_batch)
             aligned.write.mode("overwrite").parquet(staged_batch)
             jdbc_sink.write_table(spark.read.parquet(staged_batch), target.url, target.table, mode, plan,
-                                  hooks=hooks, **target.options)
+                                  hooks=hooks, loaded=loaded() if mode == "append" else None, **target.options)
         return
     keys = parse_key_list(target.unique_key)
     if not keys:
@@ -273,6 +275,13 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
             stored = state.read(name)
             if stored is not None and stored.status == "unreadable":
                 raise StateError(f"stored mark of {name!r} cannot be read: {stored.text!r} ({stored.mark_type})")
+            if target.kind == "jdbc" and mode == "append":
+                reached = stored.text if stored is not None and stored.usable else NO_MARK
+                committed = jdbc_sink.last_load(spark, target.url, target.table, name, **target.options)
+                if committed is not None and committed.start == reached:
+                    # The last run died after its rows were committed and before its mark was saved.
+                    state.save(name, committed.mark, committed.mark_type)
+                    stored = state.read(name)
         old_mark = (mark_literal(stored.text, stored.mark_type, df.schema[key].dataType)
                     if stored is not None and stored.usable else None)
         if options.full_refresh and mode == "append":
@@ -304,12 +313,17 @@ def run_load(spark: SparkSession, name: str, source: Source, target: Target,
         if key:
             metrics.append(exact(F.max(F.col(f"`{key}`")), df.schema[key].dataType).alias("new_mark"))
         observed = batch.observe(obs, *metrics)
-        start_text = stored.text if stored is not None and stored.usable else "none"
+        start_text = stored.text if stored is not None and stored.usable else NO_MARK
         # Only an incremental batch can be replayed; any other load adds all its rows each time.
         batch_name = (f"{name}|{start_text}|{source.lookback_window or ''}|{mode}" if key and not options.full_refresh
                       else uuid.uuid4().hex)
         write_start = time.perf_counter()
-        _write(spark, name, observed, target, plan, mode, batch_name, key, hooks, scratch)
+
+        def loaded() -> jdbc_sink.Loaded | None:
+            mark = obs.get.get("new_mark") if key and not options.full_refresh else None
+            return None if mark is None else jdbc_sink.Loaded(name, start_text, mark_text(mark), mark_type_for(df.schema[key].dataType))
+
+        _write(spark, name, observed, target, plan, mode, batch_name, key, hooks, scratch, loaded)
         got = obs.get
         rows = int(got["rows"])
         new_mark = got.get("new_mark") if key else None

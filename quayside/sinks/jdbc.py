@@ -8,6 +8,10 @@ transaction on the driver's connection publishes it:
 * append    - add new columns, then ``INSERT INTO t (cols) SELECT cols`` by name;
 * upsert    - add new columns, then one ``MERGE`` on the key.
 
+Incremental appends note their mark in the table LEDGER, in the same transaction as
+their rows.  If a process dies before the mark is saved elsewhere, the next run
+finds it there and does not load those rows again.
+
 Readers see the table before or after, never between.  Lists and structs are
 stored as JSON text.  Values a database cannot hold (NaN or infinity in a
 database without them) fail the load before anything is written.
@@ -16,6 +20,7 @@ database without them) fail the load before anything is written.
 from __future__ import annotations
 
 import uuid
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +32,19 @@ from quayside.sinks.parquet import PublishHooks
 from quayside.sources.jdbc import _reader, quote_name, require_credentials
 
 
+LEDGER = "quayside_loads"
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """An incremental load of a pipeline: the mark it started from and the one it reached."""
+
+    pipeline: str
+    start: str
+    mark: str
+    mark_type: str
+
+
 class UnsupportedValueError(RuntimeError):
     pass
 
@@ -113,6 +131,41 @@ def table_schema(spark: SparkSession, url: str, table: str, user: str | None = N
         return None
 
 
+def last_load(spark: SparkSession, url: str, table: str, pipeline: str, user: str | None = None, password: str | None = None,
+              driver: str | None = None) -> Loaded | None:
+    """The pipeline's last load that was committed to ``table``, or None."""
+    if table_schema(spark, url, table, user, password, driver) is None:
+        return None
+    conn = _connection(spark, url, user, password)
+    try:
+        if not _has_ledger(conn):
+            return None
+        query = conn.prepareStatement(f"SELECT start_mark, mark, mark_type FROM {quote_name(LEDGER)} WHERE pipeline = ? AND target = ?")
+        query.setString(1, pipeline)
+        query.setString(2, table)
+        found = query.executeQuery()
+        return Loaded(pipeline, *(found.getString(i) for i in (1, 2, 3))) if found.next() else None
+    finally:
+        conn.close()
+
+
+def _has_ledger(conn) -> bool:
+    return conn.getMetaData().getTables(None, None, LEDGER, None).next()
+
+
+def _note_load(conn, table: str, loaded: Loaded) -> None:
+    """Replace the pipeline's row in the ledger, within the open transaction."""
+    if not _has_ledger(conn):
+        conn.createStatement().execute(f"CREATE TABLE {quote_name(LEDGER)} (target VARCHAR(250), pipeline VARCHAR(250), "
+                                       "start_mark VARCHAR(250), mark VARCHAR(250), mark_type VARCHAR(20))")
+    old = conn.prepareStatement(f"DELETE FROM {quote_name(LEDGER)} WHERE target = ? AND pipeline = ?")
+    new = conn.prepareStatement(f"INSERT INTO {quote_name(LEDGER)} (target, pipeline, start_mark, mark, mark_type) VALUES (?, ?, ?, ?, ?)")
+    for statement, values in ((old, (table, loaded.pipeline)), (new, (table, *astuple(loaded)))):
+        for i, value in enumerate(values, 1):
+            statement.setString(i, value)
+        statement.executeUpdate()
+
+
 def _create_sql(name: str, schema: StructType, flavour: str, keys: list[str] | None = None) -> str:
     cols = ", ".join(f"{quote_name(f.name)} {ddl_type(f.dataType, flavour, f.name in (keys or []))}"
                      for f in schema.fields)
@@ -127,8 +180,11 @@ def _rename_sql(src: str, dst: str, flavour: str) -> str:
 
 def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys: list[str] | None = None,
                 user: str | None = None, password: str | None = None, driver: str | None = None,
-                hooks: PublishHooks | None = None, batch_size: int = 10_000) -> None:
-    """Write ``df`` (already aligned to the target's columns) into ``table``."""
+                hooks: PublishHooks | None = None, batch_size: int = 10_000, loaded: Loaded | None = None) -> None:
+    """Write ``df`` (already aligned to the target's columns) into ``table``.
+
+    ``loaded`` is noted in the ledger together with the rows.
+    """
     spark = df.sparkSession
     flavour = dialect(url)
     require_credentials(url, {k: v for k, v in (("user", user), ("password", password)) if v})
@@ -169,6 +225,8 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
                 else:
                     raise ValueError(f"unsupported mode {mode!r}")
                 stmt.execute(f"DROP TABLE {quote_name(staging)}")
+            if loaded:
+                _note_load(conn, table, loaded)
             conn.commit()
         except Exception:
             conn.rollback()

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.schema import plan_schema
+from quayside.plans.runner import Source, Target, run_load
 from quayside.sinks import fs
 from quayside.sinks import jdbc as jdbc_sink
 from quayside.sinks import parquet as pq
+from quayside.sinks.parquet import PublishHooks
 from quayside.sources.jdbc import read_jdbc, user_tables
 from quayside.streaming.loads import Trigger, read_current, stream_append, stream_level_counts, stream_upsert
 
@@ -35,6 +37,33 @@ def test_overwrite_append_by_name_and_merge(spark):
     assert got["a"] == ("a", 9, "z", None) and len(got) == 3
 
 
+def test_an_append_that_died_after_its_commit_is_not_repeated(spark, ws):
+    url, rows = _url(), spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, s string")
+    more = rows.union(spark.createDataFrame([(3, "c"), (3, "c")], rows.schema))
+    jdbc_sink.write_table(rows.limit(0), url, "t", "overwrite")
+
+    def load(frame, name="p", hooks=None):
+        return run_load(spark, name, Source("frame", frame=frame, incremental_key="k"), Target("jdbc", url=url, table="t"), ws.state, ws.history, hooks=hooks)
+
+    def die(_):
+        raise RuntimeError("died")
+
+    for hooks in (PublishHooks(before_publish=die), PublishHooks(after_publish=die)):
+        with pytest.raises(RuntimeError, match="died"):
+            load(rows, hooks=hooks)
+    assert load(more).rows == 2 and load(more).rows == 0  # only what came since the commit
+    assert sorted(r.k for r in jdbc_sink.read_table(spark, url, "t").collect()) == [1, 2, 3, 3]
+    assert load(rows, name="other").rows == 2  # each pipeline has its own marks
+
+
+def test_two_streams_of_one_name_both_append_all_rows(spark, ws):
+    rows = spark.range(5)
+    rows.write.parquet(ws.path("in"))
+    for checkpoint in ("c1", "c2"):
+        stream_append(spark, "s", ws.path("in"), rows.schema, ws.path("t"), ws.path(checkpoint))
+    assert pq.read_table(spark, ws.path("t")).count() == 10
+
+
 def test_special_floats_fail_the_load_before_writing(spark):
     url = _url()
     df = spark.createDataFrame([(1, float("nan"))], "id bigint, f double")
