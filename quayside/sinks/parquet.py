@@ -96,7 +96,8 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest | None:
     return Manifest(StructType.fromJson(found["schema"]), found["folders"], found["partition_by"])
 
 
-def _publish(spark: SparkSession, path: str, manifest: Manifest) -> None:
+def publish(spark: SparkSession, path: str, manifest: Manifest) -> None:
+    """Make the listed folders the table, in one step."""
     text = json.dumps({"schema": manifest.schema.jsonValue(), "folders": manifest.folders, "partition_by": manifest.partition_by})
     # An object store shows a new object only when it is complete; elsewhere a rename does the same.
     write = fs.write_text if is_object_store(path) else fs.replace_text
@@ -199,7 +200,7 @@ def write_overwrite(df: DataFrame, path: str, compression: str | None = None, pa
     codec = check_codec(compression)
     folders = _write_folder(df, path, batch_token(uuid.uuid4().hex), codec, parts, files)
     hooks.fire_before(path)
-    _publish(spark, path, Manifest(df.schema, folders, parts))
+    publish(spark, path, Manifest(df.schema, folders, parts))
     hooks.fire_after(path)
     return WriteOutcome(path, "overwrite")
 
@@ -224,7 +225,7 @@ def write_append(df: DataFrame, path: str, compression: str | None = None, batch
         added = _read_folders(spark, path, written, folders, files).exceptAll(_read_folders(spark, path, written, earlier, files))
         folders = _write_folder(added, path, token, codec, parts, files)
     hooks.fire_before(path)
-    _publish(spark, path, Manifest(_widened(old.schema, df.schema), old.folders + folders, parts) if old else Manifest(df.schema, folders, parts))
+    publish(spark, path, Manifest(_widened(old.schema, df.schema), old.folders + folders, parts) if old else Manifest(df.schema, folders, parts))
     hooks.fire_after(path)
     return WriteOutcome(path, "append")
 
@@ -239,7 +240,7 @@ def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str], af
     hooks.fire_before(path)
     replaced = {tuple(None if v is None else str(v) for v in values) for values in affected}
     kept = [folder for folder in old.folders if old.values(folder) not in replaced] if old else []
-    _publish(spark, path, Manifest(_widened(old.schema, new_rows.schema) if old else new_rows.schema, kept + folders, partition_by))
+    publish(spark, path, Manifest(_widened(old.schema, new_rows.schema) if old else new_rows.schema, kept + folders, partition_by))
     hooks.fire_after(path)
     return WriteOutcome(path, "upsert", partitions_rewritten=list(affected))
 
@@ -274,7 +275,7 @@ def compact(spark: SparkSession, path: str, file_bytes: int = 512 << 20, hooks:
     if before != after:
         raise RuntimeError(f"compaction of {path} wrote {after} of {before} rows; nothing was published")
     (hooks or PublishHooks()).fire_before(path)
-    _publish(spark, path, replace(manifest, folders=[folder for folder in manifest.folders if folder not in set(crowded)] + folders))
+    publish(spark, path, replace(manifest, folders=[folder for folder in manifest.folders if folder not in set(crowded)] + folders))
     (hooks or PublishHooks()).fire_after(path)
     return spark.createDataFrame([(names[values], len(sizes[values]), sum(sizes[values]), n) for values, n in small.items()], report)
 
