@@ -8,10 +8,12 @@ a quarantine with their file, position, raw text and reasons.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.ranking import top_per_key
 from quayside.plans.runner import Source, Target, run_load
 from quayside.plans.workspace import Workspace
 from quayside.sinks import parquet as pq
@@ -22,6 +24,7 @@ log = logging.getLogger("quayside.landing")
 
 FILES = "drop_files"
 LANDING_PIPELINE = "subscribers_csv_landing"
+UPSERT_PIPELINE = "subscribers_csv_upsert"
 # Types of the subscriber columns once parsed.
 TARGET_SCHEMA = (
     "customer_id string, updated_at timestamp_ntz, gender string, senior_citizen bigint, tenure bigint, "
@@ -53,10 +56,27 @@ def land_files(spark: SparkSession, files: DataFrame, ws: Workspace) -> None:
 
     The target gains a new column when a file first carries it.
     """
-    run_load(spark, LANDING_PIPELINE, Source("frame", frame=screen_files(spark, files, ws)),
+    run_load(spark, LANDING_PIPELINE, Source("frame", frame=screen_files(spark, files, ws).drop("record_no")),
              Target("parquet", path=ws.path("target"), mode="append", schema_evolution="evolve"), ws.state, ws.history)
 
 
+def upsert_files(spark: SparkSession, files: DataFrame, target: Target, ws: Workspace) -> None:
+    """Upsert the newest good record of each subscriber in landed files into ``target``.
+
+    Newest by change time, then by file, then by place in the file.  The record
+    replaces the stored row whole, and columns that the target lacks are added.
+    """
+    good = screen_files(spark, files, ws)
+    newest = top_per_key(good, ["customer_id"], ["updated_at", "file_id", "record_no"]).drop("file_id", "record_no")
+    run_load(spark, UPSERT_PIPELINE, Source("frame", frame=newest),
+             replace(target, mode="upsert", unique_key="customer_id", schema_evolution="evolve"), ws.state, ws.history)
+
+
+def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type each column of the landed files can be loaded as without a declared schema."""
+    return lc.field_types(read_table(spark, tables_dir, FILES))
+
+
 def csv_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV files parsed into typed subscriber rows in a Parquet target."""
     ws = Workspace.fresh(spark, "csv-landing")
@@ -109,7 +129,7 @@ def csv_incremental_append_job(spark: SparkSession, tables_dir: str) -> DataFram
     own columns (``ignore``): columns it lacks are dropped and reported."""
     ws = Workspace.fresh(spark, "csv-incremental", read_table(spark, tables_dir, "watermark_state"))
     path = ws.seed_target("target", spark.createDataFrame([], TARGET_SCHEMA))
-    good = screen_files(spark, read_table(spark, tables_dir, FILES), ws).drop("file_id")
+    good = screen_files(spark, read_table(spark, tables_dir, FILES), ws).drop("file_id", "record_no")
     result = run_load(spark, LANDING_PIPELINE, Source("frame", frame=good, incremental_key="updated_at"),
                       Target("parquet", path=path, mode="append", schema_evolution="ignore"), ws.state, ws.history)
     log.info("dropped columns: %s", result.plan.dropped)

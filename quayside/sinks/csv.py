@@ -29,6 +29,7 @@ CSV_OPTIONS = {
 }
 # Marker the reader substitutes for a quoted empty field; mapped back to "".
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": _EMPTY_MARK}
 
 
 def encode_for_csv(df: DataFrame) -> DataFrame:
@@ -89,9 +90,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", hooks: PublishH
 
 
 def _read_encoded(reader: DataFrameReader, folders: list[str], schema: StructType) -> DataFrame:
-    raw = reader.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY_MARK).schema(schema).csv(folders)
-    return raw.select(*[(F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
-                         if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields])
+    raw = reader.options(**READ_OPTIONS).schema(schema).csv(folders)
+    return with_empty_text(raw.select(*[f"`{name}`" for name in schema.names]))
+
+
+def with_empty_text(df: DataFrame) -> DataFrame:
+    """Rows read with READ_OPTIONS, with quoted empty fields as empty text."""
+    return df.select(*[(F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+                        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")).alias(f.name) for f in df.schema.fields])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, decode_binary: list[str] | None = None) -> DataFrame:

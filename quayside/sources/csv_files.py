@@ -3,7 +3,8 @@
 The files of a folder may differ in both.  One pass takes every file's header
 line; files with the same header are read together and the results are joined
 by column name.  Reading uses the quoting and white-space options of the CSV
-writer, with ``multiLine`` for quoted line breaks.
+writer, with ``multiLine`` for quoted line breaks.  An empty field is NULL, a
+quoted empty one is empty text; a column holding such a field is inferred as text.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from quayside.sinks.csv import CSV_OPTIONS
+from quayside.sinks.csv import READ_OPTIONS, with_empty_text
 
 CANDIDATES = (",", ";", "\t", "|")
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -58,19 +59,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
 
     Columns are matched by name; a column that a file lacks reads NULL there.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**READ_OPTIONS)
     groups = headers(spark, path).orderBy("header").collect()  # as many rows as there are different headers
     frames = []
     for group in groups:
         options = reader.option("sep", sep or delimiter_of(spark, group["header"]))
         files = path if len(groups) == 1 else group["files"]
-        frames.append(options.option("inferSchema", str(schema is None).lower()).csv(files))
+        frames.append(with_empty_text(options.option("inferSchema", str(schema is None).lower()).csv(files)))
     if not frames:
         return spark.createDataFrame([], schema or StructType([]))
     if schema is None:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), _shared_types(frames))
     if len(frames) == 1 and frames[0].columns == schema.names:
-        return options.schema(schema).csv(path)
+        return with_empty_text(options.schema(schema).csv(path))
     typed = [frame.select(*[(F.col(f"`{f.name}`") if f.name in frame.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                             for f in schema]) for frame in frames]
     return reduce(DataFrame.unionByName, typed)

@@ -6,8 +6,8 @@ executors and nothing is parsed in Python:
 * A leading byte-order mark is dropped.  The header is the first record; the
   delimiter is the first of comma, semicolon, tab or ``|`` it contains.
 * Records are runs of quoted sections (``"..."`` with doubled quotes, which may
-  hold delimiters and line ends) and other characters up to LF or CR LF.
-  Empty lines produce no record.  Records are numbered from 1 after the header.
+  hold delimiters and line ends) and other characters up to LF or CR LF; a CR
+  alone is part of its field.  Empty lines produce no record.  Records are numbered from 1 after the header.
 * Fields split on the delimiter outside quotes.  An empty unquoted field is
   NULL, ``""`` is the empty string, and other text is kept exactly.
 * Columns are matched to header names, in any order; a missing column is NULL.
@@ -18,7 +18,9 @@ matched without backtracking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The subscriber columns a landed file may carry, in target order.
@@ -31,7 +33,7 @@ DOUBLE_COLUMNS = ("monthly_charges", "total_charges")
 TIME_COLUMNS = ("updated_at",)
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-RECORD_PATTERN = rf'(?:{_QUOTED}|[^"\r\n]++|")++'
+RECORD_PATTERN = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -80,10 +82,22 @@ def header_names(header: Column, delimiter: Column) -> Column:
     return F.transform(_split(header, delimiter), _decode)
 
 
-def records(files: DataFrame) -> DataFrame:
-    """One row per record: ``file_id``, ``record_no`` (1-based after the header),
-    ``record`` (raw text), ``fields`` (decoded, NULL for empty unquoted),
-    ``header`` (names) and ``delimiter``."""
+def read_folder(spark: SparkSession, folder: str, listing: DataFrame) -> DataFrame:
+    """The files below ``folder`` as (file_id, path, body).
+
+    ``listing`` gives the ``file_id`` of each ``path``, relative to the folder;
+    files it does not name have not landed yet and are left out.
+    """
+    root = re.sub(r"^[a-z0-9]+:/+", "/", folder.rstrip("/")) + "/"
+    found = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.substring(place, F.locate(root, place) + len(root), F.length(place))
+    return found.select(relative.alias("path"), F.col("value").alias("body")).join(
+        listing.select("file_id", "path"), "path").select("file_id", "path", "body")
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    """One row per file: its delimiter, header names and the raw records after the header."""
     body = _without_bom(F.col("body"))
     split = files.select("file_id", F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0).alias("recs"))
     with_header = split.select(
@@ -91,9 +105,15 @@ def records(files: DataFrame) -> DataFrame:
         F.slice(F.col("recs"), 2, F.greatest(F.size("recs") - 1, F.lit(0))).alias("rest"))
     with_header = with_header.select("file_id", "rest", _delimiter(F.col("header_text")).alias("delimiter"),
                                      "header_text")
-    with_header = with_header.select("file_id", "rest", "delimiter",
-                                     header_names(F.col("header_text"), F.col("delimiter")).alias("header"))
-    exploded = with_header.select("file_id", "delimiter", "header", F.posexplode("rest").alias("pos", "record"))
+    return with_header.select("file_id", "rest", "delimiter",
+                              header_names(F.col("header_text"), F.col("delimiter")).alias("header"))
+
+
+def records(files: DataFrame) -> DataFrame:
+    """One row per record: ``file_id``, ``record_no`` (1-based after the header),
+    ``record`` (raw text), ``fields`` (decoded, NULL for empty unquoted),
+    ``header`` (names) and ``delimiter``."""
+    exploded = _with_header(files).select("file_id", "delimiter", "header", F.posexplode("rest").alias("pos", "record"))
     return exploded.select("file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "record",
                            F.transform(_split(F.col("record"), F.col("delimiter")), _decode).alias("fields"),
                            "header", "delimiter")
@@ -163,8 +183,39 @@ def typed_records(files: DataFrame, columns=SUBSCRIBER_COLUMNS + OPTIONAL_COLUMN
                        *[typed[c].alias(c) for c in columns], reasons.alias("reasons"))
 
 
+def field_types(files: DataFrame) -> DataFrame:
+    """The type that fits all values of each column, with the counts that decide it.
+
+    One row per header name: the files that have it, its values (set fields; a
+    quoted empty one counts), those that read as bigint, double and timestamp,
+    and the first of these types that all values fit, else string.  Records of
+    another length than their header are left out.  The counts are plain sums,
+    so neither the order of files and records nor that of columns matters.
+    """
+    raw = _with_header(files).select("delimiter", "header", F.posexplode_outer("rest").alias("pos", "record"))
+    fields = F.transform(_split(F.col("record"), F.col("delimiter")), _decode)
+    split = raw.select("header", F.coalesce(F.col("pos") == 0, F.lit(True)).alias("opens_file"), fields.alias("fields"))
+    # A file's first row also stands for its header, so it is kept whatever its length.
+    fitting = F.when(F.size("fields") == F.size("header"), F.col("fields"))
+    cells = split.select("header", "opens_file", fitting.alias("fields")).where("opens_file OR fields IS NOT NULL").select(
+        "header", "opens_file", "fields", F.posexplode("header").alias("at", "column_name"))
+    values = cells.select("column_name", F.get("fields", F.col("at")).alias("value"),
+                          (F.col("opens_file") & (F.array_position("header", F.col("column_name")) == F.col("at") + 1)).alias("in_file"))
+    value = F.col("value")
+    counts = values.groupBy("column_name").agg(
+        F.count_if("in_file").alias("files"), F.count("value").alias("values"),
+        F.count_if(value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull()).alias("fits_bigint"),
+        F.count_if(value.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")).alias("fits_double"),
+        F.count_if(value.rlike(TIME_TEXT) & value.try_cast("timestamp_ntz").isNotNull()).alias("fits_timestamp"))
+    inferred = F.when(F.col("values") == 0, "string")
+    for name in ("bigint", "double", "timestamp"):
+        inferred = inferred.when(F.col(f"fits_{name}") == F.col("values"), name)
+    return counts.select("*", inferred.otherwise("string").alias("inferred_type"))
+
+
 def good_records(typed: DataFrame, columns=SUBSCRIBER_COLUMNS + OPTIONAL_COLUMNS) -> DataFrame:
-    return typed.where(F.size("reasons") == 0).select("file_id", *columns)
+    """Records without a fault, with their file and their place in it."""
+    return typed.where(F.size("reasons") == 0).select("file_id", "record_no", *columns)
 
 
 def bad_records(typed: DataFrame) -> DataFrame:
