@@ -71,7 +71,7 @@ class Source:
     incremental_key: str | None = None
     lookback_window: str | None = None
     schema: StructType | None = None
-    options: dict = field(default_factory=dict)
+    options: dict = field(default_factory=dict, repr=False)  # may hold a password
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.kind not in SOURCE_KINDS:
@@ -108,7 +108,7 @@ class Target:
     # Upsert only: keep a stored row loaded from this source (its last rank_by
     # column set) when it ranks above the batch row, e.g. under a look-back.
     keep_higher_ranked: bool = False
-    options: dict = field(default_factory=dict)
+    options: dict = field(default_factory=dict, repr=False)  # may hold a password
 
     @property
     def name(self) -> str:

@@ -13,8 +13,8 @@ their rows.  If a process dies before the mark is saved elsewhere, the next run
 finds it there and does not load those rows again.
 
 Readers see the table before or after, never between.  Lists and structs are
-stored as JSON text.  Values a database cannot hold (NaN or infinity in a
-database without them) fail the load before anything is written.
+stored as JSON text.  Where a database has no NaN, infinities or -0.0, a column
+holding one gets a text column beside it for them, and reading puts them back.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, ByteType, Dat
                                ShortType, StringType, StructType, TimestampNTZType, TimestampType)
 
 from quayside.sinks.parquet import PublishHooks
-from quayside.sources.jdbc import _reader, quote_name, require_credentials
+from quayside.sources.jdbc import SPECIAL_FLOATS, _reader, connection_error, load, quote_name, require_credentials, sql_state
 
 
 LEDGER = "quayside_loads"
+# SQL states for a table or schema that does not exist, as the known databases report them.
+_NO_SUCH_TABLE = ("42X05", "42Y07", "42P01", "3F000", "42S02", "02000")
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,6 @@ class Loaded:
     mark_type: str
 
 
-class UnsupportedValueError(RuntimeError):
-    pass
-
-
 def dialect(url: str) -> str:
     for prefix, name in (("jdbc:derby:", "derby"), ("jdbc:postgresql:", "postgres"),
                          ("jdbc:snowflake:", "snowflake")):
@@ -91,24 +89,25 @@ def _ddl_type(dtype: DataType, flavour: str) -> str:
 
 
 def to_storable(df: DataFrame) -> DataFrame:
-    """Nested columns as JSON text; everything else unchanged."""
-    return df.select(*[(F.to_json(F.col(f"`{f.name}`")) if isinstance(f.dataType, (ArrayType, StructType, MapType))
+    """Nested columns as JSON text with their NULL fields; everything else unchanged."""
+    return df.select(*[(F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}) if isinstance(f.dataType, (ArrayType, StructType, MapType))
                         else F.col(f"`{f.name}`")).alias(f.name) for f in df.schema.fields])
 
 
-def check_storable(df: DataFrame, flavour: str) -> None:
-    """Refuse special floats where the database cannot hold them."""
-    if flavour != "derby":
-        return
+def _with_special_floats(df: DataFrame, flavour: str, existing: list[str]) -> DataFrame:
+    """Number columns with a text column for the values that the database has no number for.
+
+    Only columns that hold such values get one, and those of a table that has it already.
+    """
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    if not floats:
-        return
-    bad = None
-    for c in floats:
-        term = F.isnan(F.col(f"`{c}`")) | F.col(f"`{c}`").isin(float("inf"), float("-inf"))
-        bad = term if bad is None else bad | term
-    if df.where(bad).limit(1).count() > 0:
-        raise UnsupportedValueError(f"columns {floats} hold NaN or infinity, which this database cannot store")
+    if flavour != "derby" or not floats:
+        return df
+    text = {c: F.col(f"`{c}`").cast("string") for c in floats}
+    special = {c: text[c].isin("NaN", "Infinity", "-Infinity", "-0.0") for c in floats}
+    found = df.agg(*[F.coalesce(F.bool_or(special[c]), F.lit(False)) for c in floats]).first()
+    apart = [c for c, held in zip(floats, found) if held or c + SPECIAL_FLOATS in existing]
+    return df.select(*[(F.when(~special[c], F.col(f"`{c}`")) if c in apart else F.col(f"`{c}`")).alias(c) for c in df.columns],
+                     *[F.when(special[c], text[c]).alias(c + SPECIAL_FLOATS) for c in apart])
 
 
 def _connection(spark: SparkSession, url: str, user: str | None, password: str | None):
@@ -118,17 +117,39 @@ def _connection(spark: SparkSession, url: str, user: str | None, password: str |
         props.setProperty("user", user)
     if password:
         props.setProperty("password", password)
-    return jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        return jvm.java.sql.DriverManager.getConnection(url, props)
+    except Exception as error:
+        failed = connection_error(error, url, user)
+        if failed:
+            raise failed from None  # the original error may quote the connection's settings
+        raise
 
 
 def table_schema(spark: SparkSession, url: str, table: str, user: str | None = None,
                  password: str | None = None, driver: str | None = None) -> StructType | None:
-    """The table's schema, or None when it does not exist."""
-    props = {k: v for k, v in (("user", user), ("password", password)) if v}
+    """The table's schema, or None when it does not exist; any other failure is raised."""
+    conn = _connection(spark, url, user, password)
     try:
-        return _reader(spark, url, driver, props).option("dbtable", quote_name(table)).load().schema
-    except Exception:
-        return None
+        if _columns(conn, table) is None:
+            return None
+    finally:
+        conn.close()
+    return read_table(spark, url, table, user, password, driver).schema
+
+
+def _columns(conn, table: str) -> list[str] | None:
+    """The names of a table's stored columns, or None when it does not exist."""
+    statement = conn.createStatement()
+    try:
+        found = statement.executeQuery(f"SELECT * FROM {quote_name(table)} WHERE 1 = 0").getMetaData()
+        return [found.getColumnName(i) for i in range(1, found.getColumnCount() + 1)]
+    except Exception as error:
+        if sql_state(error) in _NO_SUCH_TABLE:
+            return None
+        raise
+    finally:
+        statement.close()
 
 
 def last_load(spark: SparkSession, url: str, table: str, pipeline: str, user: str | None = None, password: str | None = None,
@@ -149,6 +170,16 @@ def last_load(spark: SparkSession, url: str, table: str, pipeline: str, user: st
         conn.close()
 
 
+def _row_count(conn, table: str) -> int:
+    statement = conn.createStatement()
+    try:
+        found = statement.executeQuery(f"SELECT COUNT(*) FROM {quote_name(table)}")
+        found.next()
+        return found.getLong(1)
+    finally:
+        statement.close()
+
+
 def _has_ledger(conn) -> bool:
     return conn.getMetaData().getTables(None, None, LEDGER, None).next()
 
@@ -189,19 +220,23 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
     flavour = dialect(url)
     require_credentials(url, {k: v for k, v in (("user", user), ("password", password)) if v})
     hooks = hooks or PublishHooks()
-    data = to_storable(df)
-    check_storable(data, flavour)
     prefix = table.rsplit(".", 1)[0] + "." if "." in table else ""
     staging = f"{prefix}stg_{uuid.uuid4().hex[:12]}"
     conn = _connection(spark, url, user, password)
     try:
+        stored = None if mode == "overwrite" else _columns(conn, table)
+        data = _with_special_floats(to_storable(df), flavour, stored or [])
         stmt = conn.createStatement()
         stmt.execute(_create_sql(staging, data.schema, flavour, keys))
         props = {k: v for k, v in (("user", user), ("password", password), ("driver", driver)) if v}
         (data.write.format("jdbc").option("url", url).option("dbtable", quote_name(staging))
          .option("batchsize", str(batch_size)).options(**props).mode("append").save())
+        # A task that is run again after its rows were committed stages them twice.
+        staged, expected = _row_count(conn, staging), data.count()
+        if staged != expected:
+            raise RuntimeError(f"{staged} of {expected} rows were staged for {table}; nothing was published")
         hooks.fire_before(staging)
-        existing = table_schema(spark, url, table, user, password, driver)
+        existing = _columns(conn, table)
         conn.setAutoCommit(False)
         try:
             if mode == "overwrite" or existing is None:
@@ -209,9 +244,8 @@ def write_table(df: DataFrame, url: str, table: str, mode: str, plan=None, keys:
                     stmt.execute(f"DROP TABLE {quote_name(table)}")
                 stmt.execute(_rename_sql(staging, table, flavour))
             else:
-                have = set(existing.names)
                 for f in data.schema.fields:
-                    if f.name not in have:
+                    if f.name not in existing:
                         stmt.execute(f"ALTER TABLE {quote_name(table)} ADD COLUMN {quote_name(f.name)} "
                                      f"{ddl_type(f.dataType, flavour)}")
                 cols = ", ".join(quote_name(c) for c in data.columns)
@@ -286,4 +320,4 @@ def _merge_statements(table: str, staging: str, columns: list[str], keys: list[s
 def read_table(spark: SparkSession, url: str, table: str, user: str | None = None,
                password: str | None = None, driver: str | None = None) -> DataFrame:
     props = {k: v for k, v in (("user", user), ("password", password)) if v}
-    return _reader(spark, url, driver, props).option("dbtable", quote_name(table)).load()
+    return load(_reader(spark, url, driver, props).option("dbtable", quote_name(table)), url, user)

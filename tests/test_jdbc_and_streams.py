@@ -1,18 +1,21 @@
 """JDBC staging and merge on an in-process Derby database, and streaming loads
 that survive restarts and replays."""
 
+import traceback
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions.marks import mark_literal
+from quayside.operators.incremental import incremental_filter
 from quayside.operators.schema import plan_schema
 from quayside.plans.runner import Source, Target, run_load
 from quayside.sinks import fs
 from quayside.sinks import jdbc as jdbc_sink
 from quayside.sinks import parquet as pq
 from quayside.sinks.parquet import PublishHooks
-from quayside.sources.jdbc import read_jdbc, user_tables
+from quayside.sources.jdbc import ConnectionFailedError, read_jdbc, user_tables
 from quayside.streaming.loads import Trigger, read_current, stream_append, stream_level_counts, stream_upsert
 
 
@@ -64,12 +67,73 @@ def test_two_streams_of_one_name_both_append_all_rows(spark, ws):
     assert pq.read_table(spark, ws.path("t")).count() == 10
 
 
-def test_special_floats_fail_the_load_before_writing(spark):
+def _floats(spark, url):
+    return {r.id: str(r.f) for r in jdbc_sink.read_table(spark, url, "f").collect()}
+
+
+def test_special_floats_come_back_from_a_database_without_them(spark):
+    url, schema = _url(), "id bigint, f double"
+    values = {1: "nan", 2: "inf", 3: "-inf", 4: "-0.0", 5: "0.0", 6: "1.5", 7: "None"}
+    rows = spark.createDataFrame([(k, None if v == "None" else float(v)) for k, v in values.items()], schema)
+    jdbc_sink.write_table(rows, url, "f", "overwrite", keys=["id"])
+    assert _floats(spark, url) == values
+    assert jdbc_sink.table_schema(spark, url, "f").names == ["id", "f"]
+    # A plain number replaces a special one, and the other way round.
+    changes = spark.createDataFrame([(1, 2.5)], schema)
+    jdbc_sink.write_table(changes, url, "f", "upsert", keys=["id"])
+    jdbc_sink.write_table(spark.createDataFrame([(6, float("nan")), (8, 3.0)], schema), url, "f", "upsert", keys=["id"])
+    assert _floats(spark, url) == values | {1: "2.5", 6: "nan", 8: "3.0"}
+
+
+def test_first_special_float_of_a_table_adds_its_column(spark):
+    url, schema = _url(), "id bigint, f double"
+    jdbc_sink.write_table(spark.createDataFrame([(1, 1.0)], schema), url, "f", "overwrite")
+    jdbc_sink.write_table(spark.createDataFrame([(2, float("inf"))], schema), url, "f", "append")
+    assert _floats(spark, url) == {1: "1.0", 2: "inf"}
+
+
+def _guarded_database(spark, user, password):
+    """A database that only lets in the given user."""
+    url = _url()
+    conn = spark._jvm.java.sql.DriverManager.getConnection(url, user, password)
+    conn.createStatement().execute(f"CALL SYSCS_UTIL.SYSCS_CREATE_USER('{user}', '{password}')")
+    conn.close()
+    with pytest.raises(Exception):  # how this database reports that it has closed
+        spark._jvm.java.sql.DriverManager.getConnection(url.replace("create=true", "shutdown=true"), user, password)
+    return url
+
+
+def test_refused_login_changes_nothing_and_hides_the_password(spark, ws, caplog):
+    # User and passwords are made up for the test.
+    login, other = {"user": "loader", "password": "right-horse"}, "wrong-horse"
+    url = _guarded_database(spark, **login)
+    rows = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "k bigint, v bigint")
+    jdbc_sink.write_table(rows, url, "t", "overwrite", **login)
+    target = Target("parquet", path=ws.path("t"), mode="append", schema_evolution="evolve")
+
+    def load(**login):
+        options = {"partition_column": "k", "num_partitions": 2, **login}
+        return run_load(spark, "guarded", Source("jdbc", url=url, table="t", incremental_key="v", options=options), target, ws.state, ws.history)
+
+    assert load(**login).rows == 3
+    jdbc_sink.write_table(spark.createDataFrame([(4, 30)], rows.schema), url, "t", "append", **login)
+    with pytest.raises(ConnectionFailedError, match="refused the login of loader") as refused:
+        load(user="loader", password=other)
+    assert "horse" not in "".join(traceback.format_exception(refused.value)) + caplog.text + str(ws.history.frame().collect())
+    assert ws.read("t").count() == 3 and ws.state.read("guarded").text == "20"
+    assert load(**login).rows == 1 and load(**login).rows == 0
+    with pytest.raises(ConnectionFailedError):  # not taken for a missing table
+        jdbc_sink.table_schema(spark, url, "t", "loader", other)
+
+
+def test_mark_is_applied_inside_the_database(spark):
     url = _url()
-    df = spark.createDataFrame([(1, float("nan"))], "id bigint, f double")
-    with pytest.raises(jdbc_sink.UnsupportedValueError):
-        jdbc_sink.write_table(df, url, "f", "overwrite")
-    assert jdbc_sink.table_schema(spark, url, "f") is None
+    rows = spark.sql("SELECT id AS k, TIMESTAMP_NTZ'2024-01-01 00:00:00.5' + make_dt_interval(id) AS at FROM range(10)")
+    jdbc_sink.write_table(rows, url, "t", "overwrite")
+    later = incremental_filter(read_jdbc(spark, url, "t", partition_column="k", num_partitions=3), "at", mark_literal("2024-01-07 00:00:00.5", "timestamp", rows.schema["at"].dataType))
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(at), *GreaterThan(at" in plan
+    assert sorted(r.k for r in later.collect()) == [7, 8, 9]
 
 
 def test_parallel_range_read_keeps_rows_outside_bounds(spark):
