@@ -298,9 +298,18 @@ def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return never_loaded(_feed(spark, tables_dir), CHANGE, ARRIVAL, list(THREE_RUN_CUTOFFS))
 
 
+def quarantine_feed(feed: DataFrame, ws: Workspace) -> None:
+    """Write the rows an incremental upsert cannot place, with their reasons, to the
+    work area's ``quarantine``, and their number per broken rule to ``rule_counts``."""
+    write_overwrite(quality.validate_feed(feed), ws.path("quarantine"))
+    write_overwrite(quality.quarantine_counts(ws.read("quarantine")), ws.path("rule_counts"))
+
+
 def feed_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows an incremental upsert cannot place, with their reasons."""
-    return quality.validate_feed(_feed(spark, tables_dir))
+    """Feed rows an incremental upsert cannot place, with their reasons, from the quarantine."""
+    ws = Workspace.fresh(spark, "feed-validation")
+    quarantine_feed(_feed(spark, tables_dir), ws)
+    return ws.read("quarantine")
 
 
 MOVES_CUTOFF = "2024-07-01 00:00:00"

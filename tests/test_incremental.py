@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.marks import mark_text, parse_mark
 from quayside.operators.incremental import incremental_filter, never_loaded
+from quayside.plans.feed import quarantine_feed
 from quayside.plans.runner import LoadError, RunOptions, Source, Target, run_load
 from quayside.sinks import parquet as pq
 from quayside.state.watermarks import StateError
@@ -147,3 +148,15 @@ def test_sample_rows_bounds(spark, ws):
     with pytest.raises(LoadError):
         _run(spark, ws, [(1, "a", 1)], sample_rows=0)
     assert not pq.target_exists(spark, ws.path("target"))
+
+
+def test_quarantined_feed_rows_are_written_with_their_counts(spark, ws):
+    # Made-up feed rows: a good one, one that breaks two rules, given twice, and one dated after its arrival.
+    rows = [("SUB-0000000001", "2024-01-01", "2024-01-02"), ("sub-1", None, "2024-01-02"), ("sub-1", None, "2024-01-02"),
+            ("SUB-0000000002", "2024-01-03", "2024-01-02")]
+    feed = spark.createDataFrame(rows, "customer_id string, updated_at string, landed_at string").selectExpr(
+        "customer_id", "CAST(updated_at AS timestamp_ntz) updated_at", "CAST(landed_at AS timestamp_ntz) landed_at")
+    quarantine_feed(feed, ws)
+    assert sorted((r.customer_id, r.reasons) for r in ws.read("quarantine").collect()) == [
+        ("SUB-0000000002", ["future_change"]), ("sub-1", ["bad_key", "null_key"]), ("sub-1", ["bad_key", "null_key"])]
+    assert {tuple(r) for r in ws.read("rule_counts").collect()} == {("bad_key", 2), ("null_key", 2), ("future_change", 1)}
