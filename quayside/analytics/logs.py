@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import is_blank, strip_ws
+from quayside.functions.earlier import add_earlier
 from quayside.sources.files import read_table
 
 ENTRY_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} \| "
@@ -130,6 +131,39 @@ def failure_summary(log: DataFrame) -> DataFrame:
                                      F.coalesce(F.sum("tb"), F.lit(0)).cast("bigint").alias("with_traceback")))
 
 
+RUN_STARTED = r"(?s)^Load '([^']*)' started\z"
+RUN_DONE = r"(?s)^Load '([^']*)' done: ([0-9]+) rows in ([0-9]+(?:\.[0-9]+)?)s\z"
+RUN_ABORTED = r"(?s)^Load '([^']*)' aborted:"
+SOURCE_REFUSED = r"(?s)^Connection to source failed for '([^']*)'"
+
+
+def logged_runs(log: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """One row per load that the log saw start, with its ending, if it has one.
+
+    A run ends with the next entry about the same pipeline that reports success,
+    an abort or a refused connection.  If the pipeline starts again before that,
+    or the log stops, the run is ``unfinished``.  Only the order of lines counts,
+    since their times may go backwards.  A name ends at the next single quote.
+    """
+    fields, message, done = _entry_fields(F.col("line")), F.col("message"), F.col("event") == "done"
+    patterns = {RUN_STARTED: "started", RUN_DONE: "done", RUN_ABORTED: "failed", SOURCE_REFUSED: "failed"}
+    event = F.coalesce(*[F.when(message.rlike(pattern), F.struct(F.lit(kind).alias("event"), F.regexp_extract(message, pattern, 1).alias("pipeline")))
+                         for pattern, kind in patterns.items()])
+    events = (log.where(F.col("line").rlike(ENTRY_PATTERN)).select("line_no", fields["ts"].alias("ts"), fields["message"].alias("message"))
+              .withColumn("found", event).where("found is not null").select("line_no", "ts", "message", "found.*")
+              .select("pipeline", "line_no", "ts", "event",
+                      F.when(done, F.regexp_extract(message, RUN_DONE, 2).try_cast("bigint")).alias("rows"),
+                      F.when(done, F.regexp_extract(message, RUN_DONE, 3).try_cast("double")).alias("duration_s")))
+    following = add_earlier(events, ["pipeline"], "line_no", F.struct("event", "line_no", "ts", "rows", "duration_s"), "next", later=True,
+                            day=F.floor(F.col("line_no") / bucket_lines))
+    ended = F.col("next.event") != "started"
+    return following.where("event = 'started'").select(
+        "pipeline", F.col("line_no").alias("start_line"), F.col("ts").alias("started_at"),
+        F.when(ended, F.col("next.event")).otherwise("unfinished").alias("outcome"),
+        *[F.when(ended, F.col(f"next.{field}")).alias(column)
+          for field, column in (("line_no", "end_line"), ("ts", "ended_at"), ("rows", "rows"), ("duration_s", "duration_s"))])
+
+
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count all log lines and those containing ERROR, WARNING and INFO."""
     return level_counts(read_table(spark, tables_dir, "app_log"))
@@ -155,6 +189,11 @@ def load_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_summary(read_table(spark, tables_dir, "app_log"))
 
 
+def run_history_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run that the log saw start, also failed ones and those that never ended."""
+    return logged_runs(read_table(spark, tables_dir, "app_log"))
+
+
 # Expected results in DuckDB SQL over the same tables (used by the tests).
 LEVEL_COUNTS_SQL = """
 SELECT count(*) AS total_lines,
@@ -218,3 +257,25 @@ SELECT pipeline, count(*) AS failures, min(ts) AS first_ts, max(ts) AS last_ts,
 FROM f LEFT JOIN (SELECT line_no FROM app_log WHERE starts_with(line, 'Traceback')) t ON t.line_no = f.line_no + 1
 GROUP BY pipeline
 """
+
+LOGGED_RUNS_SQL = r"""
+WITH entries AS (
+  SELECT line_no, TRY_CAST(substr(line, 1, 19) AS TIMESTAMP) AS ts, regexp_extract(line, '^.{19} \| .*? \| .*? \| (.*)$', 1) AS message
+  FROM app_log WHERE regexp_matches(line, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} \| ')),
+events AS (
+  SELECT line_no, ts, message, split_part(message, '''', 2) AS pipeline,
+         CASE WHEN regexp_full_match(message, 'Load ''[^'']*'' started') THEN 'started'
+              WHEN regexp_full_match(message, 'Load ''[^'']*'' done: \d+ rows in \d+(\.\d+)?s') THEN 'done'
+              WHEN regexp_matches(message, '^(Load ''[^'']*'' aborted:|Connection to source failed for ''[^'']*'')') THEN 'failed' END AS event
+  FROM entries),
+following AS (
+  SELECT *, lead(event) OVER w AS next_event, lead(line_no) OVER w AS next_line, lead(ts) OVER w AS next_ts, lead(message) OVER w AS next_message
+  FROM events WHERE event IS NOT NULL WINDOW w AS (PARTITION BY pipeline ORDER BY line_no))
+SELECT pipeline, line_no AS start_line, ts AS started_at,
+       CASE WHEN next_event IN ('done', 'failed') THEN next_event ELSE 'unfinished' END AS outcome,
+       CASE WHEN next_event <> 'started' THEN next_line END AS end_line,
+       CASE WHEN next_event <> 'started' THEN next_ts END AS ended_at,
+       CASE WHEN next_event = 'done' THEN CAST(regexp_extract(next_message, 'done: (\d+) rows', 1) AS BIGINT) END AS rows,
+       CASE WHEN next_event = 'done' THEN CAST(regexp_extract(next_message, ' in ([0-9.]+)s$', 1) AS DOUBLE) END AS duration_s
+FROM following WHERE event = 'started'
+"""

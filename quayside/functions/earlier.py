@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def add_earlier(df: DataFrame, keys: list[str], at: str, value: Column, name: str, how: str = "last", later: bool = False) -> DataFrame:
+def add_earlier(df: DataFrame, keys: list[str], at: str, value: Column, name: str, how: str = "last", later: bool = False,
+                day: Column | None = None) -> DataFrame:
     """``df`` plus ``name``: ``value`` taken over all rows of the same keys with an earlier ``at``.
 
     ``how`` is ``last`` (the row just before), ``max`` or ``sum``; NULL without
     earlier rows.  With ``later`` the rows after count, and ``last`` is the one just
     after.  ``at`` must be set and differ between the rows of a key, and keys must be set.
+    If ``at`` is no time, ``day`` says how to cut a key; it must never fall as ``at`` grows.
     """
-    df = df.withColumn("__day", F.to_date(at)).withColumn("__value", value)
+    df = df.withColumn("__day", F.to_date(at) if day is None else day).withColumn("__value", value)
     own_day = {"last": (F.min_by if later else F.max_by)("__value", at), "max": F.max("__value"), "sum": F.sum("__value")}[how]
     take = {"last": F.last, "max": F.max, "sum": F.sum}[how]
 

@@ -18,6 +18,7 @@ CASES = {
     "log_classify": (logs.log_classify, logs.CLASSIFY_SQL),
     "log_parse_entries": (logs.log_parse_entries, logs.PARSE_ENTRIES_SQL),
     "load_failure_summary": (logs.load_failure_summary, logs.FAILURE_SUMMARY_SQL),
+    "run_history_from_log": (logs.run_history_from_log, logs.LOGGED_RUNS_SQL),
     "incremental_delta": (feed.incremental_delta, feed.INCREMENTAL_DELTA_SQL),
     "row_count": (feed.row_count, feed.ROW_COUNT_SQL),
     "watermark_max": (feed.watermark_max, feed.WATERMARK_MAX_SQL),
