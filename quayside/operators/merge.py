@@ -84,11 +84,3 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], rank_by:
     """Reduce ``batch`` to its top-ranked row per key, then merge it into ``target``."""
     top = top_per_key(batch, keys, rank_by)
     return merge_into(target, top, keys, out_schema or (target.schema if target is not None else batch.schema))
-
-
-def keep_higher_ranked(current: DataFrame | None, batch: DataFrame, keys: list[str],
-                       rank_by: list[str]) -> DataFrame:
-    """Current state after a batch where a row replaces its key's stored row only
-    if it ranks higher.  Order- and batching-independent, hence idempotent."""
-    combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return top_per_key(combined, keys, rank_by)

@@ -12,6 +12,8 @@ leaves nothing behind but a folder that no manifest names.  Readers change nothi
   crash between publishing and saving the mark never loads rows twice.
 * upsert - on a partitioned target only the partitions that hold batch keys or
   receive batch rows are replaced; the others' folders are neither read nor changed.
+* newest - for a stream of changes to a large table: a load writes only its own
+  rows, and readers get each key's highest-ranked one.  The manifest names the keys.
 
 No file is moved or renamed, so the work on the driver does not grow with the
 number of files, and object stores need no atomic rename of folders.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
 from dataclasses import dataclass, field, replace
 from typing import Callable
@@ -30,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.ranking import top_per_key
 from quayside.sinks import fs
 from quayside.sources.object_store import is_object_store
 
@@ -38,6 +42,8 @@ DEFAULT_CODEC = "zstd"
 MANIFEST = "_manifest.json"
 DATA = "_data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many loads of one size class are merged into one; each class is so many times larger than the one before.
+MERGE_LOADS = 16
 
 
 class UnknownCodecError(ValueError):
@@ -81,6 +87,9 @@ class Manifest:
     schema: StructType
     folders: list[str]
     partition_by: list[str] = field(default_factory=list)
+    # If set, the table is the row of each key that ranks highest among all rows in the folders.
+    keys: list[str] = field(default_factory=list)
+    rank_by: list[str] = field(default_factory=list)
 
     def values(self, folder: str) -> tuple:
         """The partition values of a folder as text, None for NULL."""
@@ -93,12 +102,12 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest | None:
     if not text:
         return None
     found = json.loads(text)
-    return Manifest(StructType.fromJson(found["schema"]), found["folders"], found["partition_by"])
+    return Manifest(**found | {"schema": StructType.fromJson(found["schema"])})
 
 
 def publish(spark: SparkSession, path: str, manifest: Manifest) -> None:
     """Make the listed folders the table, in one step."""
-    text = json.dumps({"schema": manifest.schema.jsonValue(), "folders": manifest.folders, "partition_by": manifest.partition_by})
+    text = json.dumps(vars(manifest) | {"schema": manifest.schema.jsonValue()})
     # An object store shows a new object only when it is complete; elsewhere a rename does the same.
     write = fs.write_text if is_object_store(path) else fs.replace_text
     write(spark, f"{path.rstrip('/')}/{MANIFEST}", text)
@@ -152,7 +161,10 @@ def read_table(spark: SparkSession, path: str, files=ParquetFiles) -> DataFrame:
     Plain files that this library did not write are read as they are.
     """
     manifest = read_manifest(spark, path)
-    return files.read_plain(spark, path) if manifest is None else _read_folders(spark, path, manifest, manifest.folders, files)
+    if manifest is None:
+        return files.read_plain(spark, path)
+    rows = _read_folders(spark, path, manifest, manifest.folders, files)
+    return top_per_key(rows, manifest.keys, manifest.rank_by) if manifest.keys else rows
 
 
 def target_exists(spark: SparkSession, path: str) -> bool:
@@ -225,11 +237,44 @@ def write_append(df: DataFrame, path: str, compression: str | None = None, batch
         added = _read_folders(spark, path, written, folders, files).exceptAll(_read_folders(spark, path, written, earlier, files))
         folders = _write_folder(added, path, token, codec, parts, files)
     hooks.fire_before(path)
-    publish(spark, path, Manifest(_widened(old.schema, df.schema), old.folders + folders, parts) if old else Manifest(df.schema, folders, parts))
+    publish(spark, path, replace(old, schema=_widened(old.schema, df.schema), folders=old.folders + folders) if old else Manifest(df.schema, folders, parts))
     hooks.fire_after(path)
     return WriteOutcome(path, "append")
 
 
+def write_newest(df: DataFrame, path: str, keys: list[str], rank_by: list[str], compression: str | None = None,
+                 hooks: PublishHooks | None = None) -> WriteOutcome:
+    """Upsert rows that replace their key's stored row only if they rank higher.
+
+    Stored rows are neither read nor rewritten: the batch joins them, and readers
+    choose.  Neither the order of batches nor a replay changes the table.  Once
+    ``MERGE_LOADS`` loads of like size have come together, they are merged into one,
+    so that a row is rewritten a few times in all, however many loads follow.
+    """
+    spark, hooks, codec = df.sparkSession, hooks or PublishHooks(), check_codec(compression)
+    old = read_manifest(spark, path)
+    if target_exists(spark, path) and (old is None or (old.keys, old.rank_by) != (keys, rank_by)):
+        # A table of another kind stands there: its rows are taken over once.
+        df, old = read_table(spark, path).unionByName(df, allowMissingColumns=True), None
+    written = _write_folder(top_per_key(df, keys, rank_by), path, batch_token(uuid.uuid4().hex), codec, [], ParquetFiles)
+    manifest = (replace(old, schema=_widened(old.schema, df.schema), folders=old.folders + written) if old
+                else Manifest(df.schema, written, keys=keys, rank_by=rank_by))
+    hooks.fire_before(path)
+    publish(spark, path, manifest)
+    classes: dict[int, list[str]] = {}
+    for folder in manifest.folders:
+        size = sum(fs.file_sizes(spark, f"{path.rstrip('/')}/{DATA}/{folder}"))
+        classes.setdefault(int(math.log(max(size, 1 << 20), MERGE_LOADS)), []).append(folder)
+    for alike in classes.values():
+        if len(alike) >= MERGE_LOADS:
+            rows = top_per_key(_read_folders(spark, path, manifest, alike), keys, rank_by)
+            merged = _write_folder(rows, path, batch_token(uuid.uuid4().hex), codec, [], ParquetFiles)
+            manifest = replace(manifest, folders=[folder for folder in manifest.folders if folder not in alike] + merged)
+            publish(spark, path, manifest)
+    hooks.fire_after(path)
+    return WriteOutcome(path, "newest")
+
+
 def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str], affected: list[tuple], compression: str | None = None,
                      hooks: PublishHooks | None = None, files=ParquetFiles) -> WriteOutcome:
     """Replace exactly the ``affected`` partitions of a partitioned target with

@@ -5,10 +5,9 @@
 * append - files of a micro-batch are named after its epoch, so a batch that
   is replayed after a crash (written, but progress not yet recorded) finds its
   own earlier files and adds nothing already there: exactly once.
-* upsert - the target is bucketed by a hash of the key; a micro-batch rewrites
-  only the buckets its keys fall in, keeping per key the higher-ranked of the
-  stored and the new row.  The result is independent of batching, order and
-  replays.
+* upsert - a micro-batch writes only its own rows, and readers get each key's
+  highest-ranked one.  The result is independent of batching, order and replays,
+  and the cost of a trigger does not grow with the target.
 * log counts - a stateful aggregation whose running counts live in the
   checkpoint; each trigger replaces the published result table.
 """
@@ -27,14 +26,10 @@ from pyspark.sql.types import StructType
 
 from quayside.analytics.logs import severity
 from quayside.functions.columns import is_blank
-from quayside.operators.merge import keep_higher_ranked
 from quayside.sinks import fs
 from quayside.sinks import parquet as pq
 from quayside.state.history import SUCCESS, RunHistory
 
-BUCKET = "key_bucket"
-
-
 @dataclass
 class Trigger:
     """``available_now`` processes what has arrived and stops; otherwise the
@@ -88,42 +83,19 @@ def stream_append(spark: SparkSession, name: str, source_dir: str, schema: Struc
 
 
 def stream_upsert(spark: SparkSession, name: str, source_dir: str, schema: StructType, target: str,
-                  checkpoint: str, keys: list[str], rank_by: list[str], buckets: int = 16,
+                  checkpoint: str, keys: list[str], rank_by: list[str],
                   history: RunHistory | None = None, trigger: Trigger | None = None,
                   compression: str = "zstd") -> StreamingQuery:
-    """Keep one current row per key: a new row replaces the stored one only if
-    it ranks higher.  Only hash buckets that receive keys are rewritten."""
-    def bucket_of(df: DataFrame):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
+    """Keep one current row per key: a new row replaces the stored one only if it ranks higher."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         start = time.perf_counter()
-        # Stage the micro-batch once: the bucket list and the merge then read
-        # the same files, and its row count is observed on that single write.
-        staged = f"{target.rstrip('/')}/.{name}-epoch-{epoch_id}-{uuid.uuid4().hex[:6]}"
         obs = Observation(f"{name}-{epoch_id}-{uuid.uuid4().hex[:6]}")
-        batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staged)
-        batch = spark.read.parquet(staged)
-        fresh = batch.withColumn(BUCKET, bucket_of(batch))
-        # Bucket numbers only: at most ``buckets`` values reach the driver.
-        touched = [tuple(r) for r in fresh.select(BUCKET).distinct().collect()]
-        current = None
-        if pq.target_exists(spark, target):
-            current = pq.read_table(spark, target).where(pq.partition_filter([BUCKET], touched))
-        merged = keep_higher_ranked(current, fresh, keys + [BUCKET], rank_by)
-        pq.write_partitions(merged, target, [BUCKET], touched, compression)
-        fs.delete(spark, staged)
+        pq.write_newest(batch.observe(obs, F.count(F.lit(1)).alias("rows")), target, keys, rank_by, compression)
         _record(history, name, int(obs.get["rows"]), start)
     return _start(_file_stream(spark, source_dir, schema, trigger or Trigger()), write, checkpoint,
                   trigger or Trigger())
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current-state target without its bucket column."""
-    df = pq.read_table(spark, target)
-    return df.drop(BUCKET)
-
-
 def stream_level_counts(spark: SparkSession, source_dir: str, schema: StructType, result: str,
                         checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Running count of log lines per severity, republished on each trigger."""

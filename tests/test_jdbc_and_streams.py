@@ -16,7 +16,7 @@ from quayside.sinks import jdbc as jdbc_sink
 from quayside.sinks import parquet as pq
 from quayside.sinks.parquet import PublishHooks
 from quayside.sources.jdbc import ConnectionFailedError, read_jdbc, user_tables
-from quayside.streaming.loads import Trigger, read_current, stream_append, stream_level_counts, stream_upsert
+from quayside.streaming.loads import Trigger, stream_append, stream_level_counts, stream_upsert
 
 
 def _url():
@@ -223,13 +223,31 @@ def test_stream_upsert_does_not_depend_on_batching(spark, ws):
     for chunk in (names[:1], names[1:]):
         _move(spark, ws, staged, chunk)
         stream_upsert(spark, "u", ws.path("landing"), df.schema, ws.path("t"), ws.path("ck"), ["k"], ["ts"],
-                      buckets=3, trigger=Trigger(max_files_per_trigger=2))
+                      trigger=Trigger(max_files_per_trigger=2))
     want = {r.k: (r.k, r.ts, r.v) for r in df.groupBy("k").agg(F.max(F.struct("ts", "v")).alias("m"))
             .select("k", "m.ts", "m.v").collect()}
-    got = {r.k: tuple(r) for r in read_current(spark, ws.path("t")).select("k", "ts", "v").collect()}
+    got = {r.k: tuple(r) for r in pq.read_table(spark, ws.path("t")).select("k", "ts", "v").collect()}
     assert got == want
 
 
+def test_newest_rows_survive_merges_and_replays_and_write_only_their_batch(spark, ws, monkeypatch):
+    monkeypatch.setattr(pq, "MERGE_LOADS", 4)
+    path, newest = ws.seed_target("t", spark.createDataFrame([(0, 9, "plain"), (7, 1, "plain")], "k int, ts int, v string")), {0: (9, "plain"), 7: (1, "plain")}
+    for load in range(11):
+        rows = [(k, (k * 7 + load * 5) % 11, f"{load}") for k in range(load % 3, 6)]
+        for k, ts, v in rows:
+            newest[k] = max(newest.get(k, (ts, v)), (ts, v))
+        before = set(pq.read_manifest(spark, path).folders)
+        for _ in range(2 if load == 5 else 1):
+            pq.write_newest(spark.createDataFrame(rows, "k int, ts int, v string"), path, ["k"], ["ts"])
+        folders = pq.read_manifest(spark, path).folders
+        assert len(folders) < 4 and (not load or before < set(folders) or len(folders) <= len(before))
+        assert {r.k: (r.ts, r.v) for r in pq.read_table(spark, path).collect()} == newest
+    more = spark.createDataFrame([(0, 99, "late", 1)], "k int, ts int, v string, extra int")
+    pq.write_newest(more, path, ["k"], ["ts"])
+    assert {(r.k, r.extra) for r in pq.read_table(spark, path).collect()} == {(k, 1 if k == 0 else None) for k in newest}
+
+
 def test_stream_level_counts_resume(spark, ws):
     lines = ["a ERROR b", "WARNING", "INFO x", "plain", "   ", "ERROR WARNING"] * 5
     df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
