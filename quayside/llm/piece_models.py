@@ -5,7 +5,8 @@ directly and rebuilt as a tokenizers pipeline: normalise, put the marker ``▁``
 for each space and before the text, then unigram scores or pair merges, with
 unknown characters spelt as bytes.  Since no piece holds a marker after another
 character, texts are encoded piece by piece between markers, and each distinct
-piece is compared with the sentencepiece library once.
+piece is compared with the sentencepiece library once.  Texts of models that trim
+or replace characters are encoded and compared whole.
 """
 
 from __future__ import annotations
@@ -130,12 +131,16 @@ class PieceModel:
         return ids
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, int]]:
-        """Per text its ids and how many of its pieces the reference had to correct."""
+        """Per text its ids and a count of differences from the reference library.
+
+        Where texts can be taken apart at markers, the count tells pieces that took
+        the reference's ids; elsewhere it is 1 for a text whose ids differ from them.
+        """
         for batch in in_batches(texts):
             if not self._apart:
                 whole = self._tokenizer.encode_batch_fast([self.normalise(text) for text in batch], add_special_tokens=False)
                 for found, expected in zip(whole, self._reference.encode(batch, num_threads=1)):
-                    yield np.array(expected, np.uint32), int(found.ids != expected)
+                    yield np.array(found.ids, np.uint32), int(found.ids != expected)
                 continue
             split = [_BETWEEN_MARKERS.findall(self.normalise(text)) for text in batch]
             for pieces, ids in zip(split, self._by_piece.encode(split)):
@@ -176,8 +181,9 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -
 
     ``n_pieces`` and ``ids_crc32`` (over little-endian 32-bit ids) describe
     ``piece_ids``; ``round_trip`` tells whether decoding gives the text back and
-    ``n_corrected`` how many pieces took the reference library's ids.  A null
-    text counts as empty and has no ids.
+    ``n_corrected`` how many pieces took the reference library's ids.  A model that
+    normalises texts keeps its own ids, and there ``n_corrected`` is 1 for a text that
+    the reference encodes differently.  A null text counts as empty and has no ids.
     """
 
     def encode(column):
