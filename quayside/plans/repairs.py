@@ -8,7 +8,6 @@ compared row by row, and only their folders are replaced.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.operators.reconcile import canonical, canonical_frame
 from quayside.sinks import parquet as pq
 from quayside.sinks.parquet import PublishHooks
-from quayside.state.history import FAILED, SUCCESS, RunHistory
+from quayside.state.history import RunHistory, recorded
 
 DAY = "day"
 REPORT = "day date, missing_rows bigint, extra_rows bigint"
@@ -73,19 +72,12 @@ def repair_days(spark: SparkSession, name: str, source: DataFrame, path: str, at
     one step, and the files of equal days stay untouched.  Where nothing differs,
     nothing is written.  The load's mark is left as it is.
     """
-    start, reloaded = time.perf_counter(), 0
-    try:
+    with recorded(history, name) as run:
         days = differing_days(source.withColumn(DAY, F.to_date(F.col(f"`{at}`"))), pq.read_table(spark, path)).collect()
         if days:
             counted = Observation(f"repair-{uuid.uuid4().hex[:8]}")
             affected = [(row[DAY],) for row in days]
             rows = by_day(source, at).where(_on([day for day, in affected])).observe(counted, F.count(F.lit(1)).alias("rows"))
             pq.write_partitions(rows, path, [DAY], affected, hooks=hooks)
-            reloaded = int(counted.get["rows"])
-    except Exception:
-        if history is not None:
-            history.record(name, 0, time.perf_counter() - start, FAILED)
-        raise
-    if history is not None:
-        history.record(name, reloaded, time.perf_counter() - start, SUCCESS)
+            run.rows = int(counted.get["rows"])
     return spark.createDataFrame(days, REPORT)

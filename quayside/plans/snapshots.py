@@ -7,7 +7,6 @@ itself stays.  Rows whose values agree keep what only the target stores.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.sinks import parquet as pq
 from quayside.sinks.parquet import PublishHooks
-from quayside.state.history import FAILED, SUCCESS, RunHistory
+from quayside.state.history import RunHistory, recorded
 
 DELETED = "is_deleted"
 CHANGED = "changed_run"
@@ -57,16 +56,11 @@ def sync_snapshot(spark: SparkSession, name: str, snapshot: DataFrame, path: str
     The target must exist and hold the columns ``is_deleted`` and ``changed_run``.
     A second run over the same snapshot changes nothing.
     """
-    start, counts = time.perf_counter(), Observation(f"snapshot-{uuid.uuid4().hex[:8]}")
-    try:
+    counts = Observation(f"snapshot-{uuid.uuid4().hex[:8]}")
+    with recorded(history, name) as run_record:
         compared = compare_snapshot(pq.read_table(spark, path), snapshot, key, run)
         observed = compared.observe(counts, *[F.count_if(F.col("change") == kind).alias(kind) for kind in KINDS])
         pq.write_overwrite(observed.drop("change"), path, hooks=hooks)
-    except Exception:
-        if history is not None:
-            history.record(name, 0, time.perf_counter() - start, FAILED)
-        raise
-    found = {kind: int(counts.get[kind]) for kind in KINDS}
-    if history is not None:
-        history.record(name, sum(found.values()) - found["unchanged"], time.perf_counter() - start, SUCCESS)
+        found = {kind: int(counts.get[kind]) for kind in KINDS}
+        run_record.rows = sum(found.values()) - found["unchanged"]
     return found

@@ -277,8 +277,10 @@ def write_newest(df: DataFrame, path: str, keys: list[str], rank_by: list[str],
 
 def write_partitions(new_rows: DataFrame, path: str, partition_by: list[str], affected: list[tuple], compression: str | None = None,
                      hooks: PublishHooks | None = None, files=ParquetFiles) -> WriteOutcome:
-    """Replace exactly the ``affected`` partitions of a partitioned target with
-    ``new_rows`` (which must only hold rows of those partitions)."""
+    """Replace the ``affected`` partitions of a partitioned target with ``new_rows``.
+
+    Rows of other partitions among them join what those partitions hold.
+    """
     spark, hooks, codec = new_rows.sparkSession, hooks or PublishHooks(), check_codec(compression)
     old = _current(spark, path, codec, partition_by, files)
     folders = _write_folder(new_rows, path, batch_token(uuid.uuid4().hex), codec, partition_by, files)

@@ -8,6 +8,10 @@ Every run is recorded, failed ones included.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +40,16 @@ class RunHistory:
         if not fs.has_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path)
+
+
+@contextmanager
+def recorded(history: RunHistory | None, pipeline: str) -> Iterator[SimpleNamespace]:
+    """Record the enclosed work as one run, failed if it raises; it sets ``rows`` of what it is given."""
+    run, start = SimpleNamespace(rows=0), time.perf_counter()
+    status = FAILED
+    try:
+        yield run
+        status = SUCCESS
+    finally:
+        if history is not None:
+            history.record(pipeline, run.rows if status == SUCCESS else 0, time.perf_counter() - start, status)

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from quayside.analytics.logs import logged_runs
+from quayside.plans.order_lines import complete_lines, load_lines
 from quayside.plans.repairs import by_day, repair_days
 from quayside.plans.snapshots import sync_snapshot
 from quayside.sinks import parquet as pq
@@ -92,3 +93,30 @@ def test_logged_runs_end_with_the_next_event_of_their_pipeline(spark):
     log = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
     got = {r.start_line: (r.pipeline, r.outcome, r.end_line, r.rows) for r in logged_runs(log, bucket_lines=16).collect()}
     assert got == want and {outcome for _, outcome, *_ in want.values()} == {"done", "failed", "unfinished"}
+
+
+def test_lines_wait_for_their_order_and_only_they_are_rewritten(spark, ws):
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    tables = {
+        "customer": table([(1, "ann", "auto", 7), (2, "bob", "ship", None)], "c_custkey long, c_name string, c_mktsegment string, c_nationkey long"),
+        "part": table([(1, "bolt", "b1")], "p_partkey long, p_name string, p_brand string"),
+        "supplier": table([(1, "sue", 7)], "s_suppkey long, s_name string, s_nationkey long"),
+        "nation": table([(7, "PERU")], "n_nationkey long, n_name string")}
+    orders = [(10, 1, "O", None), (20, 2, "F", dt.datetime(2001, 1, 1)), (None, 1, "O", None)]
+    schema = "o_orderkey long, o_custkey long, o_orderstatus string, o_orderdate timestamp_ntz"
+    lines = table([(10, 1, 1), (20, 1, None), (20, 1, None), (30, 9, 1), (None, None, None)], "l_orderkey long, l_partkey long, l_suppkey long")
+    path = ws.path("t")
+    assert load_lines(spark, "lines", lines, tables | {"orders": table(orders[:1], schema)}, path, ws.history) == 4
+    complete = [f for f in pq.read_manifest(spark, path).folders if f.endswith("waiting=0")]
+    all_orders = tables | {"orders": table(orders, schema)}
+    assert complete_lines(spark, "lines", all_orders, path, ws.history) == 2
+    folders = pq.read_manifest(spark, path).folders
+    assert set(complete) < set(folders)
+    got = sorted(str((r.l_orderkey, r.c_name, r.customer_nation, r.p_name, r.s_name, r.supplier_nation)) for r in ws.read("t").collect())
+    assert got == sorted(map(str, [(10, "ann", "PERU", "bolt", "sue", "PERU"), (20, "bob", None, "bolt", None, None), (20, "bob", None, "bolt", None, None),
+                                   (30, None, None, None, "sue", "PERU"), (None, None, None, None, None, None)]))
+    assert complete_lines(spark, "lines", all_orders, path, ws.history) == 2
+    assert pq.read_manifest(spark, path).folders == folders
+    assert sorted((r.rows, r.status) for r in ws.history.frame().collect()) == [("0", "SUCCESS"), ("2", "SUCCESS"), ("5", "SUCCESS")]
