@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.earlier import add_earlier
+from quayside.functions.earlier import add_earlier, add_heavy_day
 from quayside.functions.ranking import top_per_key
 
 
@@ -18,10 +18,16 @@ def version_history(changes: DataFrame, key: str, changed_at: str, arrived_at: s
     Rows without a change time have no place and are left out.
     """
     attributes = [c for c in changes.columns if c not in (key, changed_at, arrived_at)]
-    latest = top_per_key(changes.where(F.col(changed_at).isNotNull()), [key, changed_at], [arrived_at])
+    # Rows are dealt once; every step below works on them where they are.
+    dealt = add_heavy_day(changes.where(F.col(changed_at).isNotNull()), key, changed_at, "__cut")
+    latest = top_per_key(dealt, [key, "__cut", changed_at], [arrived_at])
     values = F.struct(*attributes)
-    opened = add_earlier(latest, [key], changed_at, values, "__before").where(F.col("__before").isNull() | ~values.eqNullSafe(F.col("__before"))).drop("__before")
-    numbered = add_earlier(opened, [key], changed_at, F.lit(1).cast("long"), "__versions", "sum")
-    ended = add_earlier(numbered, [key], changed_at, F.col(changed_at), "valid_to", later=True)
+
+    def beside(df: DataFrame, value: Column, name: str, how: str = "last", later: bool = False) -> DataFrame:
+        return add_earlier(df, [key], changed_at, value, name, how, later, F.col("__cut"), some_whole=True)
+
+    opened = beside(latest, values, "__before").where(F.col("__before").isNull() | ~values.eqNullSafe(F.col("__before"))).drop("__before")
+    numbered = beside(opened, F.lit(1).cast("long"), "__versions", "sum")
+    ended = beside(numbered, F.col(changed_at), "valid_to", later=True)
     return ended.select(key, (F.coalesce("__versions", F.lit(0)) + 1).alias("version"), F.col(changed_at).alias("valid_from"), "valid_to",
                         F.col("valid_to").isNull().alias("is_current"), *attributes)
