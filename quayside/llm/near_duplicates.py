@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import add_columns, join_spread, map_batches, materialize, read_table
+from quayside.llm.tables import add_columns, join_spread, map_batches, materialize, read_table, shuffled
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
@@ -179,7 +179,7 @@ def _shared_keys(sets: DataFrame, chunks: int) -> DataFrame:
     """Keys under which at least two sets stand, with those sets and their number ``n``."""
     keyed = _keyed(sets, chunks)
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return keyed.join(shared, "key")
+    return keyed.join(shuffled(shared), "key")
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -189,10 +189,10 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     others, and those of its sets that come first in random orders.
     """
     one_per_chunk = members.where(F.col("place") % CHUNK_VALUES == 0)
-    one_per_chunk = one_per_chunk.join(one_per_chunk.groupBy("node").agg(F.sum("n").alias("typical")), "node")
+    one_per_chunk = one_per_chunk.join(shuffled(one_per_chunk.groupBy("node").agg(F.sum("n").alias("typical"))), "node")
     first = [F.max(F.struct("typical", "node"))["node"], *[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(1, HUBS)]]
     hubs = one_per_chunk.groupBy("key").agg(F.array_distinct(F.array(*first)).alias("hubs"))
-    votes = (one_per_chunk.join(hubs, "key").select("node", F.explode("hubs").alias("hub")).where("node != hub")
+    votes = (one_per_chunk.join(shuffled(hubs), "key").select("node", F.explode("hubs").alias("hub")).where("node != hub")
              .groupBy("node", "hub").agg(F.count(F.lit(1)).alias("votes")))
     best = F.slice(F.sort_array(F.collect_list(F.struct("votes", "hub")), False), 1, HUBS)  # HUBS entries for each chunk at most
     return votes.groupBy("node").agg(best.alias("best")).select(F.explode("best.hub").alias("a"), F.col("node").alias("b"))
@@ -245,13 +245,13 @@ def _part_crowds(members: DataFrame, groups: DataFrame, full: DataFrame, min_per
 
     A key is crowded if it has more than CELL_ROWS sets, of several groups.
     """
-    grouped = members.where(F.col("n") > CELL_ROWS).join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    grouped = members.where(F.col("n") > CELL_ROWS).join(shuffled(groups), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     crowded = materialize(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                           .where("low < high").select("key"), "crowded-keys")
     if crowded.isEmpty():
         return members.select("key", "node")
-    inside = materialize(members.join(crowded, "key", "left_semi").select("node").distinct(), "crowds")
-    crowd = materialize(full.join(inside, "node", "left_semi"), "crowded-sets")
+    inside = materialize(members.join(shuffled(crowded), "key", "left_semi").select("node").distinct(), "crowds")
+    crowd = materialize(full.join(shuffled(inside), "node", "left_semi"), "crowded-sets")
     counts = _bucket_counts(crowd)
 
     def enter(sets):
@@ -263,15 +263,15 @@ def _part_crowds(members: DataFrame, groups: DataFrame, full: DataFrame, min_per
             found.append(rare_keys(keys[order], n[order], min_percent))
         return [keys.view(np.int64) for keys, _ in found], [sides for _, sides in found]
 
-    entered = add_columns(crowd, ["shingles"], enter, "keys array<bigint>, sides array<tinyint>").drop("shingles").join(groups, "node", "left")
+    entered = add_columns(crowd, ["shingles"], enter, "keys array<bigint>, sides array<tinyint>").drop("shingles").join(shuffled(groups), "node", "left")
     entered = materialize(entered.select("node", F.coalesce("component", "node").alias("component"), F.inline(F.arrays_zip("keys", "sides")))
                           .toDF("node", "component", "key", "side"), "rare-keys")
     met = (entered.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bit_or("side").alias("sides"))
            .where("low < high and sides = 3").select("key"))
     # Keys whose sets are all in the crowd are replaced; under the others its sets meet the rest as before.
-    outside = members.join(inside, "node", "left_anti").select("key").distinct()
-    rest = members.join(outside, "key", "left_semi").select("key", "node")
-    return materialize(rest.union(entered.join(met, "key", "left_semi").select("key", "node")), "parted-keys")
+    outside = members.join(shuffled(inside), "node", "left_anti").select("key").distinct()
+    rest = members.join(shuffled(outside), "key", "left_semi").select("key", "node")
+    return materialize(rest.union(entered.join(shuffled(met), "key", "left_semi").select("key", "node")), "parted-keys")
 
 
 def _cells(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -280,13 +280,13 @@ def _cells(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     Under a key whose sets belong to several groups, sets outside its largest
     group (side 0) meet all others (side 1).
     """
-    grouped = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    grouped = members.join(shuffled(groups), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
              .where(F.col("n") > F.col("largest.n"))
              .select("key", F.col("largest.component").alias("largest"),
                      F.ceil((F.col("n") - F.col("largest.n")) / CELL_ROWS).alias("rows"), F.ceil(F.col("n") / CELL_ROWS).alias("columns")))
-    rows = grouped.join(mixed, "key")
+    rows = grouped.join(shuffled(mixed), "key")
 
     def dealt(side: int, own: str, other: str) -> DataFrame:
         place = F.pmod(F.xxhash64("node", F.lit(side)), own)
@@ -296,7 +296,7 @@ def _cells(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
         ends = ("own", "other") if side == 0 else ("other", "own")
         return spread.select(F.xxhash64("key", *ends).alias("cell"), F.lit(side).alias("side"), "node", "component")
 
-    return dealt(0, "rows", "columns").union(dealt(1, "columns", "rows")).join(sets.select("node", "n_shingles", "sketch"), "node")
+    return dealt(0, "rows", "columns").union(dealt(1, "columns", "rows")).join(shuffled(sets.select("node", "n_shingles", "sketch")), "node")
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
@@ -348,7 +348,7 @@ def _confirm(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
 
     # Many pairs can share their first set, as the hub of a large group does.
     rows = (join_spread(materialize(pairs, "pairs"), full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a", "b")
-            .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
+            .join(shuffled(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))), "b"))
     return map_batches(rows.select("a", "b", "set_a", "set_b"), similar, "a long, b long")
 
 
@@ -393,12 +393,12 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = materialize(described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
                             F.first("sketch").alias("sketch")), "distinct-sets")
-    copies = described.join(sets.select("set_key", "node"), "set_key").where("doc_id != node").select(
+    copies = described.join(shuffled(sets.select("set_key", "node")), "set_key").where("doc_id != node").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
     members = materialize(_shared_keys(sets, chunks), "shared-keys")
     compared = members.select("node").distinct()
-    full = materialize(add_columns(texts.join(compared, texts["doc_id"] == compared["node"], "left_semi").withColumnRenamed("doc_id", "node"),
+    full = materialize(add_columns(texts.join(shuffled(compared), texts["doc_id"] == compared["node"], "left_semi").withColumnRenamed("doc_id", "node"),
                                    ["text"], lambda column: [[shingles(text, shingle_words).tobytes() for text in column.to_pylist()]],
                                    "shingles binary").drop("text"), "full-sets")
     links = materialize(_confirm(_hub_pairs(members), full, min_percent), "hub-links")
@@ -407,7 +407,7 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = map_batches(cells.repartition("cell").sortWithinPartitions("cell"), lambda batches: _near_pairs(batches, min_percent),
                        "a long, b long").distinct()
     groups = connected(links.union(_confirm(near, full, min_percent)).union(copies))
-    return (described.join(groups, described["doc_id"] == groups["node"], "left")
+    return (described.join(shuffled(groups), described["doc_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
