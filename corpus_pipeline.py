@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import decontamination, near_duplicates, personal_data, piece_models, quality_model
-from quayside.llm.tables import free_name, materialize, read_table
+from quayside.llm.tables import free_name, materialize, read_table, shuffled
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near duplicates."""
     repeats = near_duplicates.group_documents(docs, shingle_words=5, min_percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(shuffled(repeats), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
