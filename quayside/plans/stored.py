@@ -1,9 +1,9 @@
 """Run a stored load definition (a ``pipeline_configs`` row) by name.
 
-The definition is validated first; a definition breaking any rule is refused
-before anything runs.  Call-time overrides beat stored options.  Relative
-paths resolve against a base folder, and database endpoints come from a
-mapping of connection settings by source or target type.
+The definition is validated first, with call-time overrides in place of the
+stored options they beat; one breaking any rule is refused before anything
+runs.  Relative paths resolve against a base folder, and database endpoints
+come from a mapping of connection settings by source or target type.
 """
 
 from __future__ import annotations
@@ -31,10 +31,13 @@ def _resolve(base: str, path: str | None) -> str | None:
     return f"{base.rstrip('/')}/{path}"
 
 
-def definition(configs: DataFrame, name: str) -> dict:
-    """The named definition and its rule violations (one row)."""
-    checked = check_configs(configs).where(F.col("pipeline") == name)
-    row = configs.where(F.col("pipeline") == name).join(checked, "pipeline").first()
+def definition(configs: DataFrame, name: str, overrides: dict | None = None) -> dict:
+    """The named definition, overrides applied, and its rule violations (one row)."""
+    # An override without a value leaves the stored option; a value of the wrong type becomes NULL.
+    given = {k: F.lit(v).try_cast(configs.schema[k].dataType) for k, v in (overrides or {}).items()
+             if k in OVERRIDABLE and k in configs.columns and v not in (None, "")}
+    named = configs.where(F.col("pipeline") == name).withColumns(given)
+    row = named.join(check_configs(named), "pipeline").first()
     if row is None:
         raise LoadError(f"no stored load named {name!r}")
     return row.asDict()
@@ -79,7 +82,7 @@ def build(defn: dict, base: str, connections: dict | None = None, overrides: dic
 def run_stored(spark: SparkSession, configs: DataFrame, name: str, base: str, state: WatermarkStore,
                history: RunHistory, overrides: dict | None = None, connections: dict | None = None) -> LoadResult:
     """Validate, build and run one stored load, recording it in the history."""
-    defn = definition(configs, name)
+    defn = definition(configs, name, overrides)
     if defn["problems"]:
         history.record(name, 0, 0.0, "FAILED")
         raise LoadError(f"stored load {name!r} breaks rules {defn['problems']}")
